@@ -1,0 +1,33 @@
+"""Edges laid out once for loops that follow them many times."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from riskweave.operators.skew import HotKeys
+from riskweave.sources.scratch import materialize
+
+
+@dataclass(frozen=True)
+class Adjacency:
+    """Edges checkpointed in partitions by ``src``, with the edges of hubs spread over all of them.
+
+    Following the edges then moves only the per-account values. Build and use it under
+    ``loop_settings``, which lets the checkpoint remember its partitioning.
+    """
+
+    edges: DataFrame
+    hubs: HotKeys
+
+    @classmethod
+    def of(cls, edges: DataFrame) -> Adjacency:
+        """Lay out a table with ``src``, ``dst`` and any further columns."""
+        hubs = HotKeys.find(edges, ["src"])
+        return cls(materialize(hubs.scatter(edges).repartition(*hubs.join_columns)), hubs)
+
+    def follow(self, values: DataFrame) -> DataFrame:
+        """Send each ``acct``'s row along its edges; in the result, ``acct`` is where it arrives."""
+        sources = self.hubs.replicate(values.withColumnRenamed("acct", "src"))
+        return self.edges.join(sources.hint("shuffle_hash"), self.hubs.join_columns).withColumnRenamed("dst", "acct")
