@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +12,11 @@ from pyspark.sql import functions as F
 EPSILON = 1e-9
 
 
+def named(formulas: Mapping[str, str]) -> list[Column]:
+    """Columns from their names and SQL formulas."""
+    return [F.expr(f"{formula} AS {name}") for name, formula in formulas.items()]
+
+
 def finite(value: Column) -> Column:
     """The value, or null if it is NaN or infinite. Spark orders NaN above infinity."""
     return F.when(F.abs(value) < math.inf, value)

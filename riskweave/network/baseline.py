@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskweave.operators.labels import TRAIN, positive_weight
 from riskweave.operators.scoring import classify
-from riskweave.sources.scratch import materialize_measured
+from riskweave.sources.scratch import materialize
 
 
 def score_with_baseline(nodes: DataFrame, regularization: float = 1e-3, max_iterations: int = 100) -> DataFrame:
@@ -18,14 +18,12 @@ def score_with_baseline(nodes: DataFrame, regularization: float = 1e-3, max_iter
     ``features`` gives way to ``probability`` and ``predicted``. The inverse hyperbolic sine first
     compresses the long tails, which would otherwise decide a linear model.
     """
-    nodes, counts = materialize_measured(
-        nodes.withColumn("features", F.transform("features", lambda value: F.asinh(value))),
-        negatives=F.expr(f"count_if(split = '{TRAIN}' AND label = 0)"),
-        positives=F.expr(f"count_if(split = '{TRAIN}' AND label = 1)"),
-    )
-    weight = F.when(F.col("label") == 1, positive_weight(**counts)).otherwise(1.0)
+    nodes = materialize(nodes.withColumn("features", F.transform("features", lambda value: F.asinh(value))))
+    in_training = F.col("split") == TRAIN
+    counts = nodes.where(in_training).selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
+    weight = F.when(F.col("label") == 1, positive_weight(*counts)).otherwise(1.0)
     examples = nodes.withColumns({"features": array_to_vector("features"), "weight": weight})
     regression = LogisticRegression(weightCol="weight", regParam=regularization, maxIter=max_iterations)
-    scored = regression.fit(examples.where(F.col("split") == TRAIN)).transform(examples)
+    scored = regression.fit(examples.where(in_training)).transform(examples)
     kept = [name for name in nodes.columns if name != "features"]
     return scored.select(*kept, vector_to_array("probability")[1].alias("probability")).withColumn("predicted", classify())

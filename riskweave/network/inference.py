@@ -13,12 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.network.model import Layer, RiskModel
+from riskweave.network.model import HIDDEN_WIDTH, Layer, RiskModel
 from riskweave.operators.blocks import Block, Blocks, cut_into_blocks
 from riskweave.operators.scaling import feature_values
 from riskweave.operators.scoring import with_probability
 from riskweave.operators.summaries import merge_moments, moments
-from riskweave.sources.scratch import materialize
+from riskweave.sources.scratch import materialize, materialize_counted
 
 
 def neighbor_means(nodes: DataFrame, linked: DataFrame) -> DataFrame:
@@ -88,7 +88,10 @@ def input_blocks(nodes: DataFrame, linked: DataFrame, width: int | None = None)
         raise ValueError(f"the stored vectors differ in length, from {shortest} to {longest}")
     if accounts and width not in (None, longest):
         raise ValueError(f"the model takes {width} features, but the stored vectors have {longest}")
-    return cut_into_blocks(nodes, linked, accounts, width or longest or 0).exchange(_share_features).then(_set_inputs)
+    width = width or longest or 0
+    linked, link_count = materialize_counted(linked)
+    blocks = cut_into_blocks(nodes, linked, accounts + link_count, 8 * max(width, HIDDEN_WIDTH), width)
+    return blocks.exchange(_share_features).then(_set_inputs)
 
 
 def _share_features(block: Block) -> np.ndarray:

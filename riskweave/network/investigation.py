@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from riskweave.network.inference import convolve, forward, input_blocks, per_neighbor, relu, score_rows
 from riskweave.network.model import RiskModel
 from riskweave.operators.blocks import Block
-from riskweave.operators.graph import both_directions
+from riskweave.operators.graph import both_directions, join_both_ends
 from riskweave.operators.labels import with_label
 from riskweave.operators.scaling import Scaler
 from riskweave.operators.scoring import THRESHOLD, with_probability
-from riskweave.operators.skew import HotKeys
 from riskweave.sources.scratch import materialize
 
 
@@ -49,7 +48,7 @@ def explain_scores(
     """
     if len(scaler.names) != model.input_width:
         raise ValueError(f"the model takes {model.input_width} features, but {len(scaler.names)} are named")
-    flagged = F.col("probability") > threshold
+    linked, flagged = materialize(linked), F.col("probability") > threshold
     per_flagged = {name: F.when(flagged, F.col(name)) for name in ("own", "sensitivity")}
     traced = materialize(_trace(nodes, linked, model).withColumns(per_flagged))
     suspects = traced.where(flagged)
@@ -61,10 +60,8 @@ def explain_scores(
         .selectExpr("*", "feature_name AS name", "standardized * scale_value + mean_value AS value")
     )
 
-    edges = both_directions(linked)
-    hubs = HotKeys.find(edges, ["src"])
-    asked = hubs.join(edges, suspects.selectExpr("acct AS src", "probability", "sensitivity"), "inner")
-    answered = hubs.on("dst").join(asked, traced.selectExpr("acct AS dst", "signal"), "inner")
+    asking = suspects.selectExpr("acct AS src", "probability", "sensitivity")
+    answered = join_both_ends(both_directions(linked), asking, traced.selectExpr("acct AS dst", "signal"), "inner")
     product = "aggregate(zip_with(sensitivity, signal, (a, b) -> a * b), 0d, (sum, term) -> sum + term)"
     counterparties = materialize(
         answered.selectExpr("src AS acct", "probability", "dst AS name", "double(NULL) AS value", f"{product} AS contribution")

@@ -22,27 +22,33 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
 
 from riskweave.functions.vectors import to_column, to_matrix
 from riskweave.operators.routing import ANCHOR, LOOP, SPOKE, combine_rows, join_messages, plan_routes, split_messages
 from riskweave.operators.summaries import PARTS_SCHEMA, Summary, merge_summaries, pack, unpack
-from riskweave.sources.scratch import materialize_counted
 
 Block = SimpleNamespace
 Step = Callable[[Block], None]
 Kernel = Callable[[Block], pa.Table]
 
-# The session setting for the accounts plus links that a block holds on average, and its default.
-# With 128 doubles per account, the default keeps a block's matrices near 100 MB.
-BLOCK_SIZE_SETTING = "spark.riskweave.blockSize"
-BLOCK_SIZE = 100_000
+# The session setting for the bytes that a block's rows should take, and its default.
+BLOCK_BYTES_SETTING = "spark.riskweave.blockBytes"
+BLOCK_BYTES = 128 * 2**20
 
-# Idle cores are used only while each block keeps at least this share of the block size.
+# What an account or edge takes besides its row: its ids and its routes.
+_ROW_OVERHEAD_BYTES = 128
+
+# Idle cores are used only while each block keeps at least this share of the full size.
 _SMALLEST_SHARE = 0.05
 
+# An account is a hub when its edges alone would fill this share of a block. Hubs are found in a sample
+# that holds about this many edges of the smallest one.
+_HUB_SHARE = 0.01
+_SAMPLED_EDGES_PER_HUB = 20
+
 # In an exchange a block also receives itself, under sender numbers that sort before all others.
 _STORED_SELF, _ITSELF = -2, -1
 _MESSAGES = StructType(
@@ -102,7 +108,7 @@ class Blocks:
         messages, own = self.apply(send, _MESSAGES), 1
         if restore is not None:
             messages, own = messages.union(restore.table.selectExpr("block", str(_STORED_SELF), "content")), 2
-        inboxes = messages.repartitionById(self.count, "block").groupBy("block")
+        inboxes = _by_block(messages, self.count)
 
         def apply(kernel: Kernel, schema: StructType) -> DataFrame:
             def receive(inbox: pa.Table) -> pa.Table:
@@ -169,33 +175,31 @@ class StoredBlocks:
         return merge_summaries(self.table.selectExpr("block AS part", "summary"), self.blocks.count, merge)
 
 
-def cut_into_blocks(nodes: DataFrame, linked: DataFrame, accounts: int, width: int = 0) -> Blocks:
-    """Partition a graph. ``linked`` comes from ``links``, and its ends need not be among the nodes.
+def cut_into_blocks(nodes: DataFrame, edges: DataFrame, size: int, row_bytes: int, width: int = 0) -> Blocks:
+    """Partition a graph of about ``size`` accounts plus edges, for exchanges of rows of ``row_bytes``.
 
-    ``nodes`` has one row for each of the ``accounts``, and ``features`` of the given ``width``, if any.
+    ``nodes`` has distinct ``acct``, and ``features`` of the given ``width``, if any. ``edges`` has ``src``
+    and ``dst``, which need not be among the nodes, and is read three times. Plain edges carry rows both
+    ways. Edges with a ``weight`` carry them from ``src`` to ``dst`` only, multiplied by it.
     """
     spark = nodes.sparkSession
-    linked, link_count = materialize_counted(linked)
-    load = (accounts + link_count) / int(spark.conf.get(BLOCK_SIZE_SETTING, str(BLOCK_SIZE)))
-    cores = spark.sparkContext.defaultParallelism
+    full_size = int(spark.conf.get(BLOCK_BYTES_SETTING, str(BLOCK_BYTES))) / (row_bytes + _ROW_OVERHEAD_BYTES)
+    load, cores = size / full_size, spark.sparkContext.defaultParallelism
     count = max(2, min(math.ceil(load / cores) * cores, math.ceil(load / _SMALLEST_SHARE)))
 
-    def by_block(rows: DataFrame):
-        return rows.repartitionById(count, "block").groupBy("block")
-
-    groups = by_block(nodes.selectExpr("*", f"{_block_of('acct', count)} AS block")).cogroup(
-        by_block(_link_ends(linked, count))
-    )
+    members = nodes.selectExpr("*", f"{_block_of('acct', count)} AS block")
+    ends = _edge_ends(edges, count, hub_degree=max(count, full_size * _HUB_SHARE))
+    groups = _by_block(members, count).cogroup(_by_block(ends, count))
     scalars = StructType([StructField(field.name, field.dataType) for field in nodes.schema if field.name != "features"])
 
     def apply(kernel: Kernel, schema: StructType) -> DataFrame:
-        def lay_out(key: tuple[pa.Scalar], members: pa.Table, ends: pa.Table) -> pa.Table:
+        def lay_out(key: tuple[pa.Scalar], own_nodes: pa.Table, own_ends: pa.Table) -> pa.Table:
             # Sorting makes a block, and so every sum over it, the same in a retried task.
-            members = members.sort_by("acct")
-            block = Block(number=key[0].as_py(), accounts=members.select(scalars.names))
-            block.routes = plan_routes(block.number, members["acct"].combine_chunks(), ends)
-            if "features" in members.column_names:
-                block.features = to_matrix(members["features"], width)
+            own_nodes = own_nodes.sort_by("acct")
+            block = Block(number=key[0].as_py(), accounts=own_nodes.select(scalars.names))
+            block.routes = plan_routes(block.number, own_nodes["acct"].combine_chunks(), own_ends)
+            if "features" in own_nodes.column_names:
+                block.features = to_matrix(own_nodes["features"], width)
             return kernel(block)
 
         return groups.applyInArrow(lay_out, schema)
@@ -203,23 +207,28 @@ def cut_into_blocks(nodes: DataFrame, linked: DataFrame, accounts: int, width: i
     return Blocks(count, scalars, apply)
 
 
-def _link_ends(linked: DataFrame, count: int) -> DataFrame:
-    """What each block must know of the links: ``(block, peer, role, anchor, spoke)``.
+def _edge_ends(edges: DataFrame, count: int, hub_degree: float) -> DataFrame:
+    """What each block must know of the edges: ``(block, peer, role, anchor, spoke)``.
 
-    The end with more links becomes the anchor. That matters only for accounts with more links than
-    there are blocks. There are at most 2 * links / blocks of those, which is at most twice the block
-    size whatever the size of the graph, so their degrees can be broadcast.
+    The bigger hub becomes the anchor. ``hub_degree`` is at least the number of blocks, so there are
+    at most about twice as many hubs as a block has rows, however large the graph. Their hashes can
+    therefore be broadcast. Which end is the anchor changes only the work, never the result.
     """
-    degrees = linked.selectExpr("explode(array(xxhash64(src), xxhash64(dst))) AS hash").groupBy("hash").count()
-    hubs = F.broadcast(degrees.where(f"count > {count}"))
+    fraction = min(1.0, _SAMPLED_EDGES_PER_HUB / hub_degree)
+    sample = edges.where(f"pmod(hash(src, dst), {2**30}) < {round(fraction * 2**30)}")
+    degrees = sample.selectExpr("explode(array(xxhash64(src), xxhash64(dst))) AS hash").groupBy("hash").count()
+    hubs = F.broadcast(degrees.where(f"count >= {round(hub_degree * fraction)}"))
     for end in ("src", "dst"):
-        linked = linked.join(hubs.toDF(f"{end}_hash", f"{end}_links"), F.expr(f"xxhash64({end}) = {end}_hash"), "left")
+        edges = edges.join(hubs.toDF(f"{end}_hash", f"{end}_size"), F.expr(f"xxhash64({end}) = {end}_hash"), "left")
 
-    src_leads = "coalesce(src_links, 0) > coalesce(dst_links, 0)"
-    oriented = linked.selectExpr(f"if({src_leads}, src, dst) AS anchor", f"if({src_leads}, dst, src) AS spoke")
+    src_leads = "coalesce(src_size, 0) > coalesce(dst_size, 0)"
+    ends = [f"if({src_leads}, src, dst) AS anchor", f"if({src_leads}, dst, src) AS spoke"]
+    if "weight" in edges.columns:
+        ends += [f"if({src_leads}, 0, weight) AS send", f"if({src_leads}, weight, int(src = dst)) AS receive"]
+    oriented = edges.selectExpr(*ends)
     anchor_block, spoke_block = _block_of("anchor", count), _block_of("spoke", count)
     spokes = oriented.selectExpr(
-        f"{spoke_block} AS block", f"{anchor_block} AS peer", f"if(anchor = spoke, {LOOP}, {SPOKE}) AS role", "anchor", "spoke"
+        f"{spoke_block} AS block", f"{anchor_block} AS peer", f"if(anchor = spoke, {LOOP}, {SPOKE}) AS role", "*"
     )
     anchors = oriented.where("anchor != spoke").selectExpr(
         f"{anchor_block} AS block", f"{spoke_block} AS peer", f"{ANCHOR} AS role", "anchor"
@@ -227,6 +236,11 @@ def _link_ends(linked: DataFrame, count: int) -> DataFrame:
     return spokes.unionByName(anchors.distinct(), allowMissingColumns=True)
 
 
+def _by_block(rows: DataFrame, count: int) -> GroupedData:
+    # Hashing the block numbers would give some tasks several blocks and others none.
+    return rows.repartitionById(count, "block").groupBy("block")
+
+
 def _block_of(column: str, count: int) -> str:
     return f"int(pmod(xxhash64({column}), {count}))"
 

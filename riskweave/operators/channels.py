@@ -41,8 +41,13 @@ def with_channel_flags(transfers: DataFrame, channels: Sequence[str]) -> DataFra
     return transfers.select("*", flags.alias("channel_flags", metadata={"channels": list(channels)}))
 
 
+def count_channels(channels: Sequence[str]) -> Column:
+    """An aggregate of the transfers on each listed channel. It takes a field per channel, so it suits few."""
+    return F.array(*(F.count_if(F.col("channel_type") == channel) for channel in channels)).cast("array<bigint>")
+
+
 def channel_counts(transfers: DataFrame, channels: Sequence[str]) -> DataFrame:
-    """One row per sender: ``channel_counts`` holds its number of transfers on each listed channel."""
+    """One row per sender: ``channel_counts`` holds its transfers on each of any number of channels."""
     listed = F.when(F.col("channel_type").isin(list(channels)), F.col("channel_type"))
     used = transfers.groupBy(F.col("from_acct").alias("acct"), listed.alias("channel")).count()
     # At most one entry per listed channel is collected.

@@ -1,18 +1,22 @@
-"""Which accounts are linked by chains of transfers, and how far each is from an alert."""
+"""Which accounts are linked by chains of transfers, and how far each is from an alert.
+
+Both searches shrink the graph with every pass of joins. Their last passes would be many and nearly
+empty, so once the count of the remaining edges is below ``rows_per_task``, one task finishes those.
+"""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.operators.adjacency import Adjacency
-from riskweave.operators.graph import both_directions
+from riskweave.operators.graph import both_directions, join_both_ends
 from riskweave.operators.labels import with_alerted
-from riskweave.operators.skew import HotKeys, lookup
-from riskweave.session import loop_settings
-from riskweave.sources.scratch import materialize, materialize_counted
+from riskweave.operators.skew import lookup, rows_per_task
+from riskweave.sources.scratch import materialize, materialize_counted, write_scratch
 
 
 def connected_components(linked: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -20,7 +24,7 @@ def connected_components(linked: DataFrame, alerts: DataFrame) -> DataFrame:
 
     A component is named after its smallest account id.
     """
-    members = materialize(with_alerted(_leaders(linked), alerts))
+    members = write_scratch(with_alerted(_leaders(linked), alerts))
     components = members.groupBy("leader").agg(
         F.min("acct").alias("component"),
         F.count("*").alias("component_size"),
@@ -36,49 +40,74 @@ def _leaders(linked: DataFrame) -> DataFrame:
     removes a constant share of the nodes whatever the shape of the graph, so even a long chain takes
     only logarithmically many passes (Bögeholz, Brand and Todor, 2020).
     """
-    merges = []
-    linked, remaining = materialize_counted(linked)
-    while remaining or not merges:
-        edges = both_directions(linked)
-        lowest = f"min(least({_ranked('src', len(merges))}, {_ranked('dst', len(merges))})).acct AS leader"
-        merge = materialize(edges.groupBy(F.col("src").alias("acct")).agg(F.expr(lowest)))
+    linked, merges = materialize(linked), []
+    while True:
+        ranked = (f"struct(xxhash64({len(merges)}, {end}) AS hash, {end} AS acct)" for end in ("src", "dst"))
+        leader = F.expr(f"min(least({', '.join(ranked)})).acct AS leader")
+        merge = write_scratch(both_directions(linked).groupBy(F.col("src").alias("acct")).agg(leader))
         merges.append(merge)
 
-        hubs = HotKeys.find(edges, ["src"], known_rows=remaining)
-        for end in ("src", "dst"):
-            linked = hubs.on(end).join(linked, merge.toDF(end, f"new_{end}"), "inner")
-        ends = ("least(new_src, new_dst) AS src", "greatest(new_src, new_dst) AS dst")
-        linked, remaining = materialize_counted(linked.where("new_src != new_dst").selectExpr(*ends).distinct())
+        merged = join_both_ends(linked, merge.toDF("src", "a"), merge.toDF("dst", "b"), "inner").where("a != b")
+        linked, left = materialize_counted(merged.selectExpr("least(a, b) AS src", "greatest(a, b) AS dst").distinct())
+        if left <= rows_per_task(linked.sparkSession):
+            break
 
-    leaders = merges.pop()
+    leaders = linked.groupBy().applyInArrow(_finish_leaders, "acct string, leader string")
     for merge in reversed(merges):
         resolved = lookup(merge, leaders.toDF("leader", "final"), ["leader"])
         leaders = resolved.selectExpr("acct", "coalesce(final, leader) AS leader")
     return leaders
 
 
-def _ranked(column: str, seed: int) -> str:
-    return f"struct(xxhash64({seed}, {column}) AS hash, {column} AS acct)"
+def _finish_leaders(linked: pa.Table) -> pa.Table:
+    parents: dict[str, str] = {}
+
+    def root(acct: str) -> str:
+        while (parent := parents.setdefault(acct, acct)) != acct:
+            parents[acct] = parents[parent]
+            acct = parent
+        return acct
+
+    for src, dst in zip(linked["src"].to_pylist(), linked["dst"].to_pylist()):
+        parents[root(src)] = root(dst)
+    return pa.table({"acct": list(parents), "leader": [root(acct) for acct in parents]})
 
 
 def nearest_alerts(linked: DataFrame, alerts: DataFrame) -> DataFrame:
     """For each account of ``links``: the ``hops`` to its ``nearest_alert``, the smallest id on ties.
 
     Both are null where no alerted account can be reached. The search spreads outward from all alerts
-    at once, one link per pass and without limit.
+    at once, ring by ring and without limit, and keeps only the edges into accounts not yet reached.
     """
-    with loop_settings(linked.sparkSession):
-        graph = Adjacency.of(both_directions(materialize(linked)))
-        nodes = graph.edges.selectExpr("src AS acct").distinct()
-        seeds = nodes.join(alerts.select("acct").distinct(), "acct", "left_semi")
-        frontier, found = materialize_counted(seeds.selectExpr("acct", "acct AS nearest_alert"))
-        rings = [frontier]
-        while found:
-            reached = graph.follow(frontier).groupBy("acct").agg(F.expr("min(nearest_alert) AS nearest_alert"))
-            # A neighbour of the frontier can have been seen only in the last two rings.
-            for ring in rings[-2:]:
-                reached = reached.join(ring.select("acct").hint("shuffle_hash"), "acct", "left_anti")
-            frontier, found = materialize_counted(reached)
-            rings.append(frontier)
-    distances = reduce(DataFrame.union, (ring.withColumn("hops", F.lit(hops)) for hops, ring in enumerate(rings)))
-    return nodes.join(distances, "acct", "left").select("acct", "hops", "nearest_alert")
+    edges = both_directions(materialize(linked))
+    nodes = edges.selectExpr("src AS acct").distinct()
+    ring = write_scratch(
+        with_alerted(nodes, alerts).where("alerted").selectExpr("acct", "0 AS hops", "acct AS nearest_alert")
+    )
+    rings = [ring]
+    while not ring.isEmpty():
+        edges, left = materialize_counted(lookup(edges, ring.selectExpr("acct AS dst"), ["dst"], "left_anti"))
+        marked = lookup(edges, ring.withColumnRenamed("acct", "src"), ["src"])
+        if len(rings) > 1 and left <= rows_per_task(linked.sparkSession):
+            rings.append(marked.groupBy().applyInArrow(_finish_rings, ring.schema))
+            break
+        onward = marked.where("hops IS NOT NULL").groupBy(F.col("dst").alias("acct"), F.expr("hops + 1 AS hops"))
+        ring = write_scratch(onward.agg(F.min("nearest_alert").alias("nearest_alert")))
+        rings.append(ring)
+    return nodes.join(reduce(DataFrame.union, rings), "acct", "left")
+
+
+def _finish_rings(edges: pa.Table) -> pa.Table:
+    """All further rings, from the open edges; those that leave the last ring carry its columns."""
+    onward, ring, hops = defaultdict(list), {}, 0
+    for edge in edges.to_pylist():
+        onward[edge["src"]].append(edge["dst"])
+        if edge["hops"] is not None:
+            ring[edge["src"]], hops = edge["nearest_alert"], edge["hops"]
+    reached = {}
+    while ring:
+        offers = sorted((alert, dst) for src, alert in ring.items() for dst in onward[src] if dst not in reached)
+        ring, hops = {acct: alert for alert, acct in reversed(offers)}, hops + 1
+        reached.update({acct: {"acct": acct, "hops": hops, "nearest_alert": alert} for acct, alert in ring.items()})
+    schema = pa.schema({"acct": pa.string(), "hops": pa.int32(), "nearest_alert": pa.string()})
+    return pa.Table.from_pylist(list(reached.values()), schema)

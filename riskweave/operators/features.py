@@ -9,11 +9,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegralType
 
 from riskweave.functions.arithmetic import EPSILON, total
-from riskweave.operators.channels import channel_counts, channel_feature, channel_vocabulary, counted_channel
+from riskweave.operators.channels import (
+    channel_counts,
+    channel_feature,
+    channel_vocabulary,
+    count_channels,
+    counted_channel,
+)
 from riskweave.operators.pagerank import pagerank
-from riskweave.operators.profiles import account_flows, outgoing, pair_totals, sender_statistics, sending_days
+from riskweave.operators.profiles import (
+    account_flows,
+    count_days,
+    outgoing,
+    pair_totals,
+    sender_statistics,
+    sending_days,
+    with_activity_density,
+)
 from riskweave.operators.registrations import count_registrations, flag_registered
 from riskweave.operators.scaling import Scaler
+from riskweave.operators.transfers import Period
 from riskweave.sources.scratch import materialize
 
 # The scalar features in vector order. The channel counts stand between the two groups.
@@ -60,6 +75,10 @@ TRAILING_FEATURES = (
 )
 SCALAR_FEATURES = LEADING_FEATURES + TRAILING_FEATURES
 
+# Up to these sizes, all sender aggregates stay within the 100 fields that Spark generates code for.
+_MAX_INLINE_CHANNELS = 40
+_MAX_INLINE_DAYS = 1280
+
 
 def feature_table(transfers: DataFrame, registrations: DataFrame, channels: Sequence[str] | None = None) -> DataFrame:
     """All unscaled features of every account that sends or receives; a missing value is 0.
@@ -67,20 +86,17 @@ def feature_table(transfers: DataFrame, registrations: DataFrame, channels: Sequ
     ``channel_counts`` covers ``channels``, by default all that occur, and lists them in its metadata.
     """
     channels = channel_vocabulary(transfers) if channels is None else list(channels)
-    flagged = flag_registered(transfers, registrations)
+    period = Period.of(transfers)
+    flagged = flag_registered(transfers, registrations, period)
     pairs = materialize(pair_totals(flagged, F.sum("is_registered_txn").alias("registered")))
 
-    # Each block ends in an aggregation by account, so the joins need no further shuffle.
-    table = account_flows(pairs, total(outgoing("registered")).alias("registered_out_txn_count"))
-    for block in (
-        sender_statistics(transfers).drop("total_out_amount", "total_out_txns"),
-        sending_days(transfers).drop("account_lifespan_days"),
-        channel_counts(transfers, channels),
-        count_registrations(registrations),
-        pagerank(pairs).drop("rounds"),
-    ):
-        table = table.join(block, "acct", "left")
-
+    flows = account_flows(pairs, total(outgoing("registered")).alias("registered_out_txn_count"))
+    senders = _sender_features(transfers, channels, period).drop("total_out_amount", "total_out_txns")
+    table = (
+        flows.join(senders, "acct", "left")
+        .join(count_registrations(registrations), "acct", "left")
+        .join(pagerank(pairs), "acct", "left")
+    )
     table = zero_fill(table.withColumn("registered_out_txn_ratio", F.expr("registered_out_txn_count / out_rows")))
     table = zero_fill(
         table.transform(with_flow_balance)
@@ -94,6 +110,15 @@ def feature_table(transfers: DataFrame, registrations: DataFrame, channels: Sequ
     )
 
 
+def _sender_features(transfers: DataFrame, channels: Sequence[str], period: Period) -> DataFrame:
+    """``sender_statistics`` with the day and channel counts: in one pass if they fit into a row, else in three."""
+    if len(channels) <= _MAX_INLINE_CHANNELS and (period.last_day or 0) <= _MAX_INLINE_DAYS:
+        days = count_days(period).alias("unique_out_txn_days")
+        return with_activity_density(sender_statistics(transfers, days, count_channels(channels).alias("channel_counts")))
+    days = sending_days(transfers).drop("account_lifespan_days")
+    return sender_statistics(transfers).join(days, "acct").join(channel_counts(transfers, channels), "acct")
+
+
 def zero_fill(features: DataFrame) -> DataFrame:
     """Replace null, NaN and infinity by 0 in every integer and double column."""
     columns = []

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.operators.ordering import number_rows
-from riskweave.operators.skew import HotKeys, lookup
+from riskweave.operators.skew import lookup
 from riskweave.operators.transfers import both_sides, has_both_accounts
 from riskweave.sources.scratch import materialize
 
@@ -62,5 +62,5 @@ def join_both_ends(edges: DataFrame, first: DataFrame, second: DataFrame, how: s
     """Join edges to two tables, each keyed by its first column."""
     joined = edges
     for table in (first, second):
-        joined = HotKeys.find(edges, table.columns[:1]).join(joined, table, how)
+        joined = lookup(joined, table, table.columns[:1], how, keys_like=edges)
     return joined

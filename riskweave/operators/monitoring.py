@@ -9,7 +9,7 @@ from riskweave.functions.arithmetic import or_zero, total
 from riskweave.operators.labels import with_alerted, with_label
 from riskweave.operators.metrics import with_rates
 from riskweave.operators.profiles import account_totals, incoming, outgoing
-from riskweave.operators.skew import HotKeys
+from riskweave.operators.skew import lookup
 from riskweave.operators.transfers import PAIR, Period, both_sides, with_day_index
 
 # Each rule with the condition that marks a transfer for it.
@@ -127,8 +127,7 @@ def alert_exposure(transfers: DataFrame, alerts: DataFrame) -> DataFrame:
     other = F.col("acct") != F.col("counterparty")
     risky = other & F.col("listed")
     exposure = (
-        HotKeys.find(sides, ["counterparty"])
-        .join(ties, listed)
+        lookup(ties, listed, ["counterparty"], keys_like=sides)
         .groupBy("acct")
         .agg(
             F.count_if(other).alias("counterparties"),

@@ -3,24 +3,30 @@
 Two rules differ from the textbook, and stored models depend on both. The rank of an account that
 never sends is lost instead of spread, so ranks sum to at most 1. And when two iterates are within
 the tolerance of each other, the earlier one is the result.
+
+An iteration is one exchange between blocks of accounts. Ids are matched once, when the blocks are cut,
+where a join would hash and compare them again in every iteration.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.functions.arithmetic import total
-from riskweave.operators.adjacency import Adjacency
-from riskweave.operators.graph import accounts, transition_probabilities
+from riskweave.operators.blocks import Block, cut_into_blocks
 from riskweave.operators.labels import with_alerted
+from riskweave.operators.summaries import add
+from riskweave.operators.transfers import both_sides
 from riskweave.session import loop_settings
-from riskweave.sources.scratch import materialize_counted, materialize_measured
+from riskweave.sources.scratch import materialize
 
-_ITERATIONS_PER_JOB = 4
+# The most iterations between two checkpoints. Blocks keep the iterates since the last one.
+_LONGEST_STRIDE = 10
 
 
 @dataclass(frozen=True)
@@ -33,50 +39,71 @@ class PageRankSettings:
 
 
 def pagerank(pairs: DataFrame, settings: PageRankSettings = PageRankSettings()) -> DataFrame:
-    """From ``pair_totals``: each account's ``pagerank``, and in ``rounds`` the iterate it comes from."""
-    with loop_settings(pairs.sparkSession):
-        nodes, count = materialize_counted(accounts(pairs))
-        start = nodes.withColumn("change", F.lit(1 / max(count, 1)))
-        ranks, iterate = _iterate(start, transition_probabilities(pairs), settings)
-    return ranks.select("acct", F.col("rank").alias("pagerank"), F.lit(iterate).alias("rounds"))
+    """From checkpointed ``pair_totals``: each account's ``pagerank``, and in ``rounds`` its iterate's number."""
+    return _rank(_senders_and_receivers(pairs).selectExpr("*", "true AS seed"), pairs, settings).drop("seed")
 
 
 def seeded_pagerank(pairs: DataFrame, alerts: DataFrame, settings: PageRankSettings = PageRankSettings()) -> DataFrame:
     """PageRank that starts and restarts only at alerted accounts: ``acct``, ``alerted``, ``risk_rank``."""
+    nodes = with_alerted(_senders_and_receivers(pairs), alerts).withColumnRenamed("alerted", "seed")
+    return _rank(nodes, pairs, settings).selectExpr("acct", "seed AS alerted", "pagerank AS risk_rank")
+
+
+def _senders_and_receivers(pairs: DataFrame) -> DataFrame:
+    return both_sides(pairs).groupBy("acct").agg(F.expr("sum(if(sent, txns, 0)) AS leaving"))
+
+
+def _rank(nodes: DataFrame, pairs: DataFrame, settings: PageRankSettings) -> DataFrame:
+    """Iterate with a rank of 1 per ``seed``, and divide by the number of seeds at the end."""
+    damping = settings.damping
+
+    def advance(block: Block) -> None:
+        block.iterates.append((1 - damping) * _seeds(block) + damping * block.received[:, 0])
+
     with loop_settings(pairs.sparkSession):
-        nodes, counts = materialize_measured(with_alerted(accounts(pairs), alerts), seeds=F.count_if("alerted"))
-        start = nodes.where("alerted").select("acct", F.lit(1 / max(counts["seeds"], 1)).alias("change"))
-        ranks, _ = _iterate(start, transition_probabilities(pairs), settings)
-    return nodes.join(ranks, "acct", "left").selectExpr("acct", "alerted", "coalesce(rank, 0) AS risk_rank")
-
-
-def _iterate(start: DataFrame, transitions: DataFrame, settings: PageRankSettings) -> tuple[DataFrame, int]:
-    """The ranks for a restart distribution, and the number of the iterate they come from.
-
-    The loop tracks the change from each iterate to the next instead of the ranks. One change is the
-    damped spread of the one before, so an iteration is a single join and aggregation, and its size
-    is the convergence test. Iterate k is the start plus the first k changes.
-    """
-    graph = Adjacency.of(transitions.select("src", "dst", (F.col("probability") * settings.damping).alias("share")))
-    terms, change, iterate = [start.withColumn("step", F.lit(-1))], start, settings.max_iterations
-    for first in range(0, settings.max_iterations, _ITERATIONS_PER_JOB):
-        steps = range(first, min(first + _ITERATIONS_PER_JOB, settings.max_iterations))
-        changes = []
-        for step in steps:
-            arriving = graph.follow(change).selectExpr("acct", "change * share AS change")
-            if step == 0:
-                arriving = arriving.union(start.select("acct", F.col("change") * -settings.damping))
-            change = arriving.groupBy("acct").agg(F.expr("sum(change) AS change"))
-            changes.append(change.selectExpr("*", f"{step} AS step"))
-
-        sizes = {f"step_{step}": total(F.expr(f"if(step = {step}, abs(change), 0)")) for step in steps}
-        stored, measured = materialize_measured(reduce(DataFrame.union, changes), **sizes)
-        terms.append(stored)
-        settled = [step for step in steps if measured[f"step_{step}"] < settings.tolerance]
-        if settled:
-            iterate = settled[0]
-            break
-        change = stored.where(f"step = {steps[-1]}").drop("step")
-
-    summands = reduce(DataFrame.union, terms).where(f"step < {iterate}")
-    return summands.groupBy("acct").agg(F.sum("change").alias("rank")), iterate
+        edges = pairs.selectExpr("from_acct AS src", "to_acct AS dst", "txns AS weight")
+        blocks = cut_into_blocks(nodes, edges, edges.count(), row_bytes=8).then(_start)
+        moves: list[float] = []
+        while True:
+            first = len(moves)
+            for _ in range(_stride(moves, settings)):
+                blocks = blocks.exchange(_rank_per_transfer).then(advance)
+            stored = blocks.store(_measure, materialize)
+            measured = stored.summary(add) or {"seeds": 0, "moves": np.zeros(1)}
+            seeds = max(measured["seeds"], 1)
+            moves += list(measured["moves"] / seeds)
+            iterate = next((number for number, move in enumerate(moves) if move < settings.tolerance), len(moves))
+            if iterate < len(moves) or iterate >= settings.max_iterations:
+                break
+            blocks = stored.blocks.then(_forget_earlier_iterates)
+
+    ranks = stored.blocks.rows(lambda block: {"pagerank": block.iterates[iterate - first] / seeds}, "pagerank double")
+    return ranks.selectExpr("acct", "seed", "pagerank", f"{iterate} AS rounds")
+
+
+def _stride(moves: Sequence[float], settings: PageRankSettings) -> int:
+    """How many iterations to run next: as many as the last rate of convergence suggests."""
+    stride = min(_LONGEST_STRIDE, settings.max_iterations - len(moves))
+    if len(moves) > 1 and 0 < settings.tolerance < moves[-1] < moves[-2]:
+        return min(stride, 1 + math.ceil(math.log(settings.tolerance / moves[-1], moves[-1] / moves[-2])))
+    return stride
+
+
+def _seeds(block: Block) -> np.ndarray:
+    return block.accounts["seed"].to_numpy(zero_copy_only=False).astype(np.float64)
+
+
+def _start(block: Block) -> None:
+    block.iterates = [_seeds(block)]
+
+
+def _rank_per_transfer(block: Block) -> np.ndarray:
+    return (block.iterates[-1] / np.maximum(block.accounts["leaving"].to_numpy(), 1))[:, None]
+
+
+def _measure(block: Block) -> dict[str, np.ndarray]:
+    return {"seeds": _seeds(block).sum(), "moves": np.abs(np.diff(block.iterates, axis=0)).sum(axis=1)}
+
+
+def _forget_earlier_iterates(block: Block) -> None:
+    del block.iterates[:-1]

@@ -9,8 +9,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.functions.arithmetic import EPSILON, or_zero, ratio, total
-from riskweave.operators.transfers import PAIR, both_sides
+from riskweave.functions.arithmetic import EPSILON, named, total
+from riskweave.operators.transfers import PAIR, Period, both_sides
+
+# A point of the trend is a transfer with both an amount and a valid date.
+_POINT_DATE = "if(amount IS NULL, NULL, transfer_date)"
+_SENDER_AGGREGATES = {
+    "out_rows": "count(*)",
+    "total_out_txns": "count(amount)",
+    "total_out_amount": "coalesce(sum(amount), 0)",
+    "avg_out_amount": "try_divide(sum(amount), count(amount))",
+    "std_out_amount": "CASE WHEN min(amount) < max(amount) THEN stddev_samp(amount) WHEN count(amount) > 1 THEN 0 END",
+    "max_out_amount": "max(amount)",
+    "points": f"count({_POINT_DATE})",
+    "amt_trend": f"if(min({_POINT_DATE}) < max({_POINT_DATE}), regr_slope(amount, unix_date(transfer_date)), 0)",
+    "account_lifespan_days": "datediff(max(transfer_date), min(transfer_date))",
+    "late_night_out_txn_count": "sum(is_late_night)",
+    "late_night_out_txn_ratio": "sum(is_late_night) / count(*)",
+    "round_number_out_txn_ratio": "sum(is_round_number_txn) / count(*)",
+}
+
+_FLOW_AGGREGATES = {
+    "total_in_amount": "coalesce(sum(amount) FILTER (WHERE NOT sent), 0)",
+    "avg_in_amount": "try_divide(sum(amount) FILTER (WHERE NOT sent), sum(if(sent, 0, amounts)))",
+    "total_in_txns": "sum(if(sent, 0, amounts))",
+    "unique_from_accts": "count_if(NOT sent)",
+    "total_out_amount": "coalesce(sum(amount) FILTER (WHERE sent), 0)",
+    "total_out_txns": "sum(if(sent, amounts, 0))",
+    "unique_to_accts": "count_if(sent)",
+}
 
 
 def sender_statistics(transfers: DataFrame, *extra: Column) -> DataFrame:
@@ -19,30 +46,13 @@ def sender_statistics(transfers: DataFrame, *extra: Column) -> DataFrame:
     Equal amounts and single days are recognised by comparing minimum and maximum, so their spread
     and trend are exactly 0 instead of rounding noise.
     """
-    amount, day = F.col("amount"), F.unix_date("transfer_date")
-    point_day = F.when(amount.isNotNull(), day)
-    lowest, highest = F.min(amount), F.max(amount)
-    slope = F.when(F.min(point_day) < F.max(point_day), F.regr_slope(amount, day))
-    senders = transfers.groupBy(F.col("from_acct").alias("acct")).agg(
-        F.count("*").alias("out_rows"),
-        F.count(amount).alias("total_out_txns"),
-        total(amount).alias("total_out_amount"),
-        F.avg(amount).alias("avg_out_amount"),
-        F.when(lowest < highest, F.stddev_samp(amount)).when(F.count(amount) > 1, 0.0).alias("std_out_amount"),
-        highest.alias("max_out_amount"),
-        F.count(point_day).alias("points"),
-        or_zero(slope).alias("amt_trend"),
-        (F.max(day) - F.min(day)).alias("account_lifespan_days"),
-        F.sum("is_late_night").alias("late_night_out_txn_count"),
-        (F.sum("is_late_night") / F.count("*")).alias("late_night_out_txn_ratio"),
-        (F.sum("is_round_number_txn") / F.count("*")).alias("round_number_out_txn_ratio"),
-        *extra,
-    )
-    mean, std = F.col("avg_out_amount"), F.col("std_out_amount")
+    senders = transfers.groupBy(F.col("from_acct").alias("acct")).agg(*named(_SENDER_AGGREGATES), *extra)
     # The largest z-score belongs to the largest amount, so no transfer has to be scored.
-    largest_zscore = F.when(std > 0, (F.col("max_out_amount") - mean) / (std + EPSILON))
-    return senders.withColumns(
-        {"amt_volatility": ratio(std, mean + EPSILON), "max_txn_zscore": or_zero(largest_zscore)}
+    largest_zscore = f"(max_out_amount - avg_out_amount) / (std_out_amount + {EPSILON})"
+    return senders.selectExpr(
+        "*",
+        f"coalesce(try_divide(std_out_amount, avg_out_amount + {EPSILON}), 0) AS amt_volatility",
+        f"if(std_out_amount > 0, {largest_zscore}, 0) AS max_txn_zscore",
     )
 
 
@@ -57,14 +67,24 @@ def sending_days(transfers: DataFrame) -> DataFrame:
         .groupBy("acct", F.shiftright("day", 6))
         .agg(F.expr("bit_or(shiftleft(1L, day & 63)) AS days"), F.min("day").alias("first"), F.max("day").alias("last"))
     )
-    return (
-        words.groupBy("acct")
-        .agg(
-            total(F.bit_count("days")).alias("unique_out_txn_days"),
-            (F.max("last") - F.min("first")).alias("account_lifespan_days"),
-        )
-        .withColumn("activity_density", ratio("unique_out_txn_days", F.col("account_lifespan_days") + 1))
+    senders = words.groupBy("acct").agg(
+        total(F.bit_count("days")).alias("unique_out_txn_days"),
+        (F.max("last") - F.min("first")).alias("account_lifespan_days"),
     )
+    return with_activity_density(senders)
+
+
+def count_days(period: Period) -> Column:
+    """An aggregate of the distinct valid dates. It takes a field per 64 days, so it suits a short period."""
+    day = f"(unix_date(transfer_date) - {period.origin or 0})"
+    words = range((period.last_day or 0) // 64 + 1)
+    bits = [f"bit_count(bit_or(if(shiftright({day}, 6) = {word}, shiftleft(1L, {day} & 63), 0)))" for word in words]
+    return F.expr(f"bigint({' + '.join(bits)})")
+
+
+def with_activity_density(senders: DataFrame) -> DataFrame:
+    """Add the share of the days from a sender's first to its last on which it sent; 0 without any."""
+    return senders.selectExpr("*", "coalesce(unique_out_txn_days / (account_lifespan_days + 1), 0) AS activity_density")
 
 
 def pair_totals(transfers: DataFrame, *extra: Column) -> DataFrame:
@@ -94,21 +114,7 @@ def account_flows(pairs: DataFrame, *extra: Column) -> DataFrame:
 
     A self-transfer counts on both sides. ``extra`` aggregates may use ``outgoing`` and ``incoming``.
     """
-    received, receipts = F.sum(incoming("amount")), F.sum(incoming("amounts"))
-    return (
-        both_sides(pairs)
-        .groupBy("acct")
-        .agg(
-            or_zero(received).alias("total_in_amount"),
-            F.try_divide(received, receipts).alias("avg_in_amount"),
-            or_zero(receipts).alias("total_in_txns"),
-            F.count_if(~F.col("sent")).alias("unique_from_accts"),
-            total(outgoing("amount")).alias("total_out_amount"),
-            total(outgoing("amounts")).alias("total_out_txns"),
-            F.count_if("sent").alias("unique_to_accts"),
-            *extra,
-        )
-    )
+    return both_sides(pairs).groupBy("acct").agg(*named(_FLOW_AGGREGATES), *extra)
 
 
 def account_totals(transfers: DataFrame, *extra: Column) -> DataFrame:

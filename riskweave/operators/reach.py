@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from riskweave.operators.blocks import Block, cut_into_blocks
+from riskweave.sources.scratch import materialize_counted
 
 # 1,024 HyperLogLog registers per account give a standard error of 3.3%.
 _REGISTER_BITS = 10
@@ -20,7 +21,8 @@ def estimate_reach(nodes: DataFrame, linked: DataFrame, hops: int = 3) -> DataFr
     paths through a hub count in full without ever being listed.
     """
     hashed = nodes.selectExpr("acct", "xxhash64('reach', acct) AS hash")
-    blocks = cut_into_blocks(hashed, linked.where("src != dst"), nodes.count())
+    linked, link_count = materialize_counted(linked.where("src != dst"))
+    blocks = cut_into_blocks(hashed, linked, nodes.count() + link_count, row_bytes=_REGISTERS)
     blocks = blocks.exchange(lambda block: np.ones((len(block.accounts), 1), np.int64)).then(_start)
     for hop in range(1, hops + 1):
         blocks = blocks.exchange(lambda block: block.sketches, np.maximum).then(_absorb)

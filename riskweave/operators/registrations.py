@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.arithmetic import indicator, or_zero
 from riskweave.functions.parsing import whole_number
-from riskweave.operators.skew import HotKeys, lookup
+from riskweave.operators.skew import lookup
 from riskweave.operators.transfers import PAIR, Period, both_sides, has_both_accounts, with_day_index
 
 # The day numbers that stand for a window without a start and without an end.
@@ -71,14 +71,13 @@ def unregistered_transfers(transfers: DataFrame, pairs: DataFrame, spans: DataFr
     ``pairs`` and ``spans`` come from ``registered_pairs`` and ``covered_spans``, so that a caller
     with many batches prepares them once.
     """
-    hot = HotKeys.find(transfers, PAIR)
-    uncovered = hot.join(with_day_index(transfers, period), spans, "left_anti", _covers())
+    uncovered = lookup(with_day_index(transfers, period), spans, PAIR, "left_anti", _covers())
     reason = (
         F.when(F.col("registration_rows").isNull(), "no_registration")
         .when(F.col("transfer_date").isNull(), "no_date")
         .otherwise("outside_window")
     )
-    return hot.join(uncovered, pairs).withColumn("reason", reason).drop("registration_rows")
+    return lookup(uncovered, pairs, PAIR, keys_like=transfers).withColumn("reason", reason).drop("registration_rows")
 
 
 def count_registrations(registrations: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ def plan_routes(number: int, accounts: pa.Array, ends: pa.Table) -> SimpleNamesp
     """The routes of block ``number``, from its link ends ``(peer, role, anchor, spoke)``.
 
     An end whose account is not among ``accounts`` keeps its slot but neither sends nor receives, so
-    links to unknown accounts drop out without a join.
+    links to unknown accounts drop out without a join. The ends of weighted edges also have the factors
+    ``send`` and ``receive``, one of which is 0 unless the edge is a loop.
     """
     peer, role = ends["peer"].to_numpy(), ends["role"].to_numpy()
     anchor = pc.rank(ends["anchor"].combine_chunks(), tiebreaker="dense").to_numpy()
@@ -39,22 +40,32 @@ def plan_routes(number: int, accounts: pa.Array, ends: pa.Table) -> SimpleNamesp
     incoming = outgoing + np.where(peer == number, np.choose(role, [1, -1, 0]), 0)
 
     peers, first_slots = np.unique(peer[opens_slot], return_index=True)
-    slots, known = int(opens_slot.sum()), row >= 0
+    slots = int(opens_slot.sum())
+
+    def route(direction: str, groups: np.ndarray, members: np.ndarray, count: int) -> SimpleNamespace:
+        if direction not in ends.column_names:
+            return _group(groups[row >= 0], members[row >= 0], count)
+        factors = ends[direction].fill_null(1).to_numpy()[order]
+        used = (row >= 0) & (factors != 0)
+        return _group(groups[used], members[used], count, factors[used])
+
     return SimpleNamespace(
         peers=peers,
         bounds=np.append(first_slots, slots),
-        send=_group(outgoing[known], row[known], slots),
-        receive=_group(row[known], incoming[known], len(accounts)),
+        send=route("send", outgoing, row, slots),
+        receive=route("receive", row, incoming, len(accounts)),
     )
 
 
-def _group(groups: np.ndarray, members: np.ndarray, count: int) -> SimpleNamespace:
+def _group(groups: np.ndarray, members: np.ndarray, count: int, factors: np.ndarray | None = None) -> SimpleNamespace:
     """Arrange the members of ``count`` groups by group size, so that equal sizes combine in one step."""
     sizes = np.bincount(groups, minlength=count)
     distinct_sizes, repeats = np.unique(sizes, return_counts=True)
+    order = np.lexsort((members, groups, sizes[groups]))
     return SimpleNamespace(
         groups=np.argsort(sizes, kind="stable").astype(np.int32),
-        members=members[np.lexsort((members, groups, sizes[groups]))].astype(np.int32),
+        members=members[order].astype(np.int32),
+        factors=None if factors is None else factors[order],
         runs=list(zip(distinct_sizes.tolist(), repeats.tolist())),
     )
 
@@ -65,11 +76,14 @@ def combine_rows(grouping: SimpleNamespace, rows: np.ndarray, combine: np.ufunc)
     group = member = 0
     for size, repeats in grouping.runs:
         groups = grouping.groups[group : group + repeats]
-        members = rows.take(grouping.members[member : member + size * repeats], axis=0)
+        run = slice(member, member + size * repeats)
+        members = rows.take(grouping.members[run], axis=0)
+        if grouping.factors is not None:
+            members *= grouping.factors[run, None]
         if size > 1:
             members = combine.reduce(members.reshape(repeats, size, -1), axis=1)
         result[groups] = members if size else 0
-        group, member = group + repeats, member + size * repeats
+        group, member = group + repeats, run.stop
     return result
 
 

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.session import shuffle_partitions
 
-# The session setting for the fewest rows that make a key worth spreading, and its default.
-HOT_ROWS_SETTING = "spark.riskweave.hotKeyRows"
-HOT_ROWS = 100_000
+# The session setting behind ``rows_per_task``, and its default.
+TASK_ROWS_SETTING = "spark.riskweave.taskRows"
+TASK_ROWS = 100_000
 
 # Keys beyond this many each hold under 0.1% of the rows and are joined without salt.
 MAX_HOT_KEYS = 1000
@@ -21,6 +21,11 @@ _SAMPLED_ROWS_PER_HOT_KEY = 200
 _SALT = "_salt"
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """The number of rows below which spreading them over tasks is not worth it."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hashes of a table's most frequent keys, and how many ways to split each.
@@ -33,25 +38,15 @@ class HotKeys:
     salts: int = 1
 
     @classmethod
-    def find(cls, rows: DataFrame, columns: Sequence[str], known_rows: int | None = None) -> HotKeys:
-        """Estimate from a sample which keys would fill more than half of an average partition.
-
-        A caller that knows an upper bound for the rows of a key can pass it; a low one saves the pass.
-        """
-        floor = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
-        if known_rows is not None and known_rows < floor:
-            return cls(tuple(columns))
-        partitions = shuffle_partitions(rows.sparkSession)
+    def find(cls, rows: DataFrame, columns: Sequence[str]) -> HotKeys:
+        """Estimate from a sample which keys would fill more than half of an average partition."""
+        floor, partitions = rows_per_task(rows.sparkSession), shuffle_partitions(rows.sparkSession)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / floor)
         sample = rows.select(*columns).sample(fraction, seed=0).select(F.xxhash64(*columns).alias("hash"))
         counts = dict(sample.rollup("hash").count().orderBy(F.desc("count"), "hash").take(MAX_HOT_KEYS + 1))
         threshold = max(floor * fraction, counts.pop(None, 0) / (2 * partitions))
         return cls(tuple(columns), tuple(key for key, count in counts.items() if count >= threshold), partitions)
 
-    def on(self, *columns: str) -> HotKeys:
-        """The same keys, held by other columns."""
-        return replace(self, columns=columns)
-
     @property
     def join_columns(self) -> list[str]:
         """What to join scattered rows and a replicated table on."""
@@ -84,10 +79,24 @@ class HotKeys:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", where: Column | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    where: Column | None = None,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows with possibly hot keys to a table that has few rows per key.
 
-    Spark still broadcasts the table when it measures it as small. Otherwise hot keys are salted.
+    A table within the session's broadcast threshold is left for Spark to broadcast; beyond it, hot keys
+    are salted. They are looked for in ``keys_like``, if that is cheaper to read than ``rows``.
     """
-    return HotKeys.find(rows, on).join(rows, table, how, where)
+    if _fits_broadcast(table):
+        return HotKeys(tuple(on)).join(rows, table, how, where)
+    return HotKeys.find(rows if keys_like is None else keys_like, on).join(rows, table, how, where)
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    """The planner's own size check, which has no Python form."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

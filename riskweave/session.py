@@ -55,14 +55,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block and put the earlier values back afterwards."""
-    earlier = {name: spark.conf.get(name) for name in settings}
+    earlier = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in earlier.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def loop_settings(spark: SparkSession) -> AbstractContextManager[None]:

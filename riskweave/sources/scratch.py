@@ -6,10 +6,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -42,17 +40,25 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize a frame and take aggregates of it in the same pass."""
-    observation = Observation()
-    observed = frame.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-    return materialize(observed), observation.get
+def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize a frame and count its rows."""
+    stored = materialize(frame)
+    return stored, stored.count()
 
 
-def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize a frame and count its rows in the same pass."""
-    stored, measures = materialize_measured(frame, rows=F.count("*"))
-    return stored, measures["rows"]
+def write_scratch(frame: DataFrame) -> DataFrame:
+    """Cut a frame's lineage with a written table.
+
+    Unlike a checkpoint, it tells the planner its true size. Loops of joins need that: the estimates
+    that checkpoints inherit multiply from pass to pass until planning itself stalls.
+    """
+    return write_table(frame, scratch_path(frame.sparkSession, "table"))
+
+
+def write_table(frame: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table and return it as read back."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskweave.sources.files import Folder
+from riskweave.sources.scratch import write_table
 
 COMPACT_EVERY = 16
 
@@ -141,17 +142,13 @@ class Commit:
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Write a table's new rows and return them as read back, which cuts their lineage."""
+        path = f"{self.path}/{table}"
         if table not in self.keys:
-            return self._round_trip(table, rows)
+            return write_table(rows, path)
         rows = rows.withColumn(_VERSION, F.lit(self.number).cast("bigint"))
         if table in self.carried:
             rows = _newest(rows.unionByName(self.carried[table]), self.keys[table])
-        return self._round_trip(table, rows).where(F.col(_VERSION) == self.number).drop(_VERSION)
-
-    def _round_trip(self, table: str, rows: DataFrame) -> DataFrame:
-        path = f"{self.path}/{table}"
-        rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return write_table(rows, path).where(F.col(_VERSION) == self.number).drop(_VERSION)
 
 
 def _newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -52,13 +52,14 @@ class StreamJob:
     def start(self, raw_transfers: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start or resume the job; see ``launch`` for ``every``."""
         writer = self.plan(parse_transfers(raw_transfers)).writeStream.outputMode(self.output_mode)
-        return [launch(writer.foreachBatch(self._commit), self._checkpoint, every)]
+        return [launch(writer.foreachBatch(self.process), self._checkpoint, every)]
 
     def result(self) -> DataFrame:
         """The output so far."""
         return self.store.read("result")
 
-    def _commit(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Commit a batch, unless an earlier attempt did."""
         tag = f"batch-{batch_id}"
         if self.store.has(tag):
             # A replayed batch must still run, so that Spark's own state moves on.
