@@ -12,8 +12,6 @@ DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 TIME_PATTERN = r"\A(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]\z"
 NUMBER_PATTERN = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
-WHOLE_NUMBER_LIMIT = 10**18
-
 
 def calendar_date(text: Column) -> Column:
     """The date, if the text is a real one written exactly ``yyyy-MM-dd``."""
@@ -35,15 +33,14 @@ def second_of_day(text: Column) -> Column:
 
 def decimal_number(text: Column) -> Column:
     """A finite decimal number; spaces may surround it, thousands separators may not occur."""
-    return finite(F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double")))
+    return F.when(text.rlike(NUMBER_PATTERN), finite(text.try_cast("double")))
 
 
 def whole_number(text: Column) -> Column:
     """A decimal number below 1e18 in size, truncated toward zero.
 
-    The digits are read as a decimal, since a double cannot hold 18 of them. The double only keeps
+    It is read as a decimal with 18 whole digits, which a double could not hold. The double only keeps
     extreme exponents away from that cast.
     """
-    size = F.abs(decimal_number(text))
-    exact = F.when(size <= WHOLE_NUMBER_LIMIT, text.try_cast("decimal(38,19)").try_cast("bigint"))
-    return F.when(size < 1, 0).when(F.abs(exact) < WHOLE_NUMBER_LIMIT, exact)
+    size, exact = F.abs(text.try_cast("double")), text.try_cast("decimal(38,20)")
+    return F.when(text.rlike(NUMBER_PATTERN), F.when(size < 1, 0).when(size <= 1e18, exact.cast("bigint")))

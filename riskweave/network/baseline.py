@@ -26,4 +26,5 @@ def score_with_baseline(nodes: DataFrame, regularization: float = 1e-3, max_iter
     regression = LogisticRegression(weightCol="weight", regParam=regularization, maxIter=max_iterations)
     scored = regression.fit(examples.where(in_training)).transform(examples)
     kept = [name for name in nodes.columns if name != "features"]
-    return scored.select(*kept, vector_to_array("probability")[1].alias("probability")).withColumn("predicted", classify())
+    probability = vector_to_array("probability")[1].alias("probability")
+    return scored.select(*kept, probability).withColumn("predicted", classify())

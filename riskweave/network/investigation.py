@@ -13,10 +13,12 @@ from riskweave.operators.graph import both_directions, join_both_ends
 from riskweave.operators.labels import with_label
 from riskweave.operators.scaling import Scaler
 from riskweave.operators.scoring import THRESHOLD, with_probability
-from riskweave.sources.scratch import materialize
+from riskweave.sources.scratch import materialize, write_scratch
 
 
-def riskiest_unalerted(nodes: DataFrame, linked: DataFrame, model: RiskModel, alerts: DataFrame, size: int) -> DataFrame:
+def riskiest_unalerted(
+    nodes: DataFrame, linked: DataFrame, model: RiskModel, alerts: DataFrame, size: int
+) -> DataFrame:
     """The ``size`` accounts without an alert that the model suspects most, with their alerted neighbours.
 
     They are ordered by logit margin, which still tells accounts apart once probabilities reach 1.
@@ -50,7 +52,7 @@ def explain_scores(
         raise ValueError(f"the model takes {model.input_width} features, but {len(scaler.names)} are named")
     linked, flagged = materialize(linked), F.col("probability") > threshold
     per_flagged = {name: F.when(flagged, F.col(name)) for name in ("own", "sensitivity")}
-    traced = materialize(_trace(nodes, linked, model).withColumns(per_flagged))
+    traced = write_scratch(_trace(nodes, linked, model).withColumns(per_flagged))
     suspects = traced.where(flagged)
 
     features = (
@@ -63,9 +65,8 @@ def explain_scores(
     asking = suspects.selectExpr("acct AS src", "probability", "sensitivity")
     answered = join_both_ends(both_directions(linked), asking, traced.selectExpr("acct AS dst", "signal"), "inner")
     product = "aggregate(zip_with(sensitivity, signal, (a, b) -> a * b), 0d, (sum, term) -> sum + term)"
-    counterparties = materialize(
-        answered.selectExpr("src AS acct", "probability", "dst AS name", "double(NULL) AS value", f"{product} AS contribution")
-    )
+    causes = ("dst AS name", "double(NULL) AS value", f"{product} AS contribution")
+    counterparties = materialize(answered.selectExpr("src AS acct", "probability", *causes))
 
     baselines = suspects.selectExpr("acct", "probability", "'baseline' AS kind", "baseline AS contribution")
     return (

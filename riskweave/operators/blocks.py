@@ -49,6 +49,9 @@ _SMALLEST_SHARE = 0.05
 _HUB_SHARE = 0.01
 _SAMPLED_EDGES_PER_HUB = 20
 
+# A task makes far fewer Python objects than this, and importing NumPy, pandas and Arrow far more.
+_LIBRARY_OBJECTS = 20_000
+
 # In an exchange a block also receives itself, under sender numbers that sort before all others.
 _STORED_SELF, _ITSELF = -2, -1
 _MESSAGES = StructType(
@@ -190,7 +193,7 @@ def cut_into_blocks(nodes: DataFrame, edges: DataFrame, size: int, row_bytes: in
     members = nodes.selectExpr("*", f"{_block_of('acct', count)} AS block")
     ends = _edge_ends(edges, count, hub_degree=max(count, full_size * _HUB_SHARE))
     groups = _by_block(members, count).cogroup(_by_block(ends, count))
-    scalars = StructType([StructField(field.name, field.dataType) for field in nodes.schema if field.name != "features"])
+    scalars = nodes.drop("features").schema.toNullable()
 
     def apply(kernel: Kernel, schema: StructType) -> DataFrame:
         def lay_out(key: tuple[pa.Scalar], own_nodes: pa.Table, own_ends: pa.Table) -> pa.Table:
@@ -254,6 +257,6 @@ def _open(*versions: pa.BinaryScalar) -> Block:
     """Unpack a block; later versions override the attributes of earlier ones."""
     # A Python worker collects garbage after every task. Exempting the imported libraries once takes
     # tens of milliseconds off each of the many short tasks of a training run.
-    if not gc.get_freeze_count():
+    if len(gc.get_objects()) > _LIBRARY_OBJECTS:
         gc.freeze()
     return Block(**{name: value for version in versions for name, value in vars(unpack(version)).items()})

@@ -113,8 +113,8 @@ def feature_table(transfers: DataFrame, registrations: DataFrame, channels: Sequ
 def _sender_features(transfers: DataFrame, channels: Sequence[str], period: Period) -> DataFrame:
     """``sender_statistics`` with the day and channel counts: in one pass if they fit into a row, else in three."""
     if len(channels) <= _MAX_INLINE_CHANNELS and (period.last_day or 0) <= _MAX_INLINE_DAYS:
-        days = count_days(period).alias("unique_out_txn_days")
-        return with_activity_density(sender_statistics(transfers, days, count_channels(channels).alias("channel_counts")))
+        counts = count_days(period).alias("unique_out_txn_days"), count_channels(channels).alias("channel_counts")
+        return with_activity_density(sender_statistics(transfers, *counts))
     days = sending_days(transfers).drop("account_lifespan_days")
     return sender_statistics(transfers).join(days, "acct").join(channel_counts(transfers, channels), "acct")
 

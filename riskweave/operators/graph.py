@@ -55,7 +55,7 @@ def transition_probabilities(pairs: DataFrame) -> DataFrame:
     """From ``pair_totals``: each pair's ``weight`` in transfers, and its share of its sender's."""
     edges = pairs.selectExpr("from_acct AS src", "to_acct AS dst", "txns AS weight")
     leaving = edges.groupBy("src").agg(F.sum("weight").alias("leaving"))
-    return lookup(edges, leaving, ["src"], "inner").selectExpr("src", "dst", "weight", "weight / leaving AS probability")
+    return lookup(edges, leaving, ["src"], "inner").selectExpr(*edges.columns, "weight / leaving AS probability")
 
 
 def join_both_ends(edges: DataFrame, first: DataFrame, second: DataFrame, how: str) -> DataFrame:

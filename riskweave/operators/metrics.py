@@ -6,14 +6,15 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from riskweave.functions.arithmetic import or_zero, ratio
 from riskweave.operators.scaling import feature_values
 
 # Whole-number cells that never decrease as the score grows. A fine cell spans at most about 2^21
-# doubles and a coarse one 2^21 fine cells; all doubles together fill fewer than 2^24 coarse cells.
+# doubles and a coarse one 2^24 fine cells; all doubles together fill fewer than 2^21 coarse cells.
 _FINE_CELL = "if(cell = 0, 0, bigint(sign(cell) * (least(log2(abs(cell)), 1100) + 1100) * pow(2, 32)))"
-_COARSE_CELL = "shiftright(cell, 21)"
+_COARSE_BITS = 24
 
 
 def roc_auc(
@@ -35,7 +36,9 @@ def roc_auc(
         .selectExpr("*", "0.5d * positives * negatives AS wins")
     )
     sums = [F.expr(f"sum({name}) AS {name}") for name in totals]
-    for parent in (_FINE_CELL, _COARSE_CELL, "0"):
+    # A coarse cell holds at most 2^16 single-precision values, so those need no fine cells.
+    fine = [] if isinstance(scored.schema[score].dataType, FloatType) else [_FINE_CELL]
+    for parent in (*fine, f"shiftright({'cell' if fine else _FINE_CELL}, {_COARSE_BITS})", "0"):
         through = Window.partitionBy(*by, "parent").orderBy("cell").rowsBetween(Window.unboundedPreceding, 0)
         cells = (
             cells.selectExpr("*", f"{parent} AS parent")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskweave.functions.arithmetic import or_zero, total
+from riskweave.functions.arithmetic import named, or_zero, total
 from riskweave.operators.labels import with_alerted, with_label
 from riskweave.operators.metrics import with_rates
 from riskweave.operators.profiles import account_totals, incoming, outgoing
@@ -45,11 +45,8 @@ def daily_channel_totals(flagged: DataFrame) -> DataFrame:
 
 def rule_metrics(flagged: DataFrame, alerts: DataFrame) -> DataFrame:
     """How well each of ``FLAG_RULES`` finds alerted accounts, flagging those that it marks for most transfers."""
-    verdicts = (
-        both_sides(flagged)
-        .groupBy("acct")
-        .agg(*(F.expr(f"2 * count_if(sent AND {mark}) > count_if(sent) AS {rule}") for rule, mark in FLAG_RULES.items()))
-    )
+    majorities = {rule: f"2 * count_if(sent AND {mark}) > count_if(sent)" for rule, mark in FLAG_RULES.items()}
+    verdicts = both_sides(flagged).groupBy("acct").agg(*named(majorities))
     rules = [
         F.struct(
             F.lit(rule).alias("rule_name"),

@@ -14,7 +14,9 @@ from riskweave.operators.graph import accounts
 from riskweave.operators.transfers import TRANSFER_COLUMNS, has_both_accounts
 
 
-def quality_report(raw_transfers: DataFrame, registrations: DataFrame, alerts: DataFrame, targets: DataFrame) -> DataFrame:
+def quality_report(
+    raw_transfers: DataFrame, registrations: DataFrame, alerts: DataFrame, targets: DataFrame
+) -> DataFrame:
     """Per table and check, the rows that the jobs would drop, ignore or coerce. Each table is read once."""
     transfer_checks = {
         "null_account": ~has_both_accounts(),
@@ -44,14 +46,17 @@ def _check(table_name: str, rows: DataFrame, checks: Mapping[str, Column]) -> Da
     copies = F.col("count")
     failures = {name: F.when(failed, copies) for name, failed in checks.items()} | {"repeated_row": copies - 1}
     results = [F.struct(F.lit(name).alias("check_name"), total(n).alias("failed_rows")) for name, n in failures.items()]
-    summary = rows.groupBy(*rows.columns).count().agg(F.array(*results).alias("results"), total(copies).alias("total_rows"))
+    distinct_rows = rows.groupBy(*rows.columns).count()
+    summary = distinct_rows.agg(F.array(*results).alias("results"), total(copies).alias("total_rows"))
     return summary.select(F.lit(table_name).alias("table_name"), F.inline("results"), "total_rows")
 
 
 def list_coverage(alerts: DataFrame, targets: DataFrame, transfers: DataFrame, stored: DataFrame) -> DataFrame:
     """Per listed account: its rows in each list, and whether it has transfers and stored features."""
     entries = alerts.selectExpr("acct", "true AS alert").union(targets.selectExpr("acct", "false")).dropna()
-    listed = entries.groupBy("acct").agg(F.expr("count_if(alert) AS alert_rows"), F.expr("count_if(NOT alert) AS target_rows"))
+    listed = entries.groupBy("acct").agg(
+        F.count_if("alert").alias("alert_rows"), F.count_if(~F.col("alert")).alias("target_rows")
+    )
     return (
         listed.join(accounts(transfers).selectExpr("acct", "true AS has_transfers"), "acct", "left")
         .join(stored.selectExpr("acct", "true AS has_features"), "acct", "left")

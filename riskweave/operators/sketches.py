@@ -40,12 +40,12 @@ def estimate_counterparties(transfers: DataFrame, log_entries: int = 12) -> Data
 
 def estimate_amount_quantiles(transfers: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per channel, the ``QUANTILES`` of its amounts, each off by at most ``1 / accuracy`` in rank."""
-    channels = (
+    cuts = F.percentile_approx("amount", list(QUANTILES.values()), accuracy)
+    return (
         transfers.where("amount IS NOT NULL")
         .groupBy("channel_type")
-        .agg(F.count("*").alias("txns"), F.percentile_approx("amount", list(QUANTILES.values()), accuracy).alias("cuts"))
+        .agg(F.count("*").alias("txns"), *(cuts[position].alias(name) for position, name in enumerate(QUANTILES)))
     )
-    return channels.select("channel_type", "txns", *(F.get("cuts", pos).alias(name) for pos, name in enumerate(QUANTILES)))
 
 
 def estimate_hubs(transfers: DataFrame, share: float = 0.005, error: float = 0.0005) -> DataFrame:
@@ -65,7 +65,5 @@ def estimate_hubs(transfers: DataFrame, share: float = 0.005, error: float = 0.0
         .groupBy("side")
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("txns").alias("total_txns"))
     )
-    return (
-        merged.selectExpr("side", f"inline(approx_top_k_estimate(sketch, {most})) AS (acct, approx_txns)", "total_txns")
-        .where(F.col("approx_txns") >= F.col("total_txns") * (share - error))
-    )
+    frequent = f"inline(approx_top_k_estimate(sketch, {most})) AS (acct, approx_txns)"
+    return merged.selectExpr("side", frequent, "total_txns").where(f"approx_txns >= total_txns * {share - error}d")

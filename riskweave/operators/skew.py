@@ -52,17 +52,21 @@ class HotKeys:
         """What to join scattered rows and a replicated table on."""
         return [*self.columns, _SALT] if self.hashes else list(self.columns)
 
+    def is_hot(self) -> Column:
+        """Whether a row has one of the hot keys."""
+        return F.xxhash64(*self.columns).isin(list(self.hashes))
+
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Salt the rows of hot keys by their input partition, which also parts exact copies."""
         if not self.hashes:
             return rows
-        return rows.withColumn(_SALT, F.when(self._is_hot(), F.spark_partition_id() % self.salts).otherwise(0))
+        return rows.withColumn(_SALT, F.when(self.is_hot(), F.spark_partition_id() % self.salts).otherwise(0))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat the rows of hot keys once per salt."""
         if not self.hashes:
             return table
-        last_salt = F.when(self._is_hot(), self.salts - 1).otherwise(0)
+        last_salt = F.when(self.is_hot(), self.salts - 1).otherwise(0)
         return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "left", where: Column | None = None) -> DataFrame:
@@ -74,9 +78,6 @@ class HotKeys:
         joined = self.scatter(rows).join(self.replicate(table).withColumnsRenamed(renamed), condition, how)
         return joined.drop(_SALT, *renamed.values())
 
-    def _is_hot(self) -> Column:
-        return F.xxhash64(*self.columns).isin(*self.hashes)
-
 
 def lookup(
     rows: DataFrame,

@@ -105,5 +105,5 @@ def correlations(vectors: DataFrame, names: Sequence[str]) -> DataFrame:
     first, second = np.triu_indices(width, 1)
     values = np.clip(scatter[first, second] / (spread[first] * spread[second]), -1, 1)
     labels = pa.array(names, pa.string())
-    table = {"feature_a": labels.take(first), "feature_b": labels.take(second), "correlation": pa.array(values, from_pandas=True)}
-    return vectors.sparkSession.createDataFrame(pa.table(table))
+    columns = [labels.take(first), labels.take(second), pa.array(values, mask=np.isnan(values))]
+    return vectors.sparkSession.createDataFrame(pa.table(columns, ["feature_a", "feature_b", "correlation"]))

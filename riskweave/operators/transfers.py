@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.arithmetic import EPSILON, finite, indicator, or_zero, total
 from riskweave.functions.parsing import calendar_date, hour_of_day, second_of_day
-from riskweave.operators.skew import lookup
+from riskweave.operators.skew import HotKeys, lookup
 
 TRANSFER_COLUMNS = ("from_acct", "to_acct", "txn_amt", "txn_date", "txn_time", "channel_type")
 PAIR = ("from_acct", "to_acct")
@@ -125,26 +125,37 @@ def with_amount_zscore(transfers: DataFrame) -> DataFrame:
 def with_velocity(transfers: DataFrame) -> DataFrame:
     """Add ``txns_24h`` and ``amount_24h``: the sender's transfers in the 24 hours up to this one.
 
-    Transfers without a valid date and time are left out. The window is the rest of yesterday plus
-    today so far. Both are running sums over totals per second, so a window partition never exceeds
-    two days of seconds however busy the sender, and no large sums are subtracted.
+    Transfers without a valid date and time are left out. Those of hubs are first reduced to totals per
+    second, so that no window partition exceeds two days of seconds however busy the sender.
     """
-    moment = ["from_acct", "transfer_date", "second"]
+    hubs, moment = HotKeys.find(transfers, ["from_acct"]), ["from_acct", "transfer_date", "second"]
     timed = transfers.withColumn("second", second_of_day(F.col("txn_time")))
-    seconds = (
-        timed.groupBy(*moment)
-        .agg(F.count("*").alias("txns"), F.sum("amount").alias("sent"))
-        .where("transfer_date IS NOT NULL AND second IS NOT NULL")
-        .selectExpr("*", "explode(array(true, false)) AS today")
-        .withColumn("transfer_date", F.expr("if(today, transfer_date, date_add(transfer_date, 1))"))
-    )
-    day = Window.partitionBy("from_acct", "transfer_date")
-    so_far = day.orderBy("second").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    later = day.orderBy(F.desc("second"), F.desc("today")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    result = _with_trailing_day(timed.where(~hubs.is_hot()).withColumn("txns", F.lit(1))).drop("txns")
+    if hubs.hashes:
+        busy = timed.where(hubs.is_hot())
+        seconds = busy.groupBy(*moment).agg(F.count("*").alias("txns"), F.sum("amount").alias("amount"))
+        result = result.unionByName(lookup(busy, _with_trailing_day(seconds).drop("txns", "amount"), moment, "inner"))
+    return result.drop("second")
+
+
+def _with_trailing_day(rows: DataFrame) -> DataFrame:
+    """Add the sums of ``txns`` and ``amount`` over the rest of yesterday and today so far.
+
+    Every row also visits the next day's partition. Both parts are then running sums, which take linear
+    time, and no large sum is subtracted from another.
+    """
+    visits = "if(transfer_date IS NULL OR second IS NULL, NULL, array(true, false))"
+    day = Window.partitionBy("from_acct", "visited_date")
+    so_far, later = day.orderBy("second"), day.orderBy(F.desc("second"), F.desc("today"))
 
     def trailing(name: str) -> Column:
         today, value = F.col("today"), F.col(name)
         return or_zero(F.sum(F.when(today, value)).over(so_far)) + or_zero(F.sum(F.when(~today, value)).over(later))
 
-    windows = seconds.withColumns({"txns_24h": trailing("txns"), "amount_24h": trailing("sent")}).where("today")
-    return lookup(timed, windows.select(*moment, "txns_24h", "amount_24h"), moment, "inner").drop("second")
+    return (
+        rows.selectExpr("*", f"explode({visits}) AS today")
+        .selectExpr("*", "date_add(transfer_date, int(NOT today)) AS visited_date")
+        .withColumns({"txns_24h": trailing("txns"), "amount_24h": trailing("amount")})
+        .where("today")
+        .drop("today", "visited_date")
+    )

@@ -92,4 +92,5 @@ def approx_alert_lookalikes(spark: SparkSession, folder: str) -> DataFrame:
     """For each alerted account, the five accounts without an alert that behave most like it."""
     tables = Tables(spark, folder)
     nodes = with_alerted(tables.saved_features, tables.alerts)
-    return nearest_accounts(nodes.where("alerted"), nodes.where("NOT alerted")).withColumnRenamed("acct", "alerted_acct")
+    matches = nearest_accounts(nodes.where("alerted"), nodes.where("NOT alerted"))
+    return matches.withColumnRenamed("acct", "alerted_acct")

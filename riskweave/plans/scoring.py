@@ -68,7 +68,8 @@ def score_fresh_transfers(spark: SparkSession, folder: str, output: str | None =
     names = tables.scaler.names
     if tables.model.input_width != len(names):
         raise ValueError(f"the model takes {tables.model.input_width} features, but the saved list has {len(names)}")
-    if unsaved := [channel for channel in channel_vocabulary(tables.transfers) if channel_feature(channel) not in names]:
+    unsaved = [channel for channel in channel_vocabulary(tables.transfers) if channel_feature(channel) not in names]
+    if unsaved:
         logger.warning("the saved feature list lacks these channels: %s", unsaved)
     nodes = materialize(standardized_features(tables.transfers, tables.registrations, tables.scaler))
     scores = score(nodes, tables.links, tables.model).select("acct", "probability", classify().alias("label"))

@@ -24,7 +24,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 _LOOP_SETTINGS = {
-    # A checkpoint of an adaptive plan forgets its partitioning, so every pass would reshuffle it.
+    # Blocks are sized in advance, so planning again after each of their many short stages only costs time.
     "spark.sql.adaptive.enabled": "false",
     # Equal stages then share one compiled class instead of each getting a numbered copy.
     "spark.sql.codegen.useIdInClassName": "false",
@@ -69,5 +69,5 @@ def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[N
 
 
 def loop_settings(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings for a loop that runs one plan many times over tables partitioned in advance."""
+    """Settings for a loop that runs the same exchanges between blocks many times."""
     return sql_settings(spark, _LOOP_SETTINGS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -11,14 +13,18 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        self._array_utils = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self, subfolder: str) -> list[str]:
-        """The sorted names in a subfolder; none if it does not exist."""
+        """The sorted names in a subfolder, which hold no commas; none if it does not exist."""
         location = self._locate(subfolder)
         if not self._files.exists(location):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(location))
+        # The paths come over as one text, "{path,path}", instead of three calls into the JVM for each.
+        listing = self._array_utils.toString(self._file_util.stat2Paths(self._files.listStatus(location)))
+        return sorted(re.findall(rf"/{re.escape(subfolder)}/([^/,]+)[,}}]", listing))
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskweave.operators.transfers import has_both_accounts, with_flags
 from riskweave.streaming.job import TRANSFER_SCHEMA, launch
@@ -28,13 +28,9 @@ class TransferIngest:
         checked = with_flags(raw_transfers).drop("amount", "txn_hour").withColumn("status", status)
         # Ranges gather the few late rows of a date into one file, yet share a busy date among tasks.
         dated = checked.where(has_both_accounts()).repartitionByRange("transfer_date", "txn_id")
-        writers = {
-            "transfers": dated.writeStream.partitionBy("transfer_date"),
-            "quarantine": checked.where(~has_both_accounts()).writeStream,
-        }
         return [
-            launch(writer.format("parquet").option("path", f"{self._folder}/{name}"), f"{self._folder}/checkpoint/{name}", every)
-            for name, writer in writers.items()
+            self._append("transfers", dated.writeStream.partitionBy("transfer_date"), every),
+            self._append("quarantine", checked.where(~has_both_accounts()).writeStream, every),
         ]
 
     def read(self, name: str) -> DataFrame:
@@ -44,3 +40,7 @@ class TransferIngest:
     def result(self) -> DataFrame:
         """Both tables together: one row per transfer that has arrived."""
         return self.read("transfers").unionByName(self.read("quarantine"))
+
+    def _append(self, name: str, writer: DataStreamWriter, every: str | None) -> StreamingQuery:
+        sink = writer.format("parquet").option("path", f"{self._folder}/{name}")
+        return launch(sink, f"{self._folder}/checkpoint/{name}", every)

@@ -55,12 +55,13 @@ class SenderStore:
 
     def features(self) -> DataFrame:
         """One row per sender, equal to what one pass over all merged transfers gives."""
+        std = "CASE WHEN min_amount < max_amount THEN sqrt(scatter / (txns - 1)) WHEN txns > 1 THEN 0 END"
         return self._store.read("senders").selectExpr(
             "acct",
             "txns AS total_out_txns",
             "total AS total_out_amount",
             "try_divide(total, txns) AS avg_out_amount",
-            "CASE WHEN min_amount < max_amount THEN sqrt(scatter / (txns - 1)) WHEN txns > 1 THEN 0 END AS std_out_amount",
+            f"{std} AS std_out_amount",
             "max_amount AS max_out_amount",
             *_DISTINCT,
             "max_day - min_day AS account_lifespan_days",

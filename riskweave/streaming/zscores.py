@@ -108,4 +108,5 @@ def _score() -> list[Column]:
     mean = pooling.mean(before["mean"], F.col("mean"))
     std = F.sqrt(ratio(pooling.scatter(before["scatter"], F.col("scatter"), shift, shift), pooling.size - 1))
     varied = F.least(before["lowest"], "lowest") < F.greatest(before["highest"], "highest")
-    return [pooling.size.alias("prior_txns"), F.when(varied, (F.col("amount") - mean) / (std + EPSILON)).alias("txn_zscore")]
+    score = F.when(varied, (F.col("amount") - mean) / (std + EPSILON))
+    return [pooling.size.alias("prior_txns"), score.alias("txn_zscore")]

@@ -35,7 +35,8 @@ def pairwise_auc(scores, labels):
 
 def confusion(predicted, labels):
     predicted, labels = np.asarray(predicted, bool), np.asarray(labels, bool)
-    return {"tp": int(sum(predicted & labels)), "fp": int(sum(predicted & ~labels)), "fn": int(sum(~predicted & labels))}
+    cases = {"tp": predicted & labels, "fp": predicted & ~labels, "fn": ~predicted & labels}
+    return {name: int(members.sum()) for name, members in cases.items()}
 
 
 def rates(tp, fp, fn):
@@ -53,7 +54,8 @@ def saved_tensors(data):
 @cache
 def stored_graph(data):
     """The graph of a data set's stored features."""
-    return DenseGraph({row["acct"]: row["features"] for row in data.rows("saved_features")}, data.pairs(), data.alerted())
+    vectors = {row["acct"]: row["features"] for row in data.rows("saved_features")}
+    return DenseGraph(vectors, data.pairs(), data.alerted())
 
 
 class DenseGraph:
@@ -86,7 +88,8 @@ class DenseGraph:
         for k in (1, 2, 3):
             layer = {"h": values, "m": self.mean(values)}
             layers.append(layer)
-            z = layer["z"] = layer["m"] @ tensors[f"conv{k}.neigh"] + values @ tensors[f"conv{k}.self"] + tensors[f"conv{k}.bias"]
+            neigh, own, bias = (tensors[f"conv{k}.{part}"] for part in ("neigh", "self", "bias"))
+            z = layer["z"] = layer["m"] @ neigh + values @ own + bias
             if k < 3:
                 mean, var = (z.mean(0), z.var(0)) if training else (tensors[f"bn{k}.mean"], tensors[f"bn{k}.var"])
                 layer["u"] = (z - mean) / np.sqrt(var + 1e-5)
@@ -112,7 +115,8 @@ class DenseGraph:
             if k < 3:
                 error, u, z = error * layer["gate"], layer["u"], layer["z"]
                 gradients[f"bn{k}.gamma"], gradients[f"bn{k}.beta"] = (error * u).sum(0), error.sum(0)
-                error = (error - error.mean(0) - u * (error * u).mean(0)) * tensors[f"bn{k}.gamma"] / np.sqrt(z.var(0) + 1e-5)
+                error = error - error.mean(0) - u * (error * u).mean(0)
+                error = error * tensors[f"bn{k}.gamma"] / np.sqrt(z.var(0) + 1e-5)
                 running[f"bn{k}.mean"] = 0.9 * tensors[f"bn{k}.mean"] + 0.1 * z.mean(0)
                 running[f"bn{k}.var"] = 0.9 * tensors[f"bn{k}.var"] + 0.1 * z.var(0, ddof=1)
             gradients[f"conv{k}.neigh"], gradients[f"conv{k}.self"] = layer["m"].T @ error, layer["h"].T @ error

@@ -2,6 +2,7 @@
 
 import math
 import re
+from inspect import isfunction
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ def assert_rows(actual, expected, tolerance=TOLERANCE):
 
 def stated_queries(queries, statements):
     """The names of a module's queries that the module beside it states in SQL."""
-    return [name.lower() for name in vars(statements) if name.isupper() and callable(getattr(queries, name.lower(), None))]
+    return [name for name, value in vars(queries).items() if isfunction(value) and hasattr(statements, name.upper())]
 
 
 def assert_matches_sql(spark, data, queries, statements, name):

@@ -14,7 +14,11 @@ from riskweave.operators.blocks import BLOCK_BYTES_SETTING
 from riskweave.operators.features import LEADING_FEATURES, TRAILING_FEATURES
 from riskweave.operators.skew import TASK_ROWS_SETTING
 
-STRAINED_SETTINGS = {TASK_ROWS_SETTING: "10", BLOCK_BYTES_SETTING: "150000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+STRAINED_SETTINGS = {
+    TASK_ROWS_SETTING: "10",
+    BLOCK_BYTES_SETTING: "150000",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 _TEXT, _LONG, _DOUBLE, _FLOATS = pa.string(), pa.int64(), pa.float64(), pa.list_(pa.float32())
 SCHEMAS = {
@@ -50,7 +54,8 @@ DELIVERED_FILES = [
     "",
     _HEADER,
     f"\ufeff{_HEADER}\r\n007,7, 1e3 ,2024-01-01,1:2:3,web\r\n\r\n007,7, 1e3 ,2024-01-01,1:2:3,web\r\n",
-    f'{_HEADER}\n"a,""b"""," 7","1,250.00",,,\n,7,pending,x,y,z\n"",7,1e999,x,y,z\n7,8,NaN,x,y,"open\n7,8\n7,8,1,x,y,z,\n ',
+    f'{_HEADER}\n"a,""b"""," 7","1,250.00",,,\n,7,pending,x,y,z\n"",7,1e999,x,y,z\n'
+    '7,8,NaN,x,y,"open\n7,8\n7,8,1,x,y,z,\n ',
     'memo,to_acct,"from_acct",txn_amt,txn_date,txn_time,channel_type\n"say ""hi"", ok",b,5" disk,-.5,d,t,"w"eb',
     "from_acct,to_acct,txn_date,txn_time,channel_type\na,b,d,t,c\n",
     f"{_HEADER},to_acct\na,b,1,d,t,c,b\n",
@@ -125,7 +130,8 @@ def awkward_tables(seed=1):
     registrations = [(*pair, bound(), bound()) for pair in pairs if pair != (HUB, "007")]
     registrations += [(HUB, "007", str(day), str(day + draw.randint(-1, 3))) for day in range(1, 150, 3)]
 
-    names = [*LEADING_FEATURES, *(f"channel_{name}_sum" for name in ("atm", "it's", "telex", "web ")), *TRAILING_FEATURES]
+    channels = [f"channel_{name}_sum" for name in ("atm", "it's", "telex", "web ")]
+    names = [*LEADING_FEATURES, *channels, *TRAILING_FEATURES]
     alerted = [*draw.sample(accounts[1:], 30), "chain-00"]
     return {
         "transfers": draw.sample(transfers, len(transfers)),
@@ -134,7 +140,9 @@ def awkward_tables(seed=1):
         "alerts": [(acct,) for acct in [*alerted, *alerted[:5], None, None, "ghost"]],
         "targets": [(3 * row, acct) for row, acct in enumerate([*draw.sample(known, 60), *[HUB] * 30, None, "ghost"])],
         "saved_features": _awkward_vectors(seed, [*known, "idle-1", "idle-2"], alerted, len(names)),
-        "saved_scaler": [(name, pos, draw.uniform(-5, 5), draw.uniform(1, 900)) for pos, name in enumerate(names)][::-1],
+        "saved_scaler": [
+            (name, pos, draw.uniform(-5, 5), draw.uniform(1, 900)) for pos, name in enumerate(names)
+        ][::-1],
         "saved_model": _small_model(seed, len(names)),
     }
 
@@ -147,7 +155,8 @@ def _awkward_transfers(draw, accounts):
         day = date(2023, 12, 20) + timedelta(draw.randrange(140))
         time = f"{draw.randrange(24):02d}:{draw.choice([0, 30]):02d}:00"
         amount = sometimes(ODD_AMOUNTS, round(draw.lognormvariate(6, 2), 2))
-        return sender, receiver, amount, sometimes(ODD_DATES, str(day)), sometimes(ODD_TIMES, time), draw.choice(CHANNELS)
+        moment = sometimes(ODD_DATES, str(day)), sometimes(ODD_TIMES, time)
+        return sender, receiver, amount, *moment, draw.choice(CHANNELS)
 
     rows = [transfer(draw.choice(accounts[:80]), draw.choice(accounts)) for _ in range(350)]
     rows += [transfer(HUB, draw.choice(["007", draw.choice(accounts)])) for _ in range(220)]

@@ -74,6 +74,6 @@ def test_hub_costs_its_block_one_slot_per_block(spark, hub):
     with sql_settings(spark, {BLOCK_BYTES_SETTING: "80000"}):
         blocks = cut_into_blocks(spokes.union(frame(spark, "alerts", [(hub,)])), star, size=40_000, row_bytes=8)
     counted = blocks.exchange(lambda block: np.ones((len(block.accounts), 1)))
-    most_slots, most_neighbors = counted.summary(lambda b: np.array([b.routes.bounds[-1], b.received.max()]), np.maximum)
+    most_slots, most_neighbors = counted.summary(lambda b: [b.routes.bounds[-1], b.received.max()], np.maximum)
     assert blocks.count > FAN_IN
     assert (most_slots, most_neighbors) == (blocks.count + 1, 20_000)

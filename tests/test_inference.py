@@ -164,7 +164,8 @@ def test_feature_contribution_is_slope_times_value_for_an_isolated_account(spark
         nudged[feature["feature_pos"]] *= 1 + 1e-6
         before, after = DenseGraph({"before": vector, "after": nudged}, []).forward(tensors)[0] @ [-1, 1]
         assert row.contribution == pytest.approx((after - before) / 1e-6, abs=1e-6)
-        assert row.value == pytest.approx(vector[feature["feature_pos"]] * feature["scale_value"] + feature["mean_value"])
+        unscaled = vector[feature["feature_pos"]] * feature["scale_value"] + feature["mean_value"]
+        assert row.value == pytest.approx(unscaled)
 
 
 def test_rescoring_changes_only_accounts_near_new_links(spark, strained, tmp_path):

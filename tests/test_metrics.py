@@ -17,8 +17,9 @@ from tests.support.datasets import frame
 
 
 def scored(spark, margins, labels):
-    rows = [{"split": "all", "logit_0": 0.0, "logit_1": margin, "label": label} for margin, label in zip(margins, labels)]
-    return with_probability(small_table(spark, rows, "split string, logit_0 double, logit_1 double, label int"))
+    rows = [{"logit_1": margin, "label": label} for margin, label in zip(margins, labels)]
+    table = small_table(spark, rows, "logit_1 double, label int")
+    return with_probability(table.selectExpr("*", "0d AS logit_0", "'all' AS split"))
 
 
 def test_metrics_with_a_tie_at_one_half(spark):
@@ -43,13 +44,13 @@ def test_extreme_logits_give_finite_losses_and_probabilities(spark):
 @given(examples=st.lists(st.tuples(st.floats(allow_nan=False), st.integers(0, 1)), min_size=60, max_size=60))
 def test_auc_is_exact_for_any_doubles_and_their_neighbours(spark, examples):
     examples = examples + [(math.nextafter(score, 1), 1 - label) for score, label in examples[::2]]
-    rows = small_table(spark, [{"score": score, "label": label} for score, label in examples], "score double, label int")
+    rows = small_table(spark, [dict(zip(("score", "label"), pair)) for pair in examples], "score double, label int")
     assert roc_auc(rows, "score", []).first().auc == pytest.approx(pairwise_auc(*zip(*examples)), abs=1e-12)
 
 
 def test_probability_on_a_threshold_is_not_flagged(spark):
     rows = spark.range(101).selectExpr("id / 100 AS probability", "1 AS label")
-    assert column(sweep_thresholds(rows), "threshold_pct", "tp") == {percent: 100 - percent for percent in range(1, 100)}
+    assert column(sweep_thresholds(rows), "threshold_pct", "tp") == {pct: 100 - pct for pct in range(1, 100)}
 
 
 def test_targets_keep_repeats_and_default_to_zero(spark):

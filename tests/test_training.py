@@ -9,6 +9,7 @@ from riskweave.network.activation import Dropout, account_key
 from riskweave.network.gradients import prepare_graph, run_pass
 from riskweave.network.model import RiskModel
 from riskweave.network.training import TrainingFolder, TrainingSettings, TrainingState, fit
+from riskweave.operators.blocks import StoredBlocks
 from riskweave.operators.labels import with_label, with_split
 from riskweave.plans import training
 from riskweave.sources.tables import Tables
@@ -59,6 +60,23 @@ def test_gradients_with_dropout_match_finite_differences(spark, awkward, straine
         assert np.sum(gradient * direction) == pytest.approx((above - below) / 2e-7, abs=tolerance), name
 
 
+def test_epoch_survives_the_loss_of_every_cached_block(spark, awkward, monkeypatch):
+    summary = StoredBlocks.summary
+
+    def summary_then_loss(stored, merge):
+        result = summary(stored, merge)
+        for held in spark.sparkContext._jsc.getPersistentRDDs().values():
+            held.unpersist(True)
+        return result
+
+    model = RiskModel(saved_tensors(awkward))
+    with prepared(spark, awkward) as graph:
+        undisturbed = run_pass(graph, model, Dropout())
+        monkeypatch.setattr(StoredBlocks, "summary", summary_then_loss)
+        disturbed = run_pass(graph, model, Dropout())
+    assert all(np.array_equal(disturbed.gradients[name], value) for name, value in undisturbed.gradients.items())
+
+
 def test_resumed_training_equals_an_unbroken_run(spark, data, tmp_path):
     dense = stored_graph(data)
     epochs = list(dense.train(saved_tensors(data), 4))
@@ -136,8 +154,11 @@ def test_tuning_saves_and_tests_only_the_best_candidate(spark, awkward, tmp_path
     (chosen,) = (row for row in rows if row.chosen)
     assert chosen.learning_rate == 0.02 and chosen.val_f1 == max(row.val_f1 for row in rows)
     assert [row.test_auc is not None for row in rows] == [row.chosen for row in rows]
-    assert chosen.test_auc > 0.8
-    assert TrainingFolder(spark, tmp_path).best.details()["settings"]["learning_rate"] == 0.02
+
+    saved, dense = TrainingFolder(spark, tmp_path).best, stored_graph(awkward)
+    margins, held_out = dense.forward(saved.load().tensors)[0] @ [-1, 1], dense.splits == "test"
+    assert saved.details()["settings"]["learning_rate"] == 0.02
+    assert chosen.test_auc == pytest.approx(pairwise_auc(margins[held_out], dense.labels[held_out]))
 
 
 def test_training_without_positives_fails_clearly(spark, awkward):

@@ -94,6 +94,12 @@ def test_features_of_a_long_history_with_many_channels(spark):
     assert column(assemble(table, names), "acct", "features") == {"A": [70, 90, 2, 1], "B": [0, 0, 0, 0]}
 
 
+def test_daily_rates_can_count_both_end_days(transfers):
+    senders = sender_statistics(transfers).withColumn("total_in_txns", F.lit(0))
+    rates = column(with_daily_rates(senders, inclusive_span=True), "acct", "avg_daily_out_txns")
+    assert rates == {"A": 0.75, "B": 1, "D": 2}
+
+
 def test_unknown_saved_feature_is_rejected(transfers, registrations):
     with pytest.raises(ValueError, match="cannot be computed: shoe_size"):
         standardized_features(transfers, registrations, Scaler.identity(["net_flow", "channel_x_sum", "shoe_size"]))
