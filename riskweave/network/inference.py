@@ -11,13 +11,11 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskweave.network.model import HIDDEN_WIDTH, Layer, RiskModel
 from riskweave.operators.blocks import Block, Blocks, cut_into_blocks
-from riskweave.operators.scaling import feature_values
 from riskweave.operators.scoring import with_probability
-from riskweave.operators.summaries import merge_moments, moments
+from riskweave.operators.summaries import describe, merge_descriptions
 from riskweave.sources.scratch import materialize, materialize_counted
 
 
@@ -44,9 +42,9 @@ def normalize_first_layer(nodes: DataFrame, linked: DataFrame, model: RiskModel)
     """
     layer = model.layer(1)
     stored = input_blocks(nodes, linked, model.input_width).store(
-        lambda block: moments(layer.apply(block.inputs)), materialize
+        lambda block: describe(layer.apply(block.inputs)), materialize
     )
-    count, mean, scatter = stored.summary(merge_moments) or (0, 0.0, 0.0)
+    (count, mean, scatter), *extremes = stored.summary(merge_descriptions) or describe(np.empty((0, 1)))
     batch = model.norm(1)._replace(mean=mean, var=scatter / max(count, 1))
     running = model.running_statistics(1, batch, count)
 
@@ -59,13 +57,10 @@ def normalize_first_layer(nodes: DataFrame, linked: DataFrame, model: RiskModel)
         "batch_var": batch.var,
         "running_mean": running["bn1.mean"],
         "running_var": running["bn1.var"],
+        "min_output": batch.apply(np.array(extremes)).min(axis=0),
+        "max_output": batch.apply(np.array(extremes)).max(axis=0),
     }
-    ranges = (
-        feature_values(normalized)
-        .groupBy(F.col("feature_pos").alias("unit"))
-        .agg(F.min("value").alias("min_output"), F.max("value").alias("max_output"))
-    )
-    return normalized, nodes.sparkSession.createDataFrame(pa.table(statistics)).join(ranges, "unit")
+    return normalized, nodes.sparkSession.createDataFrame(pa.table(statistics))
 
 
 def embed(nodes: DataFrame, linked: DataFrame, model: RiskModel) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
 from riskweave.functions.vectors import to_column, to_matrix
 from riskweave.operators.routing import ANCHOR, LOOP, SPOKE, combine_rows, join_messages, plan_routes, split_messages
 from riskweave.operators.summaries import PARTS_SCHEMA, Summary, merge_summaries, pack, unpack
+from riskweave.session import shuffle_partitions
 
 Block = SimpleNamespace
 Step = Callable[[Block], None]
@@ -44,6 +45,9 @@ _ROW_OVERHEAD_BYTES = 128
 # Idle cores are used only while each block keeps at least this share of the full size.
 _SMALLEST_SHARE = 0.05
 
+# Beyond this many tasks per core, and beyond the session's shuffle partitions, a task takes several blocks.
+_TASKS_PER_CORE = 8
+
 # An account is a hub when its edges alone would fill this share of a block. Hubs are found in a sample
 # that holds about this many edges of the smallest one.
 _HUB_SHARE = 0.01
@@ -240,8 +244,10 @@ def _edge_ends(edges: DataFrame, count: int, hub_degree: float) -> DataFrame:
 
 
 def _by_block(rows: DataFrame, count: int) -> GroupedData:
-    # Hashing the block numbers would give some tasks several blocks and others none.
-    return rows.repartitionById(count, "block").groupBy("block")
+    """Deal the blocks out to tasks in turn; hashing their numbers would leave some tasks without any."""
+    spark = rows.sparkSession
+    most_tasks = max(shuffle_partitions(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return rows.repartitionById(min(count, most_tasks), "block").groupBy("block")
 
 
 def _block_of(column: str, count: int) -> str:

@@ -9,11 +9,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from riskweave.functions.vectors import to_column, to_matrix
-from riskweave.session import shuffle_partitions
+from riskweave.session import shuffle_partitions, small_table
 from riskweave.sources.scratch import materialize, materialize_counted
 
 # The most distances that a task holds at once.
@@ -25,7 +26,8 @@ class SearchSettings:
     """The trade between work and accuracy.
 
     The candidates are divided into cells around at most ``max_cells`` of them, and each query searches
-    the ``probes`` nearest cells in full. A cell with more than ``shard_size`` rows is split among tasks.
+    the ``probes`` nearest cells in full. A cell with more than ``shard_size`` candidates or queries is split
+    among tasks.
     """
 
     probes: int = 16
@@ -47,29 +49,16 @@ def nearest_accounts(
     hashed = candidates.select("acct", "features", F.xxhash64("features").alias("hash"))
     pool, size = materialize_counted(hashed.withColumn("copy", F.row_number().over(copies)).where(f"copy <= {matches}"))
     if size == 0:
-        return spark.createDataFrame([], "acct string, match_rank int, similar_acct string, distance double")
+        return small_table(spark, [], "acct string, match_rank int, similar_acct string, distance double")
 
     drawn = pool.where("copy = 1").orderBy("hash").limit(min(math.ceil(2 * math.sqrt(size)), settings.max_cells))
     vectors = drawn.select("features").toArrow()["features"]
-    centres = to_matrix(vectors, len(vectors[0]))
-    members = materialize(_with_cells(pool, spark.sparkContext.broadcast(centres), 1))
-
-    # One row per cell, so at most ``max_cells``.
-    shards = F.broadcast(members.groupBy("cell").agg(F.ceil(F.count("*") / settings.shard_size).alias("shards")))
-    probes = _with_cells(queries, spark.sparkContext.broadcast(centres), max(settings.probes, matches))
-
-    def by_shard(rows: DataFrame, shard: str):
-        sharded = rows.join(shards, "cell").selectExpr("cell", f"{shard} AS shard", "acct", "features")
-        return sharded.repartition(shuffle_partitions(spark), "cell", "shard").groupBy("cell", "shard")
-
-    width = centres.shape[1]
-    found = (
-        by_shard(probes, "explode(sequence(0L, shards - 1))")
-        .cogroup(by_shard(members, "pmod(xxhash64(acct), shards)"))
-        .applyInArrow(
-            lambda asking, offered: _search(asking, offered, width, matches),
-            "acct string, similar_acct string, distance double",
-        )
+    width = len(vectors[0])
+    centres = spark.sparkContext.broadcast(to_matrix(vectors, width))
+    probes, members = _with_cells(queries, centres, max(settings.probes, matches)), _with_cells(pool, centres, 1)
+    found = _meet(probes, members, settings.shard_size).applyInArrow(
+        lambda asking, offered: _search(asking, offered, width, matches),
+        "acct string, similar_acct string, distance double",
     )
     rank = F.row_number().over(Window.partitionBy("acct").orderBy("distance", "similar_acct"))
     return found.select("acct", rank.alias("match_rank"), "similar_acct", "distance").where(f"match_rank <= {matches}")
@@ -85,7 +74,28 @@ def _with_cells(vectors: DataFrame, centres: Broadcast, cells: int) -> DataFrame
 
     plain = vectors.selectExpr("acct", "cast(features AS array<double>) AS features")
     assigned = plain.mapInArrow(assign, "acct string, features array<double>, cells array<bigint>")
-    return assigned.selectExpr("acct", "features", "explode(cells) AS cell")
+    return materialize(assigned).selectExpr("acct", "features", "explode(cells) AS cell")
+
+
+def _meet(probes: DataFrame, members: DataFrame, shard_size: int) -> PandasCogroupedOps:
+    """Bring each cell's probes and members together, in groups of about ``shard_size`` of either at most."""
+    sides = probes.selectExpr("cell", "true AS asks").union(members.selectExpr("cell", "false"))
+    # One row per cell, so at most ``max_cells``.
+    shards = sides.groupBy("cell").agg(
+        F.expr(f"count_if(asks) DIV {shard_size} + 1 AS probe_shards"),
+        F.expr(f"count_if(NOT asks) DIV {shard_size} + 1 AS member_shards"),
+    )
+    group = ("cell", "probe_shard", "member_shard")
+
+    def grouped(rows: DataFrame, own: str, other: str) -> GroupedData:
+        placed = rows.join(F.broadcast(shards), "cell").selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64(acct), {own}_shards) AS {own}_shard",
+            f"explode(sequence(0L, {other}_shards - 1)) AS {other}_shard",
+        )
+        return placed.repartition(shuffle_partitions(rows.sparkSession), *group).groupBy(*group)
+
+    return grouped(probes, "probe", "member").cogroup(grouped(members, "member", "probe"))
 
 
 def _search(asking: pa.Table, offered: pa.Table, width: int, matches: int) -> pa.Table:

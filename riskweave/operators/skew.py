@@ -43,8 +43,10 @@ class HotKeys:
         floor, partitions = rows_per_task(rows.sparkSession), shuffle_partitions(rows.sparkSession)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / floor)
         sample = rows.select(*columns).sample(fraction, seed=0).select(F.xxhash64(*columns).alias("hash"))
-        counts = dict(sample.rollup("hash").count().orderBy(F.desc("count"), "hash").take(MAX_HOT_KEYS + 1))
-        threshold = max(floor * fraction, counts.pop(None, 0) / (2 * partitions))
+        # The rollup adds the size of the whole sample, under a null hash.
+        frequent = sample.rollup("hash").count().where(F.col("count") >= floor * fraction)
+        counts = dict(frequent.orderBy(F.desc("count"), "hash").take(MAX_HOT_KEYS + 1))
+        threshold = counts.pop(None, 0) / (2 * partitions)
         return cls(tuple(columns), tuple(key for key, count in counts.items() if count >= threshold), partitions)
 
     @property

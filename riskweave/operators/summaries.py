@@ -19,6 +19,7 @@ Summary = TypeVar("Summary")
 
 # A count, column means, and summed squared deviations: per column, or per pair of columns.
 Moments = tuple[int, np.ndarray, np.ndarray]
+Description = tuple[Moments, np.ndarray, np.ndarray]
 
 # The most summaries that one task merges or that are collected.
 FAN_IN = 64
@@ -77,28 +78,33 @@ def merge_moments(first: Moments, second: Moments) -> Moments:
     return count_a + count_b, mean_a + shift * share, scatter_a + scatter_b + between * (count_a * share)
 
 
-def correlations(vectors: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The Pearson correlation of every two elements of ``features``; null if either is constant."""
-    width = len(names)
+def describe(matrix: np.ndarray, pairwise: bool = False) -> Description:
+    """The ``moments``, minimum and maximum of a matrix's columns."""
+    return moments(matrix, pairwise), matrix.min(axis=0, initial=np.inf), matrix.max(axis=0, initial=-np.inf)
+
 
-    def merge(first: tuple, second: tuple) -> tuple:
-        return merge_moments(first[0], second[0]), np.minimum(first[1], second[1]), np.maximum(first[2], second[2])
+def merge_descriptions(first: Description, second: Description) -> Description:
+    """The description of two sets of rows together."""
+    return merge_moments(first[0], second[0]), np.minimum(first[1], second[1]), np.maximum(first[2], second[2])
 
-    def describe(matrix: np.ndarray) -> tuple:
-        return moments(matrix, pairwise=True), matrix.min(axis=0, initial=np.inf), matrix.max(axis=0, initial=-np.inf)
 
-    nothing = describe(np.empty((0, width)))
+def correlations(vectors: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The Pearson correlation of every two elements of ``features``; null if either is constant."""
+    width = len(names)
+    nothing = describe(np.empty((0, width)), pairwise=True)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summary, part = nothing, None
         for batch in batches:
-            summary, part = merge(summary, describe(to_matrix(batch["features"], width))), batch["part"][:1]
+            summary = merge_descriptions(summary, describe(to_matrix(batch["features"], width), pairwise=True))
+            part = batch["part"][:1]
         if part is not None:
             yield pa.record_batch({"part": part, "summary": pack(summary)})
 
     numbered = vectors.selectExpr("spark_partition_id() AS part", "features")
     parts = numbered.mapInArrow(summarize, PARTS_SCHEMA)
-    (_, _, scatter), lowest, highest = merge_summaries(parts, numbered.rdd.getNumPartitions(), merge) or nothing
+    merged = merge_summaries(parts, numbered.rdd.getNumPartitions(), merge_descriptions)
+    (_, _, scatter), lowest, highest = merged or nothing
 
     spread = np.sqrt(np.diag(scatter))
     spread[(lowest >= highest) | (spread == 0)] = np.nan

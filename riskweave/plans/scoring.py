@@ -34,11 +34,10 @@ def graph_layer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_norm_training(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The first normalisation's statistics in training mode; ``output`` also gets every normalised vector."""
+    """The first normalisation's statistics in training mode; the normalised vectors go to ``output``."""
     tables = Tables(spark, folder)
     normalized, statistics = normalize_first_layer(tables.saved_features, tables.links, tables.model)
-    if output is not None:
-        _save(normalized, "normalized", output)
+    _save(normalized, "normalized", output)
     return statistics
 
 

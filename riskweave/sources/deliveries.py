@@ -11,6 +11,9 @@ from riskweave.operators.transfers import TRANSFER_COLUMNS, has_both_accounts
 from riskweave.sources.scratch import cached
 from riskweave.sources.store import Store
 
+# Lines are parsed in runs of this many, so that one huge file is shared among tasks.
+_LINES_PER_RUN = 1000
+
 
 def parse_deliveries(files: DataFrame) -> DataFrame:
     """One row per non-empty data line of ``(file_id, csv_text)``, with its fields and a status.
@@ -34,6 +37,7 @@ def parse_deliveries(files: DataFrame) -> DataFrame:
     lines = (
         laid_out.select("file_id", "width", "positions", "header_ok", F.posexplode("lines").alias("index", "raw_line"))
         .where("index > 0 AND raw_line != ''")
+        .repartition("file_id", F.expr(f"index DIV {_LINES_PER_RUN}"))
         .withColumn("fields", line_fields(F.col("raw_line")))
         .withColumn("readable", F.col("header_ok") & F.array_size("fields").eqNullSafe(F.col("width")))
     )
@@ -76,7 +80,7 @@ class DeliveryLog:
         """Add the files that were not loaded before; all three tables change together."""
         if self._store.exists():
             files = files.join(self._store.read("files"), "file_id", "left_anti")
-        with cached(parse_deliveries(files.repartition("file_id"))) as lines, self._store.update() as commit:
+        with cached(parse_deliveries(files)) as lines, self._store.update() as commit:
             commit.write("transfers", lines.where("status = 'ok'").drop("raw_line"))
             commit.write("quarantine", lines.where("status != 'ok'"))
             commit.write("files", files.select("file_id"))

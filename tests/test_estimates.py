@@ -9,7 +9,6 @@ from riskweave.operators.lookalikes import SearchSettings, nearest_accounts
 from riskweave.operators.sketches import QUANTILES, estimate_counterparties
 from riskweave.plans import graph, monitoring
 from tests.support.brute_force import distances_from, stored_graph
-from tests.support.compare import column
 from tests.support.datasets import frame
 
 
@@ -88,9 +87,9 @@ def test_lookalikes(spark, given):
 def test_lookalikes_among_copies_across_shards(spark):
     copies = [(f"copy-{number:03d}", [0.0, 1.0]) for number in range(300)]
     candidates = frame(spark, "saved_features", [*copies, ("near", [0.0, 0.5]), ("far", [9.0, 9.0])])
-    query = frame(spark, "saved_features", [("q", [0.0, 0.0])])
-    found = nearest_accounts(query, candidates, 3, SearchSettings(shard_size=1))
-    assert column(found, "match_rank", "similar_acct") == {1: "near", 2: "copy-000", 3: "copy-001"}
+    queries = frame(spark, "saved_features", [(f"query-{number}", [0.0, 0.0]) for number in range(9)])
+    found = nearest_accounts(queries, candidates, 3, SearchSettings(shard_size=2)).collect()
+    assert Counter(row[1:3] for row in found) == {(1, "near"): 9, (2, "copy-000"): 9, (3, "copy-001"): 9}
 
 
 @pytest.mark.parametrize("available", [0, 2])
