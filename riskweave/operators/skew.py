@@ -17,6 +17,9 @@ TASK_ROWS = 100_000
 # Keys beyond this many each hold under 0.1% of the rows and are joined without salt.
 MAX_HOT_KEYS = 1000
 
+# Up to this size, a partition of the table is hashed in memory, which saves sorting the far larger rows.
+_HASHED_BYTES_PER_PARTITION = 32 * 2**20
+
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 _SALT = "_salt"
 
@@ -94,12 +97,14 @@ def lookup(
     A table within the session's broadcast threshold is left for Spark to broadcast; beyond it, hot keys
     are salted. They are looked for in ``keys_like``, if that is cheaper to read than ``rows``.
     """
-    if _fits_broadcast(table):
+    spark, size = rows.sparkSession, _estimated_bytes(table)
+    if size <= spark._jconf.autoBroadcastJoinThreshold():
         return HotKeys(tuple(on)).join(rows, table, how, where)
+    if size <= _HASHED_BYTES_PER_PARTITION * shuffle_partitions(spark):
+        table = table.hint("shuffle_hash")
     return HotKeys.find(rows if keys_like is None else keys_like, on).join(rows, table, how, where)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    """The planner's own size check, which has no Python form."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _estimated_bytes(table: DataFrame) -> int:
+    """The size that the planner assumes, for which there is no Python method."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
