@@ -7,6 +7,7 @@ holds its matrices. In an exchange each block pre-aggregates what its accounts s
 
 A *step* is a function that takes a block and changes its attributes. A fresh block has:
 
+* ``number`` and ``routes``, which only exchanges use;
 * ``accounts``: an Arrow table of ``acct`` and the other scalar columns of the node table;
 * ``features``: a matrix with one row per account, if the node table has that column.
 """
@@ -31,6 +32,7 @@ from riskweave.operators.routing import ANCHOR, LOOP, SPOKE, combine_rows, join_
 from riskweave.operators.summaries import PARTS_SCHEMA, Summary, merge_summaries, pack, unpack
 from riskweave.session import shuffle_partitions
 
+# Blocks hold only standard, NumPy and Arrow types, so that executors can unpack them without this package.
 Block = SimpleNamespace
 Step = Callable[[Block], None]
 Kernel = Callable[[Block], pa.Table]
@@ -185,9 +187,9 @@ class StoredBlocks:
 def cut_into_blocks(nodes: DataFrame, edges: DataFrame, size: int, row_bytes: int, width: int = 0) -> Blocks:
     """Partition a graph of about ``size`` accounts plus edges, for exchanges of rows of ``row_bytes``.
 
-    ``nodes`` has distinct ``acct``, and ``features`` of the given ``width``, if any. ``edges`` has ``src``
-    and ``dst``, which need not be among the nodes, and is read three times. Plain edges carry rows both
-    ways. Edges with a ``weight`` carry them from ``src`` to ``dst`` only, multiplied by it.
+    ``nodes`` has distinct ``acct``, and ``features`` of the given ``width``, if any. ``edges`` has distinct
+    ``src`` and ``dst``, which need not be among the nodes, and is read three times. Plain edges carry rows
+    both ways. Edges with a ``weight`` carry them from ``src`` to ``dst`` only, multiplied by it.
     """
     spark = nodes.sparkSession
     full_size = int(spark.conf.get(BLOCK_BYTES_SETTING, str(BLOCK_BYTES))) / (row_bytes + _ROW_OVERHEAD_BYTES)

@@ -85,8 +85,12 @@ def feature_table(transfers: DataFrame, registrations: DataFrame, channels: Sequ
 
     ``channel_counts`` covers ``channels``, by default all that occur, and lists them in its metadata.
     """
-    channels = channel_vocabulary(transfers) if channels is None else list(channels)
-    period = Period.of(transfers)
+    outline = transfers.select("txn_date", "channel_type")
+    if channels is None:
+        # One pass over the transfers then serves both the vocabulary and the period.
+        outline = materialize(outline.distinct())
+        channels = channel_vocabulary(outline)
+    period = Period.of(outline)
     flagged = flag_registered(transfers, registrations, period)
     pairs = materialize(pair_totals(flagged, F.sum("is_registered_txn").alias("registered")))
 
@@ -105,9 +109,8 @@ def feature_table(transfers: DataFrame, registrations: DataFrame, channels: Sequ
         .transform(with_unregistered_exposure)
     )
     counts = F.coalesce("channel_counts", F.array_repeat(F.lit(0).cast("bigint"), len(channels)))
-    return table.select(
-        "acct", *LEADING_FEATURES, counts.alias("channel_counts", metadata={"channels": channels}), *TRAILING_FEATURES
-    )
+    listed_counts = counts.alias("channel_counts", metadata={"channels": list(channels)})
+    return table.select("acct", *LEADING_FEATURES, listed_counts, *TRAILING_FEATURES)
 
 
 def _sender_features(transfers: DataFrame, channels: Sequence[str], period: Period) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,14 +32,13 @@ def rows_per_task(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of a table's most frequent keys, and how many ways to split each.
+    """The hashes of a table's most frequent keys, each with the number of ways to split it.
 
     They decide only where rows meet, never which rows match, so an estimate is good enough.
     """
 
     columns: tuple[str, ...]
-    hashes: tuple[int, ...] = ()
-    salts: int = 1
+    salts: Mapping[int, int]
 
     @classmethod
     def find(cls, rows: DataFrame, columns: Sequence[str]) -> HotKeys:
@@ -50,38 +50,31 @@ class HotKeys:
         frequent = sample.rollup("hash").count().where(F.col("count") >= floor * fraction)
         counts = dict(frequent.orderBy(F.desc("count"), "hash").take(MAX_HOT_KEYS + 1))
         threshold = counts.pop(None, 0) / (2 * partitions)
-        return cls(tuple(columns), tuple(key for key, count in counts.items() if count >= threshold), partitions)
-
-    @property
-    def join_columns(self) -> list[str]:
-        """What to join scattered rows and a replicated table on."""
-        return [*self.columns, _SALT] if self.hashes else list(self.columns)
+        hot = {key: count for key, count in counts.items() if count >= threshold}
+        return cls(tuple(columns), {key: math.ceil(2 * count / threshold) for key, count in hot.items()})
 
     def is_hot(self) -> Column:
         """Whether a row has one of the hot keys."""
-        return F.xxhash64(*self.columns).isin(list(self.hashes))
-
-    def scatter(self, rows: DataFrame) -> DataFrame:
-        """Salt the rows of hot keys by their input partition, which also parts exact copies."""
-        if not self.hashes:
-            return rows
-        return rows.withColumn(_SALT, F.when(self.is_hot(), F.spark_partition_id() % self.salts).otherwise(0))
-
-    def replicate(self, table: DataFrame) -> DataFrame:
-        """Repeat the rows of hot keys once per salt."""
-        if not self.hashes:
-            return table
-        last_salt = F.when(self.is_hot(), self.salts - 1).otherwise(0)
-        return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        return F.xxhash64(*self.columns).isin(list(self.salts))
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "left", where: Column | None = None) -> DataFrame:
-        """Join ``rows`` to ``table`` on the key columns and, if given, a further condition."""
-        renamed = {name: f"_table_{name}" for name in self.join_columns}
+        """Join ``rows`` to ``table`` on the key columns and, if given, a further condition.
+
+        Rows of a hot key are salted by their input partition, which also parts exact copies. The table's
+        rows of that key are repeated once per salt.
+        """
+        keys = list(self.columns)
+        if self.salts:
+            by_hash = F.map_from_arrays(F.lit(list(self.salts)), F.lit(list(self.salts.values())))
+            salts = F.when(self.is_hot(), by_hash[F.xxhash64(*keys)]).otherwise(1)
+            rows = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+            table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+            keys.append(_SALT)
+        renamed = {name: f"_table_{name}" for name in keys}
         condition = [F.col(name) == F.col(other) for name, other in renamed.items()]
         if where is not None:
             condition.append(where)
-        joined = self.scatter(rows).join(self.replicate(table).withColumnsRenamed(renamed), condition, how)
-        return joined.drop(_SALT, *renamed.values())
+        return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(_SALT, *renamed.values())
 
 
 def lookup(
@@ -99,7 +92,7 @@ def lookup(
     """
     spark, size = rows.sparkSession, _estimated_bytes(table)
     if size <= spark._jconf.autoBroadcastJoinThreshold():
-        return HotKeys(tuple(on)).join(rows, table, how, where)
+        return HotKeys(tuple(on), {}).join(rows, table, how, where)
     if size <= _HASHED_BYTES_PER_PARTITION * shuffle_partitions(spark):
         table = table.hint("shuffle_hash")
     return HotKeys.find(rows if keys_like is None else keys_like, on).join(rows, table, how, where)

@@ -131,7 +131,7 @@ def with_velocity(transfers: DataFrame) -> DataFrame:
     hubs, moment = HotKeys.find(transfers, ["from_acct"]), ["from_acct", "transfer_date", "second"]
     timed = transfers.withColumn("second", second_of_day(F.col("txn_time")))
     result = _with_trailing_day(timed.where(~hubs.is_hot()).withColumn("txns", F.lit(1))).drop("txns")
-    if hubs.hashes:
+    if hubs.salts:
         busy = timed.where(hubs.is_hot())
         seconds = busy.groupBy(*moment).agg(F.count("*").alias("txns"), F.sum("amount").alias("amount"))
         result = result.unionByName(lookup(busy, _with_trailing_day(seconds).drop("txns", "amount"), moment, "inner"))

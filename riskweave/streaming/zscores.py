@@ -50,7 +50,7 @@ def score_in_order(amounts: DataFrame, history: DataFrame | None = None) -> tupl
     )
     if history is not None:
         stored = history.join(segments, "from_acct", "left_semi").withColumn("segment", F.lit(_STORED_SEGMENT))
-        segments = segments.unionByName(stored, allowMissingColumns=True)
+        segments = materialize(segments.unionByName(stored, allowMissingColumns=True))
 
     in_turn = Window.partitionBy("from_acct").orderBy("segment")
     overtaken = F.lag("last_txn_id").over(in_turn) >= F.col("first_txn_id")

@@ -7,17 +7,19 @@ import numpy as np
 import pytest
 
 from riskweave.network.activation import Dropout, activate
-from riskweave.network.inference import score
+from riskweave.network.inference import normalize_first_layer, score
 from riskweave.network.model import RiskModel
 from riskweave.network.rescoring import ScoreTable
+from riskweave.operators.blocks import BLOCK_BYTES_SETTING
 from riskweave.operators.graph import links
-from riskweave.plans import features_sql, scoring
+from riskweave.plans import features_sql, graph, scoring
+from riskweave.session import sql_settings
 from riskweave.sources.store import Store
 from riskweave.sources.tables import Tables
 from tests.support import brute_force
 from tests.support.brute_force import DenseGraph, saved_tensors, stored_graph
 from tests.support.compare import assert_rows, column
-from tests.support.datasets import frame, raw_transfers
+from tests.support.datasets import awkward_tables, frame, raw_transfers, write_tables
 
 
 @pytest.fixture
@@ -74,6 +76,39 @@ def test_accounts_are_scored_without_any_transfer(spark, idle):
     assert scores == pytest.approx(stored_graph(idle).probabilities(saved_tensors(idle)))
 
 
+@pytest.mark.parametrize("known", ["", "a", "abcdef"])
+def test_blocks_without_accounts_or_without_links(spark, known):
+    pairs = [("a", "b"), ("a", "a"), ("c", "x"), ("x", "y"), ("y", "y"), ("z", "a")]
+    vectors, model = {acct: [float(ord(acct) - 99), 1.0] for acct in known}, RiskModel.random(2, 4)
+    with sql_settings(spark, {BLOCK_BYTES_SETTING: "500"}):
+        scores = score(frame(spark, "saved_features", vectors.items()), links(raw_transfers(spark, pairs)), model)
+    expected = DenseGraph(vectors, pairs).probabilities(model.tensors) if known else {}
+    assert column(scores, "acct", "probability") == pytest.approx(expected)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        scoring.neighbor_mean,
+        scoring.relu_dropout,
+        scoring.evaluate_saved_model,
+        scoring.review_queue,
+        scoring.explain_flagged_accounts,
+        graph.approx_three_hop_reach,
+    ],
+)
+def test_empty_feature_store_gives_no_rows(spark, tmp_path, query):
+    data = write_tables(tmp_path, awkward_tables() | {"saved_features": []})
+    assert query(spark, data.folder).collect() == []
+
+
+@pytest.mark.parametrize("accounts", [0, 1])
+def test_batch_norm_needs_two_accounts(spark, accounts):
+    nodes = frame(spark, "saved_features", [("a", [1.0])][:accounts])
+    with pytest.raises(ValueError, match="at least two accounts"):
+        normalize_first_layer(nodes, links(raw_transfers(spark, [])), RiskModel.random(1, 2))
+
+
 def test_fresh_transfers_are_scored_on_the_saved_scale(spark, data, caplog):
     vectors = {row["acct"]: row["features"] for row in data.sql(features_sql.APPLY_SAVED_SCALER).to_pylist()}
     scores = DenseGraph(vectors, data.pairs()).probabilities(saved_tensors(data))

@@ -52,7 +52,7 @@ def test_lookup_spreads_a_key_that_holds_half_of_the_rows(spark):
         joined = lookup(rows, table, ["key"])
         tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.expr("count_if(value = key + 1)")).collect()
     _, sizes, matches = zip(*tasks)
-    assert len(HotKeys.find(rows, ["key"]).hashes) == 1
+    assert len(HotKeys.find(rows, ["key"]).salts) == 1
     assert (sum(sizes), sum(matches)) == (400_000, 350_000)
     assert max(sizes) < 0.3 * 400_000
 
