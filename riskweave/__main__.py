@@ -43,7 +43,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     )
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("riskweave").setLevel(logging.INFO)
-    Workflow(build_session(), inputs, options.folder, settings, options.threshold).run(options.skip, options.resume)
+    spark = build_session()
+    spark.sparkContext.setLogLevel(spark.conf.get("spark.log.level", None) or "WARN")
+    Workflow(spark, inputs, options.folder, settings, options.threshold).run(options.skip, options.resume)
 
 
 if __name__ == "__main__":

@@ -28,7 +28,7 @@ Tensors = dict[str, np.ndarray]
 
 
 def tensors_to_table(spark: SparkSession, tensors: Mapping[str, np.ndarray]) -> DataFrame:
-    """Named arrays as a table with ``TENSOR_SCHEMA``; matrices are stored row by row."""
+    """Named arrays as a one-partition table with ``TENSOR_SCHEMA``; matrices are stored row by row."""
     rows = [{"tensor_name": name, "shape": array.shape, "weights": array.ravel()} for name, array in tensors.items()]
     return small_table(spark, rows, TENSOR_SCHEMA).coalesce(1)
 

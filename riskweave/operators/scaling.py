@@ -46,12 +46,12 @@ class Scaler:
         return cls(tuple(names), (0.0,) * len(names), (1.0,) * len(names))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """The scaler as a table with ``SCALER_SCHEMA``."""
+        """The scaler as a one-partition table with ``SCALER_SCHEMA``, one row per feature."""
         rows = [
             {"feature_name": name, "feature_pos": position, "mean_value": mean, "scale_value": scale}
             for position, (name, mean, scale) in enumerate(zip(self.names, self.means, self.scales))
         ]
-        return small_table(spark, rows, SCALER_SCHEMA)
+        return small_table(spark, rows, SCALER_SCHEMA).coalesce(1)
 
     def standardize(self, vectors: DataFrame) -> DataFrame:
         """Replace each element of ``features`` by (value - mean) / scale. Nothing is clipped."""

@@ -37,6 +37,6 @@ def label_targets(targets: DataFrame, scores: DataFrame, threshold: float = THRE
 
 
 def label_counts(labelled: DataFrame) -> DataFrame:
-    """The rows per label, ranked from the most frequent; on a tie the lower label comes first."""
+    """The rows of each of the two labels, ranked from the more frequent; on a tie label 0 comes first."""
     counts = labelled.groupBy("label").agg(F.count("*").alias("target_rows"))
     return counts.withColumn("frequency_rank", F.row_number().over(Window.orderBy(F.desc("target_rows"), "label")))

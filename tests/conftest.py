@@ -16,14 +16,13 @@ DATA_SETS = os.environ.get("TEST_DATA_SETS", "sf0.001,awkward").split(",")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.log.level": "OFF",
         "spark.driver.memory": "4g",
         # The tests run many tiny jobs, for which the optimising compiler never pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("OFF")
-    return session
+    return build_session("local[*]", settings)
 
 
 @pytest.fixture
