@@ -18,8 +18,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.log.level": "OFF",
         "spark.driver.memory": "4g",
-        # The tests run many tiny jobs, for which the optimising compiler never pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     return build_session("local[*]", settings)

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from riskweave.operators.labels import positive_weight, with_split
-from riskweave.operators.metrics import evaluate, log_loss, roc_auc, sweep_thresholds
+from riskweave.operators.metrics import classification_metrics, evaluate, log_loss, roc_auc, sweep_thresholds
 from riskweave.operators.scoring import label_targets, with_probability
 from riskweave.session import small_table
 from tests.support.brute_force import pairwise_auc
@@ -29,6 +29,11 @@ def test_metrics_with_a_tie_at_one_half(spark):
     assert result.loss == pytest.approx(0.528513, abs=1e-6)
 
 
+def test_confusion_counts_and_rates(spark):
+    result = classification_metrics(scored(spark, [1.0, 1.0, 1.0, -1.0, -1.0], [1, 0, 0, 1, 0]), ["split"]).first()
+    assert result == ("all", 1, 2, 1, 1, 1 / 3, 0.5, 0.4)
+
+
 def test_one_class_has_no_auc_and_zero_rates(spark):
     result = evaluate(scored(spark, [-1.0, -2.0], [0, 0])).first()
     assert (result.auc, result.precision, result.recall, result.f1) == (None, 0, 0, 0)
