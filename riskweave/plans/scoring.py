@@ -115,7 +115,8 @@ def _scores(tables: Tables) -> DataFrame:
 
 
 def _labelled_scores(tables: Tables) -> DataFrame:
-    return score(with_split(with_label(tables.saved_features, tables.alerts)), tables.links, tables.model)
+    # Splitting the scores instead of the nodes keeps the feature vectors out of the ranking.
+    return with_split(materialize(with_label(_scores(tables), tables.alerts)))
 
 
 def _save(rows: DataFrame, table: str, output: str | None) -> DataFrame:
