@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from riskweave.operators.graph import both_directions, join_both_ends
 from riskweave.operators.labels import with_alerted
 from riskweave.operators.skew import lookup, rows_per_task
-from riskweave.sources.scratch import materialize, materialize_counted, write_scratch
+from riskweave.sources.scratch import Keep, materialize, materialize_counted, temporary_tables, write_scratch
 
 
 def connected_components(linked: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -24,7 +24,8 @@ def connected_components(linked: DataFrame, alerts: DataFrame) -> DataFrame:
 
     A component is named after its smallest account id.
     """
-    members = write_scratch(with_alerted(_leaders(linked), alerts))
+    with temporary_tables(linked.sparkSession) as keep:
+        members = write_scratch(with_alerted(component_leaders(linked, keep).toDF("acct", "leader"), alerts))
     components = members.groupBy("leader").agg(
         F.min("acct").alias("component"),
         F.count("*").alias("component_size"),
@@ -33,46 +34,30 @@ def connected_components(linked: DataFrame, alerts: DataFrame) -> DataFrame:
     return lookup(members, components, ["leader"], "inner").drop("leader", "alerted")
 
 
-def _leaders(linked: DataFrame) -> DataFrame:
-    """Map each account to one ``leader`` per component, by randomised contraction.
+def component_leaders(linked: DataFrame, keep: Keep) -> DataFrame:
+    """Map each ``node`` of the edges (``src``, ``dst``) to one ``leader`` per component, by randomised contraction.
 
     In each pass every node merges into the member of its neighbourhood with the lowest hash. That
     removes a constant share of the nodes whatever the shape of the graph, so even a long chain takes
     only logarithmically many passes (Bögeholz, Brand and Todor, 2020).
     """
-    linked, merges = materialize(linked), []
-    while True:
-        ranked = (f"struct(xxhash64({len(merges)}, {end}) AS hash, {end} AS acct)" for end in ("src", "dst"))
-        leader = F.expr(f"min(least({', '.join(ranked)})).acct AS leader")
-        merge = write_scratch(both_directions(linked).groupBy(F.col("src").alias("acct")).agg(leader))
+    linked, merges = keep(linked), []
+    while not merges or not linked.isEmpty():
+        ranked = (f"struct(xxhash64({len(merges)}, {end}) AS hash, {end} AS node)" for end in ("src", "dst"))
+        leader = F.expr(f"min(least({', '.join(ranked)})).node AS leader")
+        merge = keep(both_directions(linked).groupBy(F.col("src").alias("node")).agg(leader))
         merges.append(merge)
 
         merged = join_both_ends(linked, merge.toDF("src", "a"), merge.toDF("dst", "b"), "inner").where("a != b")
-        linked, left = materialize_counted(merged.selectExpr("least(a, b) AS src", "greatest(a, b) AS dst").distinct())
-        if left <= rows_per_task(linked.sparkSession):
-            break
+        linked = keep(merged.selectExpr("least(a, b) AS src", "greatest(a, b) AS dst").distinct())
 
-    leaders = linked.groupBy().applyInArrow(_finish_leaders, "acct string, leader string")
+    leaders = merges.pop()
     for merge in reversed(merges):
         resolved = lookup(merge, leaders.toDF("leader", "final"), ["leader"])
-        leaders = resolved.selectExpr("acct", "coalesce(final, leader) AS leader")
+        leaders = keep(resolved.selectExpr("node", "coalesce(final, leader) AS leader"))
     return leaders
 
 
-def _finish_leaders(linked: pa.Table) -> pa.Table:
-    parents: dict[str, str] = {}
-
-    def root(acct: str) -> str:
-        while (parent := parents.setdefault(acct, acct)) != acct:
-            parents[acct] = parents[parent]
-            acct = parent
-        return acct
-
-    for src, dst in zip(linked["src"].to_pylist(), linked["dst"].to_pylist()):
-        parents[root(src)] = root(dst)
-    return pa.table({"acct": list(parents), "leader": [root(acct) for acct in parents]})
-
-
 def nearest_alerts(linked: DataFrame, alerts: DataFrame) -> DataFrame:
     """For each account of ``links``: the ``hops`` to its ``nearest_alert``, the smallest id on ties.
 

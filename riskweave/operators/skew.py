@@ -15,9 +15,6 @@ from riskweave.session import shuffle_partitions
 TASK_ROWS_SETTING = "spark.riskweave.taskRows"
 TASK_ROWS = 100_000
 
-# Keys beyond this many each hold under 0.1% of the rows and are joined without salt.
-MAX_HOT_KEYS = 1000
-
 # Up to this size, a partition of the table is hashed in memory, which saves sorting the far larger rows.
 _HASHED_BYTES_PER_PARTITION = 32 * 2**20
 
@@ -42,13 +39,16 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, columns: Sequence[str]) -> HotKeys:
-        """Estimate from a sample which keys would fill more than half of an average partition."""
+        """Estimate from a sample which keys would fill more than half of an average partition.
+
+        There can be at most two such keys per partition, which bounds what is collected.
+        """
         floor, partitions = rows_per_task(rows.sparkSession), shuffle_partitions(rows.sparkSession)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / floor)
         sample = rows.select(*columns).sample(fraction, seed=0).select(F.xxhash64(*columns).alias("hash"))
         # The rollup adds the size of the whole sample, under a null hash.
         frequent = sample.rollup("hash").count().where(F.col("count") >= floor * fraction)
-        counts = dict(frequent.orderBy(F.desc("count"), "hash").take(MAX_HOT_KEYS + 1))
+        counts = dict(frequent.orderBy(F.desc("count"), "hash").take(2 * partitions + 1))
         threshold = counts.pop(None, 0) / (2 * partitions)
         hot = {key: count for key, count in counts.items() if count >= threshold}
         return cls(tuple(columns), {key: math.ceil(2 * count / threshold) for key, count in hot.items()})
@@ -90,7 +90,7 @@ def lookup(
     A table within the session's broadcast threshold is left for Spark to broadcast; beyond it, hot keys
     are salted. They are looked for in ``keys_like``, if that is cheaper to read than ``rows``.
     """
-    spark, size = rows.sparkSession, _estimated_bytes(table)
+    spark, size = rows.sparkSession, estimated_bytes(table)
     if size <= spark._jconf.autoBroadcastJoinThreshold():
         return HotKeys(tuple(on), {}).join(rows, table, how, where)
     if size <= _HASHED_BYTES_PER_PARTITION * shuffle_partitions(spark):
@@ -98,6 +98,6 @@ def lookup(
     return HotKeys.find(rows if keys_like is None else keys_like, on).join(rows, table, how, where)
 
 
-def _estimated_bytes(table: DataFrame) -> int:
+def estimated_bytes(table: DataFrame) -> int:
     """The size that the planner assumes, for which there is no Python method."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Writes a frame as a table and returns it as read back.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -61,6 +64,26 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a folder with a random name in the shared folder, and remove it when the ``with`` block ends."""
+    folder = scratch_path(spark, "temporary")
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        files.delete(location, True)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Keep]:
+    """Like ``write_scratch``, for tables that nothing reads after the ``with`` block."""
+    with temporary_folder(spark) as folder:
+        yield lambda frame: write_table(frame, f"{folder}/{uuid.uuid4().hex}")
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame inside a ``with`` block. It keeps its lineage, so lost parts are computed again."""
