@@ -36,10 +36,10 @@ def pack(rows: DataFrame, *working: Column | str) -> DataFrame:
 
 def unpack(packed: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """The caller's columns, followed by the results. A result replaces a column of the same name."""
-    own = [name for name in packed.schema["row"].dataType.names if name.lower() not in results]
-    return packed.select(
-        *(F.col("row")[name].alias(name) for name in own), *(value.alias(name) for name, value in results.items())
-    )
+    names = packed.schema["row"].dataType.names
+    own = [F.col("row")[name].alias(name) for name in names if name.lower() not in results]
+    # The results are computed first, while none of the caller's names can shadow a working column.
+    return packed.select("row", *(value.alias(name) for name, value in results.items())).select(*own, *results)
 
 
 def join_null_safe(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
