@@ -14,23 +14,25 @@ A *step* is a function that takes a block and changes its attributes. A fresh bl
 
 from __future__ import annotations
 
-import gc
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from types import SimpleNamespace
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
 
 from riskweave.functions.vectors import to_column, to_matrix
-from riskweave.operators.routing import ANCHOR, LOOP, SPOKE, combine_rows, join_messages, plan_routes, split_messages
+from riskweave.operators import routing
+from riskweave.operators.graph import join_both_ends
+from riskweave.operators.routing import ANCHOR, LOOP, SPOKE
 from riskweave.operators.summaries import PARTS_SCHEMA, Summary, merge_summaries, pack, unpack
-from riskweave.session import shuffle_partitions
+from riskweave.session import in_session, loop_session, shuffle_partitions
+from riskweave.sources.scratch import materialize, write_scratch
 
 # Blocks hold only standard, NumPy and Arrow types, so that executors can unpack them without this package.
 Block = SimpleNamespace
@@ -41,6 +43,10 @@ Kernel = Callable[[Block], pa.Table]
 BLOCK_BYTES_SETTING = "spark.riskweave.blockBytes"
 BLOCK_BYTES = 128 * 2**20
 
+# The session setting for the most slots that a hub takes in its own block, and its default.
+HUB_SLOTS_SETTING = "spark.riskweave.hubSlots"
+HUB_SLOTS = 4096
+
 # What an account or edge takes besides its row: its ids and its routes.
 _ROW_OVERHEAD_BYTES = 128
 
@@ -55,16 +61,13 @@ _TASKS_PER_CORE = 8
 _HUB_SHARE = 0.01
 _SAMPLED_EDGES_PER_HUB = 20
 
-# A task makes far fewer Python objects than this, and importing NumPy, pandas and Arrow far more.
-_LIBRARY_OBJECTS = 20_000
-
 # In an exchange a block also receives itself, under sender numbers that sort before all others.
 _STORED_SELF, _ITSELF = -2, -1
 _MESSAGES = StructType(
     [StructField("block", IntegerType()), StructField("sender", IntegerType()), StructField("content", BinaryType())]
 )
 _STORED = StructType(
-    [StructField("block", IntegerType()), StructField("content", BinaryType()), StructField("summary", BinaryType())]
+    [_MESSAGES["block"], *(StructField(name, BinaryType()) for name in ("fixed", "content", "summary"))]
 )
 
 
@@ -72,9 +75,12 @@ _STORED = StructType(
 class Blocks:
     """The blocks of a graph as a lazy DataFrame plan. Only ``summary`` runs it."""
 
+    spark: SparkSession
     count: int
+    relayed: bool
     account_schema: StructType
     apply: Callable[[Kernel, StructType], DataFrame]
+    pinned: GroupedData | None = None
 
     def then(self, step: Step) -> Blocks:
         """Run a step on every block, within the current stage."""
@@ -106,28 +112,39 @@ class Blocks:
         for each account, the rows of its neighbours combined, or zeros if it has none. Attributes that
         the block lacks by then come back from ``restore``, so they need not travel in between.
         """
+        count = self.count
 
         def send(block: Block) -> pa.Table:
-            slots = combine_rows(block.routes.send, share(block), combine)
+            slots = routing.combine_rows(block.routes.send, share(block), combine)
             block.received = np.empty((0, slots.shape[1]), slots.dtype)
-            itself = _messages([block.number], _ITSELF, pack(block))
-            others = _messages(block.routes.peers, block.number, split_messages(block.routes, slots))
+            itself = _messages([block.number], _ITSELF, _pack(block, fixed=False))
+            others = _messages(block.routes.peers, block.number, routing.split_messages(block.routes, slots))
             return pa.concat_tables([itself, others])
 
+        def relay(inbox: pa.Table) -> pa.Table:
+            if (number := inbox["block"][0].as_py()) < count:
+                return inbox
+            inbox = inbox.sort_by("sender")
+            return _messages(inbox["sender"].to_numpy(), number, routing.relay_messages(inbox["content"], combine))
+
         messages, own = self.apply(send, _MESSAGES), 1
+        if self.relayed:
+            messages = _dealt(messages, count).groupBy("block").applyInArrow(relay, _MESSAGES)
         if restore is not None:
             messages, own = messages.union(restore.table.selectExpr("block", str(_STORED_SELF), "content")), 2
-        inboxes = _by_block(messages, self.count)
+        inboxes, pinned = _dealt(messages, count).groupBy("block"), self.pinned
 
         def apply(kernel: Kernel, schema: StructType) -> DataFrame:
-            def receive(inbox: pa.Table) -> pa.Table:
+            def receive(inbox: pa.Table, fixed: Sequence[pa.BinaryScalar]) -> pa.Table:
                 contents, order = inbox["content"], np.argsort(inbox["sender"].to_numpy())
-                block = _open(*(contents[index] for index in order[:own]))
-                slots = join_messages(contents.take(order[own:]), block.received.dtype, block.received.shape[1])
-                block.received = combine_rows(block.routes.receive, slots, combine)
+                block = _open(*fixed, *(contents[index] for index in order[:own]))
+                slots = routing.join_messages(contents.take(order[own:]), block.received.dtype, block.received.shape[1])
+                block.received = routing.combine_rows(block.routes.receive, slots, combine)
                 return kernel(block)
 
-            return inboxes.applyInArrow(receive, schema)
+            if pinned is None:
+                return inboxes.applyInArrow(lambda inbox: receive(inbox, ()), schema)
+            return inboxes.cogroup(pinned).applyInArrow(lambda inbox, held: receive(inbox, held["fixed"]), schema)
 
         return replace(self, apply=apply)
 
@@ -140,7 +157,8 @@ class Blocks:
                 table = table.append_column(name, to_column(values))
             return table
 
-        return self.apply(to_rows, StructType(self.account_schema.fields + StructType.fromDDL(schema).fields))
+        rows = self.apply(to_rows, StructType(self.account_schema.fields + StructType.fromDDL(schema).fields))
+        return in_session(rows, self.spark)
 
     def summary(self, summarize: Callable[[Block], Summary], merge: Callable[[Summary, Summary], Summary]) -> Summary:
         """Run the plan and merge a fixed-size summary of every block."""
@@ -156,21 +174,42 @@ class Blocks:
         def to_row(block: Block) -> pa.Table:
             summary = summarize(block)
             block.received = None
-            return pa.table([pa.array([block.number], pa.int32()), pack(block), pack(summary)], _STORED.names)
+            packed = [_pack(block, fixed=True), _pack(block, fixed=False), pack(summary)]
+            return pa.table([pa.array([block.number], pa.int32()), *packed], _STORED.names)
 
         table = keep(self.apply(to_row, _STORED))
-        contents = table.select("content")
+        contents = table.select("fixed", "content")
 
         def apply(kernel: Kernel, schema: StructType) -> DataFrame:
             def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for batch in batches:
-                    for content in batch["content"]:
-                        yield from kernel(_open(content)).to_batches()
+                    for parts in zip(batch["fixed"], batch["content"]):
+                        yield from kernel(_open(*parts)).to_batches()
 
             return contents.mapInArrow(each, schema)
 
         return StoredBlocks(replace(self, apply=apply), table)
 
+    def pin(self, summarize: Callable[[Block], Any]) -> StoredBlocks:
+        """Checkpoint the blocks in the partitions where their messages arrive, for a loop to start from.
+
+        The attributes that they have by now are fixed: no exchange shuffles them, and each puts them back.
+        The loop runs in a session of its own, whose settings other queries never see.
+        """
+        loop, count = loop_session(self.spark), self.count
+
+        def fix(block: Block) -> Any:
+            summary = summarize(block)
+            block.fixed = {*vars(block), "fixed"} - {"received"}
+            return summary
+
+        def keep(table: DataFrame) -> DataFrame:
+            return materialize(_dealt(in_session(table, loop), count).sortWithinPartitions("block"))
+
+        stored = self.store(fix, keep)
+        pinned = stored.table.select("block", "fixed").groupBy("block")
+        return StoredBlocks(replace(stored.blocks, pinned=pinned), stored.table)
+
 
 @dataclass(frozen=True)
 class StoredBlocks:
@@ -197,8 +236,9 @@ def cut_into_blocks(nodes: DataFrame, edges: DataFrame, size: int, row_bytes: in
     count = max(2, min(math.ceil(load / cores) * cores, math.ceil(load / _SMALLEST_SHARE)))
 
     members = nodes.selectExpr("*", f"{_block_of('acct', count)} AS block")
-    ends = _edge_ends(edges, count, hub_degree=max(count, full_size * _HUB_SHARE))
-    groups = _by_block(members, count).cogroup(_by_block(ends, count))
+    hub_slots = int(spark.conf.get(HUB_SLOTS_SETTING, str(HUB_SLOTS)))
+    ends = _edge_ends(edges, count, hub_slots, hub_degree=max(min(count, hub_slots), full_size * _HUB_SHARE))
+    groups = _dealt(members, count).groupBy("block").cogroup(_dealt(ends, count).groupBy("block"))
     scalars = nodes.drop("features").schema.toNullable()
 
     def apply(kernel: Kernel, schema: StructType) -> DataFrame:
@@ -206,65 +246,77 @@ def cut_into_blocks(nodes: DataFrame, edges: DataFrame, size: int, row_bytes: in
             # Sorting makes a block, and so every sum over it, the same in a retried task.
             own_nodes = own_nodes.sort_by("acct")
             block = Block(number=key[0].as_py(), accounts=own_nodes.select(scalars.names))
-            block.routes = plan_routes(block.number, own_nodes["acct"].combine_chunks(), own_ends)
+            block.routes = routing.plan_routes(block.number, count, own_nodes["acct"].combine_chunks(), own_ends)
             if "features" in own_nodes.column_names:
                 block.features = to_matrix(own_nodes["features"], width)
             return kernel(block)
 
         return groups.applyInArrow(lay_out, schema)
 
-    return Blocks(count, scalars, apply)
+    return Blocks(spark, count, count > hub_slots, scalars, apply)
 
 
-def _edge_ends(edges: DataFrame, count: int, hub_degree: float) -> DataFrame:
+def _edge_ends(edges: DataFrame, count: int, hub_slots: int, hub_degree: float) -> DataFrame:
     """What each block must know of the edges: ``(block, peer, role, anchor, spoke)``.
 
-    The bigger hub becomes the anchor. ``hub_degree`` is at least the number of blocks, so there are
-    at most about twice as many hubs as a block has rows, however large the graph. Their hashes can
-    therefore be broadcast. Which end is the anchor changes only the work, never the result.
+    The bigger hub becomes the anchor, which changes only the work, never the result. There are at most about
+    200 hubs per block, so up to ``hub_slots`` blocks their hashes can be broadcast. Beyond that they are
+    looked up like any table, and their links lead through relays, numbered from ``count`` on.
     """
     fraction = min(1.0, _SAMPLED_EDGES_PER_HUB / hub_degree)
+    edges = edges.selectExpr("*", "xxhash64(src) AS src_hash", "xxhash64(dst) AS dst_hash")
     sample = edges.where(f"pmod(hash(src, dst), {2**30}) < {round(fraction * 2**30)}")
-    degrees = sample.selectExpr("explode(array(xxhash64(src), xxhash64(dst))) AS hash").groupBy("hash").count()
-    hubs = F.broadcast(degrees.where(f"count >= {round(hub_degree * fraction)}"))
-    for end in ("src", "dst"):
-        edges = edges.join(hubs.toDF(f"{end}_hash", f"{end}_size"), F.expr(f"xxhash64({end}) = {end}_hash"), "left")
+    degrees = sample.selectExpr("explode(array(src_hash, dst_hash)) AS hash").groupBy("hash").count()
+    hubs = degrees.where(f"count >= {round(hub_degree * fraction)}")
+    hubs = write_scratch(hubs) if count > hub_slots else F.broadcast(hubs)
+    sources, targets = hubs.toDF("src_hash", "src_size"), hubs.toDF("dst_hash", "dst_size")
+    if count > hub_slots:
+        edges = join_both_ends(edges, sources, targets, "left")
+    else:
+        edges = edges.join(sources, "src_hash", "left").join(targets, "dst_hash", "left")
 
     src_leads = "coalesce(src_size, 0) > coalesce(dst_size, 0)"
     ends = [f"if({src_leads}, src, dst) AS anchor", f"if({src_leads}, dst, src) AS spoke"]
     if "weight" in edges.columns:
         ends += [f"if({src_leads}, 0, weight) AS send", f"if({src_leads}, weight, int(src = dst)) AS receive"]
-    oriented = edges.selectExpr(*ends)
+    relayed = f"{count > hub_slots} AND src != dst AND coalesce(src_size, dst_size) IS NOT NULL AS relayed"
+    oriented = edges.selectExpr(*ends, relayed)
     anchor_block, spoke_block = _block_of("anchor", count), _block_of("spoke", count)
+    relay = f"{count} + ({anchor_block} + {spoke_block} % {hub_slots}) % {count}"
     spokes = oriented.selectExpr(
-        f"{spoke_block} AS block", f"{anchor_block} AS peer", f"if(anchor = spoke, {LOOP}, {SPOKE}) AS role", "*"
+        f"{spoke_block} AS block",
+        f"if(relayed, {relay}, {anchor_block}) AS peer",
+        f"if(anchor = spoke, {LOOP}, {SPOKE}) AS role",
+        "* EXCEPT (relayed)",
     )
     anchors = oriented.where("anchor != spoke").selectExpr(
-        f"{anchor_block} AS block", f"{spoke_block} AS peer", f"{ANCHOR} AS role", "anchor"
+        f"{anchor_block} AS block", f"if(relayed, {relay}, {spoke_block}) AS peer", f"{ANCHOR} AS role", "anchor"
     )
     return spokes.unionByName(anchors.distinct(), allowMissingColumns=True)
 
 
-def _by_block(rows: DataFrame, count: int) -> GroupedData:
+def _dealt(rows: DataFrame, count: int) -> DataFrame:
     """Deal the blocks out to tasks in turn; hashing their numbers would leave some tasks without any."""
     spark = rows.sparkSession
     most_tasks = max(shuffle_partitions(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    return rows.repartitionById(min(count, most_tasks), "block").groupBy("block")
+    return rows.repartitionById(min(count, most_tasks), "block")
 
 
 def _block_of(column: str, count: int) -> str:
     return f"int(pmod(xxhash64({column}), {count}))"
 
 
-def _messages(blocks: np.ndarray | list[int], sender: int, contents: pa.Array) -> pa.Table:
+def _messages(blocks: np.ndarray | list[int], sender: int, contents: pa.Array | pa.ChunkedArray) -> pa.Table:
     senders = np.full(len(blocks), sender, np.int32)
     return pa.table([pa.array(blocks, pa.int32()), pa.array(senders), contents], _MESSAGES.names)
 
 
-def _open(*versions: pa.BinaryScalar) -> Block:
-    """Unpack a block; later versions override the attributes of earlier ones."""
-    # A Python worker collects garbage after every task. Exempting the imported libraries once takes
-    # tens of milliseconds off each of the many short tasks of a training run.
-    if len(gc.get_objects()) > _LIBRARY_OBJECTS:
-        gc.freeze()
-    return Block(**{name: value for version in versions for name, value in vars(unpack(version)).items()})
+def _pack(block: Block, fixed: bool) -> pa.Array:
+    """Either the attributes that ``pin`` fixed, or all the others."""
+    names = getattr(block, "fixed", ())
+    return pack({name: value for name, value in vars(block).items() if (name in names) == fixed})
+
+
+def _open(*parts: pa.BinaryScalar) -> Block:
+    """Unpack a block; later parts override the attributes of earlier ones."""
+    return Block(**{name: value for part in parts for name, value in unpack(part).items()})

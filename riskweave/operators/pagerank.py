@@ -5,7 +5,8 @@ never sends is lost instead of spread, so ranks sum to at most 1. And when two i
 the tolerance of each other, the earlier one is the result.
 
 An iteration is one exchange between blocks of accounts. Ids are matched once, when the blocks are cut,
-where a join would hash and compare them again in every iteration.
+where a join would hash and compare them again in every iteration. Ids, routes and weights then stay
+where they are, and only ranks are shuffled.
 """
 
 from __future__ import annotations
@@ -18,14 +19,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.operators.blocks import Block, cut_into_blocks
+from riskweave.operators.blocks import Block, Blocks, cut_into_blocks
 from riskweave.operators.labels import with_alerted
 from riskweave.operators.summaries import add
 from riskweave.operators.transfers import both_sides
-from riskweave.session import loop_settings
 from riskweave.sources.scratch import materialize
 
-# The most iterations between two checkpoints. Blocks keep the iterates since the last one.
+# The most iterations between two checkpoints.
 _LONGEST_STRIDE = 10
 
 
@@ -58,26 +58,32 @@ def _rank(nodes: DataFrame, pairs: DataFrame, settings: PageRankSettings) -> Dat
     damping = settings.damping
 
     def advance(block: Block) -> None:
-        block.iterates.append((1 - damping) * _seeds(block) + damping * block.received[:, 0])
-
-    with loop_settings(pairs.sparkSession):
-        edges = pairs.selectExpr("from_acct AS src", "to_acct AS dst", "txns AS weight")
-        blocks = cut_into_blocks(nodes, edges, edges.count(), row_bytes=8).then(_start)
-        moves: list[float] = []
-        while True:
-            first = len(moves)
-            for _ in range(_stride(moves, settings)):
-                blocks = blocks.exchange(_rank_per_transfer).then(advance)
-            stored = blocks.store(_measure, materialize)
-            measured = stored.summary(add) or {"seeds": 0, "moves": np.zeros(1)}
-            seeds = max(measured["seeds"], 1)
-            moves += list(measured["moves"] / seeds)
-            iterate = next((number for number, move in enumerate(moves) if move < settings.tolerance), len(moves))
-            if iterate < len(moves) or iterate >= settings.max_iterations:
-                break
-            blocks = stored.blocks.then(_forget_earlier_iterates)
-
-    ranks = stored.blocks.rows(lambda block: {"pagerank": block.iterates[iterate - first] / seeds}, "pagerank double")
+        block.previous, block.rank = block.rank, (1 - damping) * _seeds(block) + damping * block.received[:, 0]
+        block.moves.append(np.abs(block.rank - block.previous).sum())
+
+    def run(blocks: Blocks, iterations: int) -> Blocks:
+        for _ in range(iterations):
+            blocks = blocks.exchange(_rank_per_transfer).then(advance)
+        return blocks
+
+    edges = pairs.selectExpr("from_acct AS src", "to_acct AS dst", "txns AS weight")
+    blocks = cut_into_blocks(nodes, edges, edges.count(), row_bytes=8).pin(lambda block: None).blocks.then(_start)
+    moves: list[float] = []
+    while True:
+        earlier, done = blocks, len(moves)
+        stored = run(blocks, _stride(moves, settings)).store(_measure, materialize)
+        measured = stored.summary(add) or {"seeds": 0, "moves": np.zeros(1)}
+        blocks, seeds = stored.blocks, max(measured["seeds"], 1)
+        moves = list(measured["moves"] / seeds)
+        iterate = next((number for number, move in enumerate(moves) if move < settings.tolerance), len(moves))
+        if iterate < len(moves) or iterate >= settings.max_iterations:
+            break
+
+    # Blocks hold their last two iterates. An earlier one is computed again from the checkpoint before it.
+    name = "previous" if iterate == len(moves) - 1 else "rank"
+    if iterate < len(moves) - 1:
+        blocks = run(earlier, iterate - done)
+    ranks = blocks.rows(lambda block: {"pagerank": getattr(block, name) / seeds}, "pagerank double")
     return ranks.selectExpr("acct", "seed", "pagerank", f"{iterate} AS rounds")
 
 
@@ -85,7 +91,7 @@ def _stride(moves: Sequence[float], settings: PageRankSettings) -> int:
     """How many iterations to run next: as many as the last rate of convergence suggests."""
     stride = min(_LONGEST_STRIDE, settings.max_iterations - len(moves))
     if len(moves) > 1 and 0 < settings.tolerance < moves[-1] < moves[-2]:
-        return min(stride, 1 + math.ceil(math.log(settings.tolerance / moves[-1], moves[-1] / moves[-2])))
+        return min(stride, math.ceil(math.log(settings.tolerance / moves[-1], moves[-1] / moves[-2])))
     return stride
 
 
@@ -94,16 +100,13 @@ def _seeds(block: Block) -> np.ndarray:
 
 
 def _start(block: Block) -> None:
-    block.iterates = [_seeds(block)]
+    block.rank, block.moves = _seeds(block), []
 
 
 def _rank_per_transfer(block: Block) -> np.ndarray:
-    return (block.iterates[-1] / np.maximum(block.accounts["leaving"].to_numpy(), 1))[:, None]
+    block.previous = None
+    return (block.rank / np.maximum(block.accounts["leaving"].to_numpy(), 1))[:, None]
 
 
 def _measure(block: Block) -> dict[str, np.ndarray]:
-    return {"seeds": _seeds(block).sum(), "moves": np.abs(np.diff(block.iterates, axis=0)).sum(axis=1)}
-
-
-def _forget_earlier_iterates(block: Block) -> None:
-    del block.iterates[:-1]
+    return {"seeds": _seeds(block).sum(), "moves": np.array(block.moves)}

@@ -6,21 +6,28 @@ block sends the sum of its spokes, and the anchor's block sends the anchor's row
 then receives. A hub therefore costs its own block one slot per block, not one per neighbour.
 
 Both blocks order their common slots by anchor id, so a message is a bare matrix without ids.
+
+Among very many blocks, even one slot per block is too much. A hub's links then lead through a fixed
+number of *relays*, each of which combines the sums of its share of the blocks and hands them the hub's
+row. Relays keep nothing, so messages to them name their anchors.
 """
 
 from __future__ import annotations
 
+from itertools import chain
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from riskweave.operators.summaries import pack, unpack
+
 # The part that a block plays in a slot. An account's link to itself is a slot of its own.
 SPOKE, ANCHOR, LOOP = 0, 1, 2
 
 
-def plan_routes(number: int, accounts: pa.Array, ends: pa.Table) -> SimpleNamespace:
+def plan_routes(number: int, first_relay: int, accounts: pa.Array, ends: pa.Table) -> SimpleNamespace:
     """The routes of block ``number``, from its link ends ``(peer, role, anchor, spoke)``.
 
     An end whose account is not among ``accounts`` keeps its slot but neither sends nor receives, so
@@ -41,6 +48,7 @@ def plan_routes(number: int, accounts: pa.Array, ends: pa.Table) -> SimpleNamesp
 
     peers, first_slots = np.unique(peer[opens_slot], return_index=True)
     slots = int(opens_slot.sum())
+    relayed = np.split(np.flatnonzero(opens_slot), first_slots[peers >= first_relay])[1:]
 
     def route(direction: str, groups: np.ndarray, members: np.ndarray, count: int) -> SimpleNamespace:
         if direction not in ends.column_names:
@@ -52,6 +60,7 @@ def plan_routes(number: int, accounts: pa.Array, ends: pa.Table) -> SimpleNamesp
     return SimpleNamespace(
         peers=peers,
         bounds=np.append(first_slots, slots),
+        labels=[(ends["anchor"].take(order[own]).to_pylist(), role[own]) for own in relayed],
         send=route("send", outgoing, row, slots),
         receive=route("receive", row, incoming, len(accounts)),
     )
@@ -87,11 +96,28 @@ def combine_rows(grouping: SimpleNamespace, rows: np.ndarray, combine: np.ufunc)
     return result
 
 
-def split_messages(routes: SimpleNamespace, slots: np.ndarray) -> pa.Array:
-    """Cut a matrix with one row per slot into one binary message per peer, without copying it."""
-    offsets = pa.array(routes.bounds * slots.shape[1] * slots.itemsize, pa.int32())
+def split_messages(routes: SimpleNamespace, slots: np.ndarray) -> pa.ChunkedArray:
+    """Cut a matrix with one row per slot into one binary message per peer."""
+    direct = len(routes.peers) - len(routes.labels)
+    labelled = zip(routes.labels, np.split(slots, routes.bounds[direct:-1])[1:])
+    return pa.chunked_array([_cut(slots, routes.bounds[: direct + 1]), *(pack((*ids, rows)) for ids, rows in labelled)])
+
+
+def relay_messages(messages: pa.ChunkedArray, combine: np.ufunc) -> pa.Array:
+    """Answer each message to a relay: a hub gets its spokes combined, and they get the hub's row."""
+    anchors, roles, parts = zip(*map(unpack, messages))
+    hubs = pa.array(chain.from_iterable(anchors)).dictionary_encode()
+    sides = 2 * hubs.indices.to_numpy() + (np.concatenate(roles) == ANCHOR)
+    grouping = _group(sides, np.arange(len(sides)), 2 * len(hubs.dictionary))
+    combined = combine_rows(grouping, np.concatenate(parts), combine)
+    return _cut(combined[sides ^ 1], np.cumsum([0, *map(len, parts)]))
+
+
+def _cut(slots: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The rows between each two bounds as one binary value, without copying them."""
+    offsets = pa.array(bounds * slots.shape[1] * slots.itemsize, pa.int32())
     data = pa.py_buffer(slots.reshape(-1).view(np.uint8))
-    return pa.Array.from_buffers(pa.binary(), len(routes.peers), [None, offsets.buffers()[1], data])
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets.buffers()[1], data])
 
 
 def join_messages(messages: pa.ChunkedArray, dtype: np.dtype, width: int) -> np.ndarray:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Results never depend on these; they save time and scratch space.
+# Results never depend on these; they save time, memory and scratch space.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -21,6 +22,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream keeps state for every account, pair or day that it has seen, so that state belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _LOOP_SETTINGS = {
@@ -68,6 +74,23 @@ def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[N
                 spark.conf.set(name, value)
 
 
-def loop_settings(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings for a loop that runs the same exchanges between blocks many times."""
-    return sql_settings(spark, _LOOP_SETTINGS)
+def loop_session(spark: SparkSession) -> SparkSession:
+    """A twin of a session, tuned for running the same exchanges many times. The original stays as it is."""
+    twin = spark.newSession()
+    inherited = twin.conf.getAll
+    for name, value in {**spark.conf.getAll, **_LOOP_SETTINGS}.items():
+        if inherited.get(name) != value:
+            twin.conf.set(name, value)
+    return twin
+
+
+def in_session(frame: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same plan, to be run under the settings of another session of the application."""
+    if frame.sparkSession is spark:
+        return frame
+    view = f"riskweave_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
