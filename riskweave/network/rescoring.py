@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskweave.network.inference import forward, input_blocks, score, score_rows
+from riskweave.network.inference import score
 from riskweave.network.model import RiskModel
-from riskweave.operators.blocks import Block
+from riskweave.operators.connectivity import surroundings
+from riskweave.operators.graph import both_directions, restrict_links
 from riskweave.operators.scoring import classify
-from riskweave.sources.scratch import materialize
+from riskweave.sources.scratch import temporary_tables, write_scratch
 from riskweave.sources.store import Store
 
+# Each layer of the network looks one link further.
+_LAYERS = 3
+
 _STORED_COLUMNS = ("acct", "probability", "degree")
 
 
@@ -35,21 +39,17 @@ class ScoreTable:
 
         ``linked`` holds the old links and the new. An account gained a neighbour exactly when its degree
         grew, and the two later layers carry that two links further. Those accounts in turn depend on
-        everything within five links, which through hubs is most of the graph, so the network runs on
-        the whole graph instead of paying to cut that part out.
+        what lies within three more links. That part is found on ids alone, and only it enters the network.
         """
-
-        def touch(block: Block) -> None:
-            block.affected = (block.degree != block.accounts["old_degree"].fill_null(-1).to_numpy()).astype(np.int64)
-
-        def spread(block: Block) -> None:
-            block.affected = block.affected | block.received[:, 0]
-
-        known = nodes.join(self.read().toDF("acct", "old_probability", "old_degree"), "acct", "left")
-        blocks = forward(input_blocks(known, linked, model.input_width), model.scoring_layers()).then(touch)
-        for _ in range(2):
-            blocks = blocks.exchange(lambda block: block.affected[:, None], np.maximum).then(spread)
-        changes = materialize(score_rows(blocks, "affected").where("affected = 1"))
+        stored = self.read().toDF("acct", "old_probability", "old_degree")
+        with temporary_tables(nodes.sparkSession) as keep:
+            linked = keep(restrict_links(linked, nodes))
+            edges = both_directions(linked)
+            degrees = nodes.select("acct").join(edges.groupBy(F.col("src").alias("acct")).count(), "acct", "left")
+            touched = degrees.join(stored, "acct", "left").where("coalesce(count, 0) IS DISTINCT FROM old_degree")
+            needed = keep(nodes.join(surroundings(edges, touched, 2 * _LAYERS - 1, keep), "acct"))
+            affected = score(needed, restrict_links(linked, needed), model).where(F.col("hops") < _LAYERS)
+            changes = write_scratch(affected.join(stored, "acct", "left"))
         with self._store.update() as commit:
             commit.write("scores", changes.select(*_STORED_COLUMNS))
         return changes.select(

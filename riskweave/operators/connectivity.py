@@ -1,22 +1,25 @@
 """Which accounts are linked by chains of transfers, and how far each is from an alert.
 
-Both searches shrink the graph with every pass of joins. Their last passes would be many and nearly
-empty, so once the count of the remaining edges is below ``rows_per_task``, one task finishes those.
+Every search is a loop of joins, whatever the size of the graph, and takes long chains in few passes.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from functools import reduce
+from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.operators.graph import both_directions, join_both_ends
 from riskweave.operators.labels import with_alerted
-from riskweave.operators.skew import lookup, rows_per_task
-from riskweave.sources.scratch import Keep, materialize, materialize_counted, temporary_tables, write_scratch
+from riskweave.operators.skew import lookup
+from riskweave.sources.scratch import GrowingTable, Keep, temporary_folder, temporary_tables, write_scratch
+
+# Most searches end within this many passes and would gain nothing from shortcuts.
+_PLAIN_PASSES = 3
+
+# Shortcuts around a cycle could double for ever; no path is longer than this.
+_LONGEST_SHORTCUT = 2**30
 
 
 def connected_components(linked: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -61,38 +64,55 @@ def component_leaders(linked: DataFrame, keep: Keep) -> DataFrame:
 def nearest_alerts(linked: DataFrame, alerts: DataFrame) -> DataFrame:
     """For each account of ``links``: the ``hops`` to its ``nearest_alert``, the smallest id on ties.
 
-    Both are null where no alerted account can be reached. The search spreads outward from all alerts
-    at once, ring by ring and without limit, and keeps only the edges into accounts not yet reached.
+    Both are null where no alerted account can be reached. The edges are written once. In each pass only
+    the accounts whose answer just improved offer it to their neighbours, until none improves. Along chains
+    they also use shortcuts, which double in length from pass to pass.
     """
-    edges = both_directions(materialize(linked))
-    nodes = edges.selectExpr("src AS acct").distinct()
-    ring = write_scratch(
-        with_alerted(nodes, alerts).where("alerted").selectExpr("acct", "0 AS hops", "acct AS nearest_alert")
-    )
-    rings = [ring]
-    while not ring.isEmpty():
-        edges, left = materialize_counted(lookup(edges, ring.selectExpr("acct AS dst"), ["dst"], "left_anti"))
-        marked = lookup(edges, ring.withColumnRenamed("acct", "src"), ["src"])
-        if len(rings) > 1 and left <= rows_per_task(linked.sparkSession):
-            rings.append(marked.groupBy().applyInArrow(_finish_rings, ring.schema))
-            break
-        onward = marked.where("hops IS NOT NULL").groupBy(F.col("dst").alias("acct"), F.expr("hops + 1 AS hops"))
-        ring = write_scratch(onward.agg(F.min("nearest_alert").alias("nearest_alert")))
-        rings.append(ring)
-    return nodes.join(reduce(DataFrame.union, rings), "acct", "left")
-
-
-def _finish_rings(edges: pa.Table) -> pa.Table:
-    """All further rings, from the open edges; those that leave the last ring carry its columns."""
-    onward, ring, hops = defaultdict(list), {}, 0
-    for edge in edges.to_pylist():
-        onward[edge["src"]].append(edge["dst"])
-        if edge["hops"] is not None:
-            ring[edge["src"]], hops = edge["nearest_alert"], edge["hops"]
-    reached = {}
-    while ring:
-        offers = sorted((alert, dst) for src, alert in ring.items() for dst in onward[src] if dst not in reached)
-        ring, hops = {acct: alert for alert, acct in reversed(offers)}, hops + 1
-        reached.update({acct: {"acct": acct, "hops": hops, "nearest_alert": alert} for acct, alert in ring.items()})
-    schema = pa.schema({"acct": pa.string(), "hops": pa.int32(), "nearest_alert": pa.string()})
-    return pa.Table.from_pylist(list(reached.values()), schema)
+    spark, best = linked.sparkSession, F.min("found").alias("found")
+    with temporary_tables(spark) as keep, temporary_folder(spark) as folder:
+        edges, answers = GrowingTable(f"{folder}/edges"), GrowingTable(f"{folder}/answers")
+        plain = edges.add(both_directions(linked).selectExpr("src", "dst", "1L AS length"))
+        nodes = keep(plain.groupBy(F.col("src").alias("acct")).agg(F.expr("count_if(src != dst) AS degree")))
+        alerted = with_alerted(nodes, alerts).where("alerted")
+        improved = answers.add(alerted.selectExpr("acct", "struct(0L AS hops, acct AS nearest_alert) AS found"))
+        shortcuts: DataFrame | None = None
+        for passes in count():
+            if improved.isEmpty():
+                break
+            if passes == _PLAIN_PASSES:
+                shortcuts = keep(_chain_links(plain, nodes))
+            if shortcuts is not None and not shortcuts.isEmpty():
+                shortcuts = keep(_doubled(shortcuts))
+                edges.add(shortcuts.select(plain.columns))
+            onward = lookup(edges.read(), improved.withColumnRenamed("acct", "src"), ["src"], "inner")
+            offer = "struct(found.hops + length AS hops, found.nearest_alert) AS found"
+            offers = onward.selectExpr("dst AS acct", offer).groupBy("acct").agg(best)
+            known = answers.read().toDF("other", "known")
+            improved = answers.add(offers.join(known, F.expr("acct = other AND known <= found"), "left_anti"))
+        found = nodes.join(answers.read().groupBy("acct").agg(best), "acct", "left")
+        return write_scratch(found.selectExpr("acct", "int(found.hops) AS hops", "found.nearest_alert"))
+
+
+def _chain_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges between accounts with two neighbours, as paths that know their ``second`` and ``penultimate`` one."""
+    inner = nodes.where("degree = 2").select("acct")
+    chained = join_both_ends(edges.where("src != dst"), inner.toDF("src"), inner.toDF("dst"), "left_semi")
+    return chained.selectExpr("src", "dst", "length", "dst AS second", "src AS penultimate")
+
+
+def _doubled(paths: DataFrame) -> DataFrame:
+    """Each path followed by the one that leaves its end without turning back. There is at most one such."""
+    onward = paths.toDF(*(f"next_{name}" for name in paths.columns))
+    joined = paths.join(onward, F.expr("dst = next_src AND penultimate != next_second"))
+    doubled = joined.selectExpr("src", "next_dst", "2 * length", "second", "next_penultimate").toDF(*paths.columns)
+    return doubled.where(F.col("length") <= _LONGEST_SHORTCUT)
+
+
+def surroundings(edges: DataFrame, seeds: DataFrame, radius: int, keep: Keep) -> DataFrame:
+    """Each ``acct`` within ``radius`` edges of the distinct ``seeds``, with its ``hops`` from the nearest one."""
+    reached = ring = keep(seeds.selectExpr("acct", "0 AS hops"))
+    for hops in range(1, radius + 1):
+        onward = lookup(edges, ring.selectExpr("acct AS src"), ["src"], "left_semi").selectExpr("dst AS acct")
+        ring = keep(onward.distinct().join(reached, "acct", "left_anti").withColumn("hops", F.lit(hops)))
+        reached = reached.union(ring)
+    return reached

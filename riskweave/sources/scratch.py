@@ -64,6 +64,25 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+class GrowingTable:
+    """A new table that a loop adds to. However many parts it has, it is read in one scan."""
+
+    def __init__(self, path: str) -> None:
+        self._path = path
+        self._parts: list[DataFrame] = []
+
+    def add(self, frame: DataFrame) -> DataFrame:
+        """Write more rows and return just those, as read back."""
+        self._parts.append(write_table(frame, f"{self._path}/{len(self._parts)}"))
+        return self._parts[-1]
+
+    def read(self) -> DataFrame:
+        """All rows so far."""
+        first = self._parts[0]
+        paths = (f"{self._path}/{number}" for number in range(len(self._parts)))
+        return first.sparkSession.read.schema(first.schema).parquet(*paths)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession) -> Iterator[str]:
     """Make a folder with a random name in the shared folder, and remove it when the ``with`` block ends."""

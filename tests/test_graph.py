@@ -4,14 +4,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskweave.operators.blocks import BLOCK_BYTES_SETTING, cut_into_blocks
+from riskweave.operators.blocks import BLOCK_BYTES_SETTING, HUB_SLOTS_SETTING, cut_into_blocks
 from riskweave.operators.connectivity import connected_components, nearest_alerts
 from riskweave.operators.graph import links
 from riskweave.operators.summaries import FAN_IN
-from riskweave.plans import graph
+from riskweave.plans import graph, scoring, scoring_sql
 from riskweave.session import sql_settings
 from tests.support.brute_force import distances_from, neighbor_sets
-from tests.support.compare import assert_rows, column
+from tests.support.compare import assert_matches_sql, assert_rows, column
 from tests.support.datasets import frame, raw_transfers
 
 
@@ -54,26 +54,49 @@ def test_hops_have_no_limit(spark):
     assert result.where("acct = '1500'").first().nearest_alert == "0000"
 
 
-def test_weighted_edges_carry_rows_one_way(spark, strained):
+def test_shortcuts_around_a_cycle_find_the_shorter_way(spark):
+    cycle = [(f"{number:02d}", f"{(number + 1) % 41:02d}") for number in range(41)]
+    result = nearest_alerts(links(raw_transfers(spark, [*cycle, ("07", "07")])), frame(spark, "alerts", [("00",)]))
+    assert column(result, "acct", "hops") == {f"{number:02d}": min(number, 41 - number) for number in range(41)}
+
+
+@pytest.mark.parametrize("hub_slots", ["2", "100"])
+def test_weighted_edges_carry_rows_one_way(spark, strained, hub_slots):
     generator = np.random.default_rng(0)
     weights = generator.integers(1, 5, (40, 40)) * (generator.random((40, 40)) < 0.2)
     edges = [(str(src), str(dst), int(weights[src, dst])) for src, dst in zip(*weights.nonzero())]
     edges = spark.createDataFrame([*edges, ("1", "unknown", 9), ("unknown", "2", 9)], ["src", "dst", "weight"])
     nodes = spark.range(40).selectExpr("string(id) AS acct", "double(id) AS value")
 
-    blocks = cut_into_blocks(nodes, edges, size=400, row_bytes=2000)
+    with sql_settings(spark, {HUB_SLOTS_SETTING: hub_slots}):
+        blocks = cut_into_blocks(nodes, edges, size=400, row_bytes=2000)
     blocks = blocks.exchange(lambda block: block.accounts["value"].to_numpy()[:, None])
     inflow = column(blocks.rows(lambda block: {"inflow": block.received[:, 0]}, "inflow double"), "value", "inflow")
     assert inflow == dict(enumerate(np.arange(40) @ weights))
 
 
-@pytest.mark.parametrize("hub", ["!first", "last"])
-def test_hub_costs_its_block_one_slot_per_block(spark, hub):
+@pytest.mark.parametrize(("hub", "block_bytes"), [("!first", 80_000), ("last", 8_000)])
+def test_hub_takes_no_more_slots_among_ten_times_the_blocks(spark, hub, block_bytes):
     spokes = spark.range(20_000).selectExpr("string(id) AS acct")
     star = links(spokes.select(F.lit(hub).alias("from_acct"), F.col("acct").alias("to_acct")))
-    with sql_settings(spark, {BLOCK_BYTES_SETTING: "80000"}):
+    with sql_settings(spark, {BLOCK_BYTES_SETTING: str(block_bytes), HUB_SLOTS_SETTING: "8"}):
         blocks = cut_into_blocks(spokes.union(frame(spark, "alerts", [(hub,)])), star, size=40_000, row_bytes=8)
     counted = blocks.exchange(lambda block: np.ones((len(block.accounts), 1)))
-    most_slots, most_neighbors = counted.summary(lambda b: [b.routes.bounds[-1], b.received.max()], np.maximum)
-    assert blocks.count > FAN_IN
-    assert (most_slots, most_neighbors) == (blocks.count + 1, 20_000)
+    extremes = counted.summary(lambda b: [b.routes.bounds[-1], b.received.max(), -b.received.min()], np.maximum)
+    assert blocks.count > FAN_IN * 80_000 / block_bytes
+    assert list(extremes) == [8 + 1, 20_000, -1]
+
+
+def test_relays_change_no_result(spark, awkward, strained):
+    with sql_settings(spark, {HUB_SLOTS_SETTING: "2"}):
+        assert_matches_sql(spark, awkward, scoring, scoring_sql, "neighbor_mean")
+
+
+def test_pinned_blocks_are_never_shuffled_again(spark):
+    nodes = spark.range(50).selectExpr("string(id) AS acct", "array(double(id)) AS features")
+    edges = spark.range(49).selectExpr("string(id) AS src", "string(id + 1) AS dst")
+    pinned = cut_into_blocks(nodes, edges, size=99, row_bytes=8, width=1).pin(lambda block: None).blocks
+    sums = pinned.exchange(lambda block: block.features).rows(lambda block: {"sum": block.received[:, 0]}, "sum double")
+    assert sums._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert column(sums, "acct", "sum")["20"] == 19 + 21
+    assert sums.sparkSession is spark and spark.conf.get("spark.sql.adaptive.enabled") == "true"

@@ -203,7 +203,7 @@ def test_feature_contribution_is_slope_times_value_for_an_isolated_account(spark
         assert row.value == pytest.approx(unscaled)
 
 
-def test_rescoring_changes_only_accounts_near_new_links(spark, strained, tmp_path):
+def test_rescoring_changes_only_accounts_near_new_links(spark, strained, tmp_path, monkeypatch):
     chain = [(f"{number:02d}", f"{number + 1:02d}") for number in range(19)]
     added = [("00", "10"), ("16", "15"), ("19", "unknown")]
     vectors = {f"{number:02d}": [number / 4, -1.0, number % 3] for number in range(20)}
@@ -211,6 +211,13 @@ def test_rescoring_changes_only_accounts_near_new_links(spark, strained, tmp_pat
 
     table = ScoreTable(spark, tmp_path)
     table.score_all(nodes, links(raw_transfers(spark, chain)), model)
+    entered = set()
+
+    def watched_score(needed, linked, model):
+        entered.update(row.acct for row in needed.collect())
+        return score(needed, linked, model)
+
+    monkeypatch.setattr("riskweave.network.rescoring.score", watched_score)
     changes = table.follow_new_links(nodes, links(raw_transfers(spark, chain + added)), model)
 
     old, new = (DenseGraph(vectors, pairs).probabilities(model.tensors) for pairs in (chain, chain + added))
@@ -218,6 +225,7 @@ def test_rescoring_changes_only_accounts_near_new_links(spark, strained, tmp_pat
     assert column(changes, "acct", "old_probability") == pytest.approx({acct: old[acct] for acct in affected})
     assert column(changes, "acct", "new_probability") == pytest.approx({acct: new[acct] for acct in affected})
     assert column(table.read(), "acct", "probability") == pytest.approx(new, abs=1e-12)
+    assert set(vectors) - entered == {"16", "17", "18", "19"}
 
 
 def test_dropout_halves_every_position_and_repeats(spark, given):
