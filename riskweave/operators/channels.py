@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +10,6 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.arithmetic import indicator, or_zero
 
-# Every channel becomes a feature of every account. Beyond this many, the column is taken to hold
-# something else, and the job fails instead of leaving any out.
-MAX_CHANNELS = 10_000
-
 _PREFIX, _SUFFIX = "channel_", "_sum"
 
 
@@ -28,11 +25,11 @@ def counted_channel(feature: str) -> str | None:
 
 
 def channel_vocabulary(transfers: DataFrame) -> list[str]:
-    """The distinct non-null channels in code point order. Case and spaces tell channels apart."""
-    found = transfers.select("channel_type").dropna().distinct().take(MAX_CHANNELS + 1)
-    if len(found) > MAX_CHANNELS:
-        raise ValueError(f"channel_type has more than {MAX_CHANNELS} values, too many to make a feature of each")
-    return sorted(row.channel_type for row in found)
+    """The distinct non-null channels in code point order. Case and spaces tell channels apart.
+
+    Each becomes a feature, so the list is no longer than one account's vector.
+    """
+    return sorted(row.channel_type for row in transfers.select("channel_type").dropna().distinct().collect())
 
 
 def with_channel_flags(transfers: DataFrame, channels: Sequence[str]) -> DataFrame:
@@ -78,4 +75,5 @@ def compare_channels(transfers: DataFrame, scaler_table: DataFrame) -> DataFrame
 
 
 def _listed(texts: Sequence[str]) -> Column:
-    return F.lit(list(texts)).cast("array<string>")
+    """A constant array. As JSON it reaches the JVM in one call, not one per element."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskweave.operators.skew import HotKeys
 from riskweave.operators.transfers import both_sides
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -16,10 +17,10 @@ _MERGE_GROUPS = 256
 
 
 def estimate_counterparties(transfers: DataFrame, log_entries: int = 12) -> DataFrame:
-    """Per account, estimates of its distinct receivers and senders, in one shuffle.
+    """Per account, estimates of its distinct receivers and senders.
 
     A sketch keeps the ``2 ** log_entries`` smallest hashes. Counts up to that are exact, and the
-    default's standard error beyond is 1.6%.
+    default's standard error beyond is 1.6%. A hub's sketches are merged in two levels, all others in one.
     """
 
     def estimate(name: str) -> Column:
@@ -27,25 +28,31 @@ def estimate_counterparties(transfers: DataFrame, log_entries: int = 12) -> Data
         return F.theta_sketch_estimate(F.theta_union(name, name, log_entries)).alias(name)
 
     sent, other = F.col("sent"), F.xxhash64("counterparty")
-    sketches = (
-        both_sides(transfers)
-        .groupBy("acct")
-        .agg(
-            F.theta_sketch_agg(F.when(sent, other), log_entries).alias("approx_to_accts"),
-            F.theta_sketch_agg(F.when(~sent, other), log_entries).alias("approx_from_accts"),
-        )
-    )
-    return sketches.select("acct", estimate("approx_to_accts"), estimate("approx_from_accts"))
+    counted = {"approx_to_accts": F.when(sent, other), "approx_from_accts": F.when(~sent, other)}
+    sketched = [F.theta_sketch_agg(value, log_entries).alias(name) for name, value in counted.items()]
+    merged = [F.theta_union_agg(name, log_entries).alias(name) for name in counted]
+
+    sides = both_sides(transfers)
+    hot = HotKeys.find(sides, ["acct"]).is_hot()
+    hubs = _with_merge_group(sides.where(hot)).groupBy("acct", "part").agg(*sketched).groupBy("acct").agg(*merged)
+    return sides.where(~hot).groupBy("acct").agg(*sketched).union(hubs).select("acct", *map(estimate, counted))
 
 
-def estimate_amount_quantiles(transfers: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per channel, the ``QUANTILES`` of its amounts, each off by at most ``1 / accuracy`` in rank."""
-    cuts = F.percentile_approx("amount", list(QUANTILES.values()), accuracy)
-    return (
-        transfers.where("amount IS NOT NULL")
+def estimate_amount_quantiles(transfers: DataFrame, accuracy: int = 16_384) -> DataFrame:
+    """Per channel, the ``QUANTILES`` of its amounts, from KLL sketches (Karnin, Lang and Liberty, 2016).
+
+    Up to ``accuracy`` amounts they are exact. Beyond that they vary a little from run to run, and 99 of 100
+    are off by less than ``3 / accuracy`` in rank.
+    """
+    merged = (
+        _with_merge_group(transfers.where("amount IS NOT NULL"))
+        .groupBy("channel_type", "part")
+        .agg(F.count("*").alias("txns"), F.expr(f"kll_sketch_agg_double(amount, {accuracy}) AS sketch"))
         .groupBy("channel_type")
-        .agg(F.count("*").alias("txns"), *(cuts[position].alias(name) for position, name in enumerate(QUANTILES)))
+        .agg(F.sum("txns").alias("txns"), F.expr(f"kll_merge_agg_double(sketch, {accuracy}) AS sketch"))
     )
+    cuts = (f"kll_sketch_get_quantile_double(sketch, {rank}d) AS {name}" for name, rank in QUANTILES.items())
+    return merged.selectExpr("channel_type", "txns", *cuts)
 
 
 def estimate_hubs(transfers: DataFrame, share: float = 0.005, error: float = 0.0005) -> DataFrame:
@@ -56,9 +63,7 @@ def estimate_hubs(transfers: DataFrame, share: float = 0.005, error: float = 0.0
     """
     # A frequent-items sketch with m counters is off by at most 3.5 / m of its input.
     counters, most = math.ceil(3.5 / error), math.ceil(1 / (share - 2 * error))
-    sides = both_sides(transfers).selectExpr(
-        "if(sent, 'sender', 'receiver') AS side", "acct", f"spark_partition_id() % {_MERGE_GROUPS} AS part"
-    )
+    sides = _with_merge_group(both_sides(transfers).selectExpr("if(sent, 'sender', 'receiver') AS side", "acct"))
     merged = (
         sides.groupBy("side", "part")
         .agg(F.expr(f"approx_top_k_accumulate(acct, {counters}) AS sketch"), F.count("*").alias("txns"))
@@ -67,3 +72,7 @@ def estimate_hubs(transfers: DataFrame, share: float = 0.005, error: float = 0.0
     )
     frequent = f"inline(approx_top_k_estimate(sketch, {most})) AS (acct, approx_txns)"
     return merged.selectExpr("side", frequent, "total_txns").where(f"approx_txns >= total_txns * {share - error}d")
+
+
+def _with_merge_group(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("part", F.spark_partition_id() % _MERGE_GROUPS)

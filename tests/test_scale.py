@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from riskweave.operators.channels import channel_counts, channel_vocabulary, with_channel_flags
 from riskweave.operators.ordering import number_rows
+from riskweave.operators.sketches import estimate_counterparties
 from riskweave.operators.skew import HotKeys, lookup
 from riskweave.plans import features, graph, monitoring, training, transfers
 from riskweave.session import sql_settings
@@ -62,3 +64,15 @@ def test_rows_are_numbered_across_partitions(spark):
     with sql_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         numbered = number_rows(rows, [F.desc("lopsided")], "number")
     assert numbered.where("number = 4999 - id").count() == 5000
+
+
+def test_any_number_of_channels_is_encoded(spark):
+    rows = spark.range(10_001).selectExpr("'a' AS from_acct", "lpad(id, 5, '0') AS channel_type")
+    channels = channel_vocabulary(rows)
+    assert with_channel_flags(rows.where("channel_type = '10000'"), channels).first()[-1] == [0] * 10_000 + [1]
+    assert channel_counts(rows, channels).first().channel_counts == [1] * 10_001
+
+
+def test_hub_sketches_merged_in_two_levels_keep_their_error(spark, strained):
+    rows = spark.range(60_000, numPartitions=20).selectExpr("'hub' AS from_acct", "string(id % 50000) AS to_acct")
+    assert estimate_counterparties(rows).where("acct = 'hub'").first()[1:] == (pytest.approx(50_000, rel=0.05), 0)
