@@ -8,6 +8,7 @@ readable, also on object stores. One writer at a time may use a store.
 from __future__ import annotations
 
 import json
+import math
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -15,17 +16,23 @@ from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskweave.operators.skew import estimated_bytes
 from riskweave.sources.files import Folder
 from riskweave.sources.scratch import write_table
 
 COMPACT_EVERY = 16
 
+# The session setting for the size of a bucket of a compacted table, and its default.
+BUCKET_BYTES_SETTING = "spark.riskweave.bucketBytes"
+BUCKET_BYTES = 64 * 2**20
+
 _MARKERS = "_commits"
 _DETAILS = "details.json"
 _VERSION = "_commit"
+_BUCKET_OF = "bucket_of_"
 _TAG = re.compile(r"[A-Za-z0-9_-]+")
 
 # A commit replaces all tables, adds changed rows, or adds rows and rewrites the keyed tables whole.
@@ -49,7 +56,8 @@ class Store:
 
     A table listed in ``keys`` is upserted by those columns: an update writes only the changed rows,
     readers take the newest row per key, and every ``compact_every`` commits the table is rewritten
-    whole. An update appends to any other table. Every commit writes all of a store's tables.
+    whole, into buckets by its first key column. An update appends to any other table.
+    Every commit writes all of a store's tables.
     """
 
     def __init__(
@@ -77,6 +85,12 @@ class Store:
         rows = self._all_rows(table)
         return _newest(rows, self.keys[table]).drop(_VERSION) if table in self.keys else rows
 
+    def read_matching(self, table: str, wanted: DataFrame) -> DataFrame:
+        """The current rows of a keyed table whose first key column is in ``wanted``. Only their buckets are read."""
+        wanted = wanted.select(self.keys[table][0])
+        rows = self._all_rows(table, wanted).join(wanted, wanted.columns, "left_semi")
+        return _newest(rows, self.keys[table]).drop(_VERSION)
+
     def path_of(self, table: str) -> str:
         """Where the newest commit put a table."""
         return f"{self._folder.path}/{self._since(_REPLACE)[-1].name}/{table}"
@@ -125,9 +139,18 @@ class Store:
         start = max((index for index, version in enumerate(versions) if version.kind in kinds), default=0)
         return versions[start:]
 
-    def _all_rows(self, table: str) -> DataFrame:
+    def _all_rows(self, table: str, wanted: DataFrame | None = None) -> DataFrame:
         versions = self._since(_REPLACE, _COMPACT) if table in self.keys else self._since(_REPLACE)
-        return self.spark.read.parquet(*(f"{self._folder.path}/{version.name}/{table}" for version in versions))
+        paths = [f"{self._folder.path}/{version.name}/{table}" for version in versions]
+        if table not in self.keys or versions[0].kind != _COMPACT:
+            return self.spark.read.parquet(*paths)
+        rows = self.spark.read.parquet(paths[0])
+        if (bucket := rows.columns[-1]).startswith(_BUCKET_OF):
+            if wanted is not None:
+                touched = wanted.select(_bucket(wanted.columns[0], int(bucket.removeprefix(_BUCKET_OF)))).distinct()
+                rows = rows.where(F.col(bucket).isin([number for (number,) in touched.collect()]))
+            rows = rows.drop(bucket)
+        return rows.unionByName(self.spark.read.parquet(*paths[1:])) if paths[1:] else rows
 
 
 @dataclass
@@ -146,9 +169,26 @@ class Commit:
         if table not in self.keys:
             return write_table(rows, path)
         rows = rows.withColumn(_VERSION, F.lit(self.number).cast("bigint"))
-        if table in self.carried:
-            rows = _newest(rows.unionByName(self.carried[table]), self.keys[table])
-        return write_table(rows, path).where(F.col(_VERSION) == self.number).drop(_VERSION)
+        if table not in self.carried:
+            return write_table(rows, path).drop(_VERSION)
+        rows = write_table(rows, f"{path}-changes")
+        _write_buckets(rows.unionByName(self.carried[table]), self.keys[table], path)
+        return rows.drop(_VERSION)
+
+
+def _write_buckets(versions: DataFrame, key: Sequence[str], path: str) -> None:
+    """Write the newest row per key, with a folder per bucket. The folders' names tell how many buckets there are."""
+    bucket_bytes = int(versions.sparkSession.conf.get(BUCKET_BYTES_SETTING, str(BUCKET_BYTES)))
+    buckets, rows = math.ceil(estimated_bytes(versions) / bucket_bytes), _newest(versions, key)
+    if buckets < 2 or versions.isEmpty():
+        rows.write.parquet(path)
+    else:
+        name = f"{_BUCKET_OF}{buckets}"
+        rows.withColumn(name, _bucket(key[0], buckets)).hint("rebalance", name).write.partitionBy(name).parquet(path)
+
+
+def _bucket(column: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(buckets))
 
 
 def _newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:

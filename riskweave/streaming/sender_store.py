@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.arithmetic import or_zero
 from riskweave.functions.moments import Pooling
-from riskweave.sources.store import Commit, Store
+from riskweave.sources.scratch import write_scratch
+from riskweave.sources.store import Store
 
 # What is kept per sender, as aggregates of one delivery. A point is a transfer with amount and date.
 _MOMENTS = {
@@ -31,12 +32,13 @@ class SenderStore:
     """Mergeable statistics per sender, and the payees and dates that each has used."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._store = Store(spark, path, {"senders": ["acct"]})
+        seen = {table: ["acct", column] for table, column in _DISTINCT.values()}
+        self._store = Store(spark, path, {"senders": ["acct"], **seen})
 
     def merge(self, transfers: DataFrame, delivery: str) -> bool:
         """Merge a named delivery, unless it was merged before; return whether it was new.
 
-        Only its senders are written. A stop during the merge leaves the earlier state in place.
+        Only its senders are read and written. A stop during the merge leaves the earlier state in place.
         """
         if self._store.has(delivery):
             return False
@@ -45,12 +47,19 @@ class SenderStore:
             *(F.expr(f"coalesce({aggregate}, 0) AS {name}") for name, aggregate in _MOMENTS.items()),
             *(F.expr(f"{end}({value}) AS {end}_{name}") for name, value in _RANGES.items() for end in ("min", "max")),
         )
+        delivered = senders = write_scratch(senders)
+        resumed = self._store.exists()
         with self._store.update(delivery) as commit:
             for name, (table, column) in _DISTINCT.items():
-                unseen = self._add_unseen(commit, table, rows.select("acct", column).distinct().dropna())
+                unseen = rows.select("acct", column).distinct().dropna()
+                if resumed:
+                    unseen = unseen.join(self._store.read_matching(table, delivered), unseen.columns, "left_anti")
+                unseen = commit.write(table, unseen)
                 senders = senders.join(unseen.groupBy("acct").agg(F.count("*").alias(name)), "acct", "left")
             senders = senders.fillna(0, list(_DISTINCT))
-            commit.write("senders", _pool(self._store.read("senders"), senders) if self._store.exists() else senders)
+            if resumed:
+                senders = _pool(self._store.read_matching("senders", delivered), senders)
+            commit.write("senders", senders)
         return True
 
     def features(self) -> DataFrame:
@@ -68,11 +77,6 @@ class SenderStore:
             "if(min_point_day < max_point_day, day_amount_scatter / day_scatter, 0) AS amt_trend",
         )
 
-    def _add_unseen(self, commit: Commit, table: str, values: DataFrame) -> DataFrame:
-        if self._store.exists():
-            values = values.join(self._store.read(table), values.columns, "left_anti")
-        return commit.write(table, values)
-
 
 def _pool(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The delivered senders, with their stored statistics merged in."""

@@ -31,13 +31,15 @@ class AmountZScores(StreamJob):
         return transfers.where("amount IS NOT NULL").select("txn_id", "from_acct", "amount")
 
     def write(self, batch: DataFrame, commit: Commit) -> None:
-        scores, history = score_in_order(batch, self.store.read("history") if self.store.exists() else None)
+        senders = batch.select("from_acct").distinct()
+        stored = self.store.read_matching("history", senders) if self.store.exists() else None
+        scores, history = score_in_order(batch, stored)
         commit.write("history", history)
         commit.write("result", scores)
 
 
 def score_in_order(amounts: DataFrame, history: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Score ``(txn_id, from_acct, amount)`` rows; return the scores and the new history of their senders.
+    """Score ``(txn_id, from_acct, amount)`` rows against their senders' history; return the scores and the new one.
 
     Range partitions cut a busy sender's rows into consecutive segments. What precedes a row is then the
     stored history, the moments of the earlier segments, and the earlier rows of its own segment.
@@ -49,7 +51,7 @@ def score_in_order(amounts: DataFrame, history: DataFrame | None = None) -> tupl
         F.max("txn_id").alias("last_txn_id"),
     )
     if history is not None:
-        stored = history.join(segments, "from_acct", "left_semi").withColumn("segment", F.lit(_STORED_SEGMENT))
+        stored = history.withColumn("segment", F.lit(_STORED_SEGMENT))
         segments = materialize(segments.unionByName(stored, allowMissingColumns=True))
 
     in_turn = Window.partitionBy("from_acct").orderBy("segment")
