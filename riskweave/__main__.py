@@ -7,6 +7,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import fields
 
+from riskweave.functions.parsing import DAY_NUMBERS, ISO_DATE
 from riskweave.network.training import TrainingSettings
 from riskweave.operators.scoring import THRESHOLD
 from riskweave.plans.workflow import STAGES, InputFiles, Workflow
@@ -19,14 +20,14 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     parser.add_argument("--skip", nargs="+", choices=STAGES, default=[], help="stages whose earlier output to reuse")
     parser.add_argument("--resume", action="store_true", help="continue the stopped training run in the folder")
     parser.add_argument("--threshold", type=float, default=THRESHOLD, help="probability above which the label is 1")
+    parser.add_argument("--submission", help="CSV file to write the labels to; a rerun replaces it")
 
     inputs = parser.add_argument_group("input files")
     inputs.add_argument("--transfers", required=True, help="CSV of transfers")
     inputs.add_argument("--registrations", help="CSV of registered payees; without it, no payee is registered")
     inputs.add_argument("--alerts", help="CSV of alerted accounts, for training")
     inputs.add_argument("--targets", help="CSV of accounts to label, for scoring")
-    inputs.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
-    inputs.add_argument("--day-numbers", action="store_true", help="txn_date holds day numbers instead of dates")
+    inputs.add_argument("--date-format", default=ISO_DATE, help=f"of txn_date, such as dd/MM/yyyy or {DAY_NUMBERS}")
 
     training = parser.add_argument_group("training")
     for field in fields(TrainingSettings):
@@ -45,7 +46,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("riskweave").setLevel(logging.INFO)
     spark = build_session()
     spark.sparkContext.setLogLevel(spark.conf.get("spark.log.level", None) or "WARN")
-    Workflow(spark, inputs, options.folder, settings, options.threshold).run(options.skip, options.resume)
+    workflow = Workflow(spark, inputs, options.folder, settings, options.threshold, options.submission)
+    workflow.run(options.skip, options.resume)
 
 
 if __name__ == "__main__":

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,12 +15,44 @@ DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 TIME_PATTERN = r"\A(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]\z"
 NUMBER_PATTERN = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
+# The default date format, the name of the one that counts days, and the day that it calls 1 unless told otherwise.
+ISO_DATE = "yyyy-MM-dd"
+DAY_NUMBERS = "day-numbers"
+DAY_ONE = date(1970, 1, 1)
+
+# What each field of a date format matches.
+_DATE_FIELDS = {
+    "yyyy": "(?<year>[0-9]{4})",
+    "MM": "(?<month>[0-9]{2})",
+    "dd": "(?<day>[0-9]{2})",
+    "HH": "(?:[01][0-9]|2[0-3])",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
+}
+
 
 def calendar_date(text: Column) -> Column:
     """The date, if the text is a real one written exactly ``yyyy-MM-dd``."""
     return F.when(text.rlike(DATE_PATTERN), text.try_cast("date"))
 
 
+def spelled_date(text: Column, date_format: str, day_one: date = DAY_ONE) -> Column:
+    """The date, if the text is a real one written exactly in the given format. Time zones play no role.
+
+    A format has the fields ``yyyy``, ``MM`` and ``dd``, maybe ``HH``, ``mm`` and ``ss``, and other characters that
+    stand for themselves. ``DAY_NUMBERS`` means integers instead, of which ``day_one`` is 1.
+    """
+    if date_format == DAY_NUMBERS:
+        days = F.when(text.rlike(r"\A-?[0-9]{1,7}\z"), text.try_cast("int") - 1)
+        in_calendar = days.between((date.min - day_one).days, (date.max - day_one).days)
+        return F.when(in_calendar, F.date_add(F.lit(day_one), days))
+    parts = [part for part in re.split(f"({'|'.join(_DATE_FIELDS)})", date_format) if part]
+    if any(parts.count(field) != 1 for field in ("yyyy", "MM", "dd")):
+        raise ValueError(f"the date format {date_format!r} is not {DAY_NUMBERS!r} and needs yyyy, MM and dd once each")
+    pattern = r"\A" + "".join(_DATE_FIELDS.get(part, rf"\Q{part}\E") for part in parts) + r"\z"
+    return F.when(text.rlike(pattern), calendar_date(F.regexp_replace(text, pattern, "${year}-${month}-${day}")))
+
+
 def hour_of_day(text: Column) -> Column:
     """The hour of a time written exactly ``H:m:s``, from 0:0:0 to 23:59:59."""
     return F.when(text.rlike(TIME_PATTERN), F.substring_index(text, ":", 1).try_cast("int"))

@@ -76,8 +76,11 @@ def score(nodes: DataFrame, linked: DataFrame, model: RiskModel) -> DataFrame:
     return score_rows(forward(input_blocks(nodes, linked, model.input_width), model.scoring_layers()))
 
 
-def input_blocks(nodes: DataFrame, linked: DataFrame, width: int | None = None) -> Blocks:
-    """Blocks with each account's ``degree`` and ``inputs``: its neighbours' mean, then its own features."""
+def input_blocks(nodes: DataFrame, linked: DataFrame, width: int | None = None, copies: int = 1) -> Blocks:
+    """Blocks with each account's ``degree`` and ``inputs``: its neighbours' mean, then its own features.
+
+    They are small enough to run ``copies`` of the network side by side.
+    """
     accounts, shortest, longest = nodes.selectExpr("count(*)", "min(size(features))", "max(size(features))").first()
     if shortest != longest:
         raise ValueError(f"the stored vectors differ in length, from {shortest} to {longest}")
@@ -85,7 +88,7 @@ def input_blocks(nodes: DataFrame, linked: DataFrame, width: int | None = None)
         raise ValueError(f"the model takes {width} features, but the stored vectors have {longest}")
     width = width or longest or 0
     linked, link_count = materialize_counted(linked)
-    blocks = cut_into_blocks(nodes, linked, accounts + link_count, 8 * max(width, HIDDEN_WIDTH), width)
+    blocks = cut_into_blocks(nodes, linked, accounts + link_count, 8 * max(width, copies * HIDDEN_WIDTH), width)
     return blocks.exchange(_share_features).then(_set_inputs)
 
 

@@ -80,16 +80,23 @@ _MAX_INLINE_CHANNELS = 40
 _MAX_INLINE_DAYS = 1280
 
 
-def feature_table(transfers: DataFrame, registrations: DataFrame, channels: Sequence[str] | None = None) -> DataFrame:
+def feature_table(
+    transfers: DataFrame,
+    registrations: DataFrame,
+    channels: Sequence[str] | None = None,
+    outline: DataFrame | None = None,
+) -> DataFrame:
     """All unscaled features of every account that sends or receives; a missing value is 0.
 
-    ``channel_counts`` covers ``channels``, by default all that occur, and lists them in its metadata.
+    ``channel_counts`` covers ``channels``, by default all that occur, and lists them in its metadata. A caller
+    that already has the transfers' distinct ``txn_date`` and ``channel_type`` saves a pass by giving that ``outline``.
     """
-    outline = transfers.select("txn_date", "channel_type")
-    if channels is None:
-        # One pass over the transfers then serves both the vocabulary and the period.
-        outline = materialize(outline.distinct())
-        channels = channel_vocabulary(outline)
+    if outline is None:
+        outline = transfers.select("txn_date", "channel_type")
+        if channels is None:
+            # One pass over the transfers then serves both the vocabulary and the period.
+            outline = materialize(outline.distinct())
+    channels = channel_vocabulary(outline) if channels is None else channels
     period = Period.of(outline)
     flagged = flag_registered(transfers, registrations, period)
     pairs = materialize(pair_totals(flagged, F.sum("is_registered_txn").alias("registered")))

@@ -33,6 +33,12 @@ def validity_windows(registrations: DataFrame, period: Period) -> DataFrame:
     )
 
 
+def started_by(registrations: DataFrame, day: int) -> DataFrame:
+    """The registrations, unchanged, whose ``start_day`` in ``validity_windows`` is at most a day number."""
+    start = whole_number(F.col("start_date"))
+    return registrations.where(F.when(start >= 1, start).otherwise(OPEN_START) <= day)
+
+
 def covered_spans(registrations: DataFrame, period: Period) -> DataFrame:
     """The days of the period on which each pair is registered, as spans that do not overlap.
 

@@ -7,6 +7,7 @@ result of that function.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -97,6 +98,10 @@ class Period:
         """The period from the earliest to the latest valid date."""
         return cls(*date_bounds(transfers).select(F.unix_date("first_date"), "last_day").first())
 
+    def number_of(self, day: date) -> int:
+        """The day number of a date, which may lie outside the period."""
+        return (day - date(1970, 1, 1)).days - (self.origin or 0) + 1
+
     def open_ended(self) -> Period:
         """The same day 1 with no last day, for transfers that have yet to arrive."""
         return Period(self.origin, CALENDAR_DAYS)

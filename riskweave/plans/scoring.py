@@ -5,21 +5,35 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskweave.network.activation import Dropout, activate
+from riskweave.network.importance import feature_importance
 from riskweave.network.inference import apply_layer, embed, neighbor_means, normalize_first_layer, score
 from riskweave.network.investigation import explain_scores, riskiest_unalerted
-from riskweave.operators.channels import channel_feature, channel_vocabulary
+from riskweave.operators.channels import compare_channels
 from riskweave.operators.features import standardized_features
-from riskweave.operators.labels import SEED, VALIDATION, positive_weight, training_counts, with_label, with_split
+from riskweave.operators.labels import (
+    SEED,
+    VALIDATION,
+    positive_weight,
+    training_counts,
+    with_alerted,
+    with_label,
+    with_split,
+)
 from riskweave.operators.metrics import evaluate, log_loss, sweep_thresholds
+from riskweave.operators.profiles import pair_totals
+from riskweave.operators.rings import find_rings
 from riskweave.operators.scoring import classify, label_counts, label_targets
-from riskweave.sources.scratch import materialize, scratch_path
+from riskweave.sources.scratch import materialize, scratch_path, write_scratch
 from riskweave.sources.store import Store
 from riskweave.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
+_CHANNELS_IN_WARNING = 50
+
 
 def neighbor_mean(spark: SparkSession, folder: str) -> DataFrame:
     """The mean feature vector of each account's counterparties."""
@@ -67,9 +81,9 @@ def score_fresh_transfers(spark: SparkSession, folder: str, output: str | None =
     names = tables.scaler.names
     if tables.model.input_width != len(names):
         raise ValueError(f"the model takes {tables.model.input_width} features, but the saved list has {len(names)}")
-    unsaved = [channel for channel in channel_vocabulary(tables.transfers) if channel_feature(channel) not in names]
-    if unsaved:
-        logger.warning("the saved feature list lacks these channels: %s", unsaved)
+    unsaved = materialize(compare_channels(tables.transfers, tables.saved_scaler).where("status = 'new'"))
+    if busiest := [row.channel for row in unsaved.orderBy(F.desc("txns"), "channel").take(_CHANNELS_IN_WARNING)]:
+        logger.warning("the saved feature list lacks %d channels, the busiest being %s", unsaved.count(), busiest)
     nodes = materialize(standardized_features(tables.transfers, tables.registrations, tables.scaler))
     scores = score(nodes, tables.links, tables.model).select("acct", "probability", classify().alias("label"))
     return _save(scores, "scores", output)
@@ -110,6 +124,23 @@ def explain_flagged_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return explain_scores(tables.saved_features, tables.links, tables.model, tables.scaler)
 
 
+def model_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """What the saved model loses without each feature; see ``feature_importance``."""
+    tables = Tables(spark, folder)
+    nodes = materialize(with_split(with_label(tables.saved_features, tables.alerts)))
+    changes = feature_importance(nodes, tables.links, tables.model, positive_weight(*training_counts(nodes)))
+    return tables.saved_scaler.select("feature_name", "feature_pos").join(changes, "feature_pos").drop("feature_pos")
+
+
+def suspect_rings(spark: SparkSession, folder: str) -> DataFrame:
+    """The rings of alerted or flagged accounts that pass money round, and what enters and leaves at each member."""
+    tables = Tables(spark, folder)
+    suspects = _scores(tables).where(classify() == 1).select("acct").union(tables.alerts.select("acct"))
+    members = find_rings(pair_totals(tables.transfers), write_scratch(suspects.dropna().distinct()))
+    flows = ("sent_inside", "sent_outside", "received_outside")
+    return with_alerted(members, tables.alerts).select("acct", "ring", "ring_size", "alerted", *flows)
+
+
 def _scores(tables: Tables) -> DataFrame:
     return score(tables.saved_features, tables.links, tables.model).drop("degree")
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
+from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -44,3 +47,39 @@ class Folder:
 
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+class File:
+    """One file on local disk, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._jvm, self._settings = spark._jvm, spark._jsc.hadoopConfiguration()
+        self._location = getattr(self._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._files = self._location.getFileSystem(self._settings)
+        self.path = self._location.toString()
+
+    @classmethod
+    def at_uri(cls, spark: SparkSession, uri: str) -> File:
+        """The file that Spark lists under a percent-encoded name."""
+        return cls(spark, unquote(uri))
+
+    def exists(self) -> bool:
+        return self._files.exists(self._location)
+
+    def size(self) -> int:
+        return self._files.getFileStatus(self._location).getLen()
+
+    def head(self, size: int) -> bytes:
+        """The first bytes, unpacked if the file's name says that it is compressed."""
+        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)
+        codec, raw = codecs.getCodec(self._location), self._files.open(self._location)
+        with closing(raw if codec is None else codec.createInputStream(raw)) as stream:
+            return bytes(stream.readNBytes(size))
+
+    def write(self, start: str, parts: Sequence[File]) -> None:
+        """Make the file hold some text followed by the bytes of other files, which never pass through Python."""
+        with closing(self._files.create(self._location, True)) as target:
+            target.write(bytearray(start.encode()))
+            for part in parts:
+                with closing(part._files.open(part._location)) as source:
+                    source.transferTo(target)

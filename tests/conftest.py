@@ -33,6 +33,8 @@ def strained(spark):
 @pytest.fixture(scope="session")
 def given():
     """Open a data set of TEST_DATA_DIR by name."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=2)
     return lambda name: DataSet(str(Path(os.environ["TEST_DATA_DIR"]) / name))
 
 

@@ -3,6 +3,7 @@
 import random
 from dataclasses import dataclass
 from datetime import date, timedelta
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -34,6 +35,7 @@ SCHEMAS = {
     "transfer_files": {"file_id": _LONG, "csv_text": _TEXT},
     "registrations": {"from_acct": _TEXT, "to_acct": _TEXT, "start_date": _TEXT, "end_date": _TEXT},
     "alerts": {"acct": _TEXT},
+    "dated_alerts": {"alert_id": _LONG, "acct": _TEXT, "alert_date": _TEXT},
     "targets": {"row_id": _LONG, "acct": _TEXT},
     "saved_features": {"acct": _TEXT, "features": _FLOATS},
     "saved_scaler": {"feature_name": _TEXT, "feature_pos": _LONG, "mean_value": _DOUBLE, "scale_value": _DOUBLE},
@@ -75,8 +77,9 @@ class DataSet:
 
     def sql(self, statement):
         with duckdb.connect() as connection:
-            for table in SCHEMAS:
-                connection.register(table, pq.read_table(f"{self.folder}/{table}.parquet"))
+            for path in Path(self.folder).glob("*.parquet"):
+                if path.stem in statement:
+                    connection.register(path.stem, pq.read_table(path))
             return connection.sql(statement).to_arrow_table()
 
     def pairs(self):
@@ -138,6 +141,7 @@ def awkward_tables(seed=1):
         "transfer_files": [(10 * number, text) for number, text in enumerate(DELIVERED_FILES)],
         "registrations": registrations + registrations[:10],
         "alerts": [(acct,) for acct in [*alerted, *alerted[:5], None, None, "ghost"]],
+        "dated_alerts": [],
         "targets": [(3 * row, acct) for row, acct in enumerate([*draw.sample(known, 60), *[HUB] * 30, None, "ghost"])],
         "saved_features": _awkward_vectors(seed, [*known, "idle-1", "idle-2"], alerted, len(names)),
         "saved_scaler": [

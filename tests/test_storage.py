@@ -1,21 +1,27 @@
 """CSV files, stores and scratch space. All file contents here are made up."""
 
+import gzip
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from riskweave.functions.parsing import DAY_NUMBERS
 from riskweave.network.model import RiskModel
+from riskweave.operators.features import feature_table
 from riskweave.operators.scaling import Scaler
 from riskweave.operators.transfers import TRANSFER_COLUMNS, Period, parse_transfers, with_day_index
 from riskweave.session import sql_settings
-from riskweave.sources.csv_files import CsvReader, write_csv
+from riskweave.sources.csv_files import CsvReader, write_csv, write_csv_file
+from riskweave.sources.exports import CombinedExports, Export
 from riskweave.sources.feature_store import FeatureStore
 from riskweave.sources.model_store import ModelStore
-from riskweave.sources.scratch import SHARED_FOLDER_SETTING, scratch_path, shared_folder
-from riskweave.sources.store import Store
+from riskweave.sources.scratch import SHARED_FOLDER_SETTING, scratch_path, shared_folder, temporary_folder
+from riskweave.sources.store import BUCKET_BYTES_SETTING, Store
 from tests.support.compare import column
 from tests.support.datasets import ODD_IDS, frame
 
@@ -37,15 +43,44 @@ def test_columns_are_matched_by_name_and_ids_stay_text(spark, tmp_path):
 def test_dates_may_be_day_numbers(spark, tmp_path):
     lines = (f"a,b,1,{day},," for day in (5, 6, 9, "soon", 10**12))
     path = written(tmp_path / "transfers.csv", ",".join(TRANSFER_COLUMNS), *lines)
-    transfers = parse_transfers(CsvReader(spark, day_numbers=True).transfers(path))
+    transfers = parse_transfers(CsvReader(spark, DAY_NUMBERS).transfers(path))
     assert [row.day_idx for row in with_day_index(transfers, Period.of(transfers)).collect()] == [1, 2, 5, None, None]
 
 
-@pytest.mark.parametrize(("multiline", "ids"), [(False, [*ODD_IDS, '"', "null", "acct"]), (True, [*ODD_IDS, "a\nb"])])
-def test_odd_ids_survive_the_files(spark, tmp_path, multiline, ids):
-    rows = list(enumerate([*ids, " ", None]))
-    write_csv(frame(spark, "targets", rows), str(tmp_path / "targets"))
-    assert sorted(CsvReader(spark, multiline).targets(str(tmp_path / "targets")).collect()) == rows
+def test_exports_are_read_each_in_its_own_format(spark, tmp_path):
+    spellings = ["2024-03-17", "17/03/2024", "30/02/2024", "2024.03.10 02:30", "2024.03.10 24:00", "-1", "20240317"]
+    lines = [f"{number},a,b,1e3,{spelling},," for number, spelling in enumerate(spellings)]
+    header = ",".join(["txn_id", *TRANSFER_COLUMNS])
+    path = written(tmp_path / "export.csv", header, *lines, "9,,b,1,2001-01-01,,")
+    formats = [(), ("dd/MM/yyyy",), ("yyyy.MM.dd HH:mm",), (DAY_NUMBERS, date(2024, 1, 1))]
+    combined = CombinedExports(spark, tmp_path / "combined")
+    with sql_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        combined.load([*(Export(path, *given) for given in formats), Export(written(tmp_path / "empty.csv", header))])
+    dated = combined.transfers().dropna(subset="txn_date").select("export_no", "date_text", "txn_date", "day_idx")
+    assert sorted(dated.collect()) == [
+        (0, "2024-03-17", date(2024, 3, 17), 79),
+        (1, "17/03/2024", date(2024, 3, 17), 79),
+        (2, "2024.03.10 02:30", date(2024, 3, 10), 72),
+        (3, "-1", date(2023, 12, 30), 1),
+    ]
+    counts = sorted(combined.report().select("export_no", "transfers", "undated", "dropped").collect())
+    assert counts == [*((number, 7, 6, 1) for number in range(4)), (4, 0, 0, 0)]
+    table = feature_table(parse_transfers(combined.transfers()), CsvReader(spark).registrations(None))
+    assert column(table, "acct", "account_lifespan_days") == {"a": 78, "b": 0}
+
+
+@pytest.mark.parametrize("split_bytes", ["20", "1000000"])
+def test_odd_ids_survive_the_files(spark, tmp_path, split_bytes):
+    rows = list(enumerate([*ODD_IDS, '"', "null", "acct", "a\nb", " ", None]))
+    write_csv(frame(spark, "targets", rows), str(tmp_path / "the targets"))
+    with sql_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert sorted(CsvReader(spark).targets(str(tmp_path / "the targets")).collect()) == rows
+
+
+def test_null_accounts_survive_a_file_of_one_column(spark, tmp_path):
+    accounts = [None, "a", None, None, "a", None]
+    write_csv(frame(spark, "alerts", [(acct,) for acct in accounts]).coalesce(1), str(tmp_path / "targets"))
+    assert sorted(CsvReader(spark).targets(str(tmp_path / "targets")).collect()) == list(enumerate(accounts))
 
 
 def test_targets_without_row_ids_are_numbered_in_file_order(spark, tmp_path):
@@ -63,11 +98,45 @@ def test_missing_files_and_columns_fail_clearly(spark, tmp_path):
         CsvReader(spark).registrations(written(tmp_path / "short.csv", "from_acct,to_acct"))
 
 
-def test_files_with_different_headers_are_not_read_by_position(spark, tmp_path):
-    written(tmp_path / "a.csv", "acct,note", "1,x")
-    written(tmp_path / "b.csv", "note,acct", "y,2")
-    with pytest.raises(JOB_FAILURE):
-        CsvReader(spark).accounts(str(tmp_path)).collect()
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    written(tmp_path / "a [1] 100%.csv", "acct,note", "1,x")
+    written(tmp_path / "b.csv", "", "note,acct\r", "y,2\r", "")
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"x,y,acct\n,,3"))
+    (tmp_path / "d.csv").touch()
+    assert sorted(row.acct for row in CsvReader(spark).accounts(str(tmp_path)).collect()) == ["1", "2", "3"]
+
+
+@pytest.mark.parametrize("split_bytes", ["10", "1000000"])
+@pytest.mark.parametrize("line", ["2,short", "2,one,too,many", '2,"open,x', '2,x,"open'])
+def test_record_that_does_not_fit_fails_even_if_its_fields_are_not_wanted(spark, tmp_path, line, split_bytes):
+    path = written(tmp_path / "broken.csv", "acct,note,other", "1,x,y", line, "3,x,y")
+    with sql_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        with pytest.raises(JOB_FAILURE, match="broken.csv does not fit its header"):
+            CsvReader(spark).accounts(path).count()
+
+
+def test_single_file_replaces_only_its_like(spark, tmp_path):
+    path = tmp_path / "labels.csv"
+    for size in (30, 3):
+        write_csv_file(spark.range(size).orderBy("id", ascending=False), str(path))
+    assert path.read_text() == "id\n2\n1\n0\n"
+    with pytest.raises(FileExistsError):
+        write_csv_file(spark.range(1), written(tmp_path / "notes.csv", "do,not", "lose,this"))
+
+
+def test_small_lookup_reads_only_its_buckets(spark, tmp_path):
+    store, rows = Store(spark, tmp_path, {"latest": ["id"]}, compact_every=1), spark.range(5000)
+    with sql_settings(spark, {BUCKET_BYTES_SETTING: "4000"}):
+        for value in ("old", "new"):
+            with store.update() as commit:
+                commit.write("latest", rows.selectExpr("id", f"'{value}' AS value"))
+    found = store.read_matching("latest", spark.range(7, 8))
+    buckets = {file: pq.read_table(file)["id"].to_pylist() for file in tmp_path.glob("*/latest/bucket_of_*/*.parquet")}
+    assert len(buckets) > 5 and store.read("latest").count() == 5000
+    for file, ids in buckets.items():
+        if 7 not in ids:
+            file.write_text("spoilt on purpose, so that reading this bucket would fail")
+    assert found.collect() == [(7, "new")]
 
 
 def test_store_upserts_appends_and_compacts(spark, tmp_path):
@@ -125,6 +194,15 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_path(spark, "x").startswith(spark.conf.get(SHARED_FOLDER_SETTING))
 
 
+def test_temporary_folder_goes_and_takes_nothing_else_with_it(spark):
+    other = scratch_path(spark, "other")
+    spark.range(1).write.parquet(other)
+    with pytest.raises(InterruptedError), temporary_folder(spark) as folder:
+        spark.range(1).write.parquet(f"{folder}/table")
+        raise InterruptedError
+    assert Path(other).exists() and not Path(folder).exists()
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

@@ -12,6 +12,7 @@ from riskweave.network.training import TrainingFolder, TrainingSettings, Trainin
 from riskweave.operators.blocks import StoredBlocks
 from riskweave.operators.labels import with_label, with_split
 from riskweave.plans import training
+from riskweave.plans.workflow import InputFiles, Workflow
 from riskweave.sources.tables import Tables
 from tests.support.brute_force import pairwise_auc, saved_tensors, stored_graph
 from tests.support.compare import assert_rows, column
@@ -85,7 +86,7 @@ def test_resumed_training_equals_an_unbroken_run(spark, data, tmp_path):
         for epoch, (loss, tensors) in enumerate(epochs, start=1)
     ]
     assert_rows(training.resume_training(spark, data.folder, tmp_path), expected)
-    for name, tensor in TrainingFolder(spark, tmp_path).latest.load().tensors.items():
+    for name, tensor in Workflow(spark, InputFiles("unused"), tmp_path).model.load().tensors.items():
         assert tensor == pytest.approx(epochs[-1][1][name], abs=1e-9)
 
 
