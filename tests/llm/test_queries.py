@@ -4,27 +4,20 @@ import zlib
 from collections import Counter
 from hashlib import sha256
 
-import duckdb
-import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from riskweave.llm import queries, queries_sql
 from tests.llm.corpora import prose, table
 from tests.llm.test_substring_dedup import by_dictionary
-from tests.support.compare import assert_rows, stated_queries
+from tests.support.compare import assert_matches_sql, stated_queries
 
 DOCUMENTS = "doc_id long, text string, source string, score string, size string, original string, row string"
 
 
 @pytest.mark.parametrize("name", stated_queries(queries, queries_sql))
 def test_job_matches_its_sql(spark, given, name):
-    folder = given("sf0.001").folder
-    with duckdb.connect() as connection:
-        for name_of_table in ("documents", "benchmark", "embeddings"):
-            connection.register(name_of_table, pq.read_table(f"{folder}/{name_of_table}.parquet"))
-        expected = connection.sql(getattr(queries_sql, name.upper())).to_arrow_table()
-    assert_rows(getattr(queries, name)(spark, folder), expected)
+    assert_matches_sql(spark, given("sf0.01"), queries, queries_sql, name)
 
 
 def test_substring_digests(spark, given):

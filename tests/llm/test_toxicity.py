@@ -38,7 +38,8 @@ def test_kernel_agrees_with_listing_all_subsequences():
 
 
 def test_disguised_insults_are_caught_and_new_clean_texts_are_not(spark, model):
-    disguises = ["NITWIT", "n.i.t.w.i.t", "n i t w i t", "nit-wit!", "nitxwit", "dimmwitted", "block7head", "blockheads"]
+    disguises = ["NITWIT", "n.i.t.w.i.t", "n i t w i t", "nit-wit!"]
+    disguises += ["nitxwit", "dimmwitted", "block7head", "blockheads"]
     toxic = [(number, f"{prose(number + 900, 6)} {word} {prose(number, 6)}") for number, word in enumerate(disguises)]
     clean = [(number, prose(number, 60)) for number in range(1000, 1100)]
     kept = drop_toxic(documents(spark, toxic + clean, ["score", "original"]), model, 0.3).collect()
