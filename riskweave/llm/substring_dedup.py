@@ -44,14 +44,14 @@ from riskweave.session import shuffle_partitions
 # Bytes that are transformed together, few enough for the processor's cache.
 _TRANSFORM_BYTES = 2**17
 
-# The limits on how often an anchor may occur before its windows are dealt out singly.
-_CROWD_RANGE = (1_000, 30_000)
+# How often an anchor may occur before its windows are dealt out singly.
+_CROWD = 30_000
 
 _AFTER_ALL_IDS = 2**63 - 1
-_COUNTS = "block long, anchor array<long>, count array<int>, shelf long"
-_REPEATS = "shelf long, anchor array<long>, crowded array<boolean>"
-_EXCERPTS = "block long, lane short, shelf long, start int, end int, holder long, bytes binary"
-_REMOVALS = "shelf long, start array<int>, end array<int>"
+_COUNTS = "block int, anchor array<long>, count array<int>, shelf int"
+_REPEATS = "shelf int, anchor array<long>, crowded array<boolean>"
+_EXCERPTS = "block int, lane short, shelf int, start int, end int, holder long, bytes binary"
+_REMOVALS = "shelf int, start array<int>, end array<int>"
 _RESULT = "doc_id long, n_bytes long, n_removed long, spans array<struct<start long, end long>>, kept binary"
 
 
@@ -70,14 +70,13 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50, shelf_bytes
         raise ValueError(f"min_bytes must be at least {WORD_BYTES}")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     total = texts.agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + WORD_BYTES)).first()[0] or 0
-    partitions = shuffle_partitions(docs.sparkSession)
-    n_shelves = max(4 * partitions, math.ceil(total / shelf_bytes))
-    steps = _Steps(min_bytes, n_shelves, int(np.clip(total // n_shelves // min_bytes, *_CROWD_RANGE)))
-    shelved = texts.withColumn("shelf", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shelves)))
+    n_shelves = max(2 * docs.sparkSession.sparkContext.defaultParallelism, math.ceil(total / shelf_bytes))
+    steps, partitions = _Steps(min_bytes, n_shelves, _CROWD), min(n_shelves, shuffle_partitions(docs.sparkSession))
+    shelved = texts.withColumn("shelf", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shelves)).cast("int"))
 
     def grouped(rows: DataFrame, key: str) -> GroupedData:
-        # Without a stated count, Spark would merge these small but costly partitions into few tasks.
-        return rows.repartition(partitions, key).groupBy(key)
+        # Groups are dealt out in turn. Hashed, some tasks would get several times the work of others.
+        return rows.repartitionById(partitions, key).groupBy(key)
 
     shelves = grouped(shelved, "shelf")
     counts = shelves.applyInArrow(lambda shelf: steps.count_anchors(shelf), _COUNTS)
@@ -124,7 +123,7 @@ class _Steps:
         bounds = run_bounds(anchors)
         anchors, counts = anchors[bounds[:-1]], np.diff(bounds).astype(np.int32)
         messages = _messages("block", self._blocks(anchors), anchor=anchors, count=counts)
-        return messages.append_column("shelf", pa.array(np.full(messages.num_rows, shelf.number)))
+        return messages.append_column("shelf", pa.array(np.full(messages.num_rows, shelf.number, np.int32)))
 
     def find_repeats(self, messages: pa.Table) -> pa.Table:
         (anchors, lengths), (counts, _) = from_lists(messages["anchor"]), from_lists(messages["count"])
@@ -148,7 +147,7 @@ class _Steps:
 
         copies = pa.concat_tables([excerpts.filter(copied), singles.filter(copied_singles)])
         starts, ends = _merge_within_documents(shelf, copies["start"].to_numpy(), copies["end"].to_numpy())
-        own = np.full(len(starts), shelf.number)
+        own = np.full(len(starts), shelf.number, np.int32)
         settled = pa.table({"block": own, "shelf": own, "start": starts.astype(np.int32), "end": ends.astype(np.int32)})
         unsettled = [excerpts.filter(~crowded & ~copied), singles.filter(~copied_singles)]
         return pa.concat_tables([*unsettled, settled], promote_options="default")
@@ -167,7 +166,7 @@ class _Steps:
         return _messages("shelf", shelves, start=starts, end=ends)
 
     def _blocks(self, anchors: np.ndarray) -> np.ndarray:
-        return (anchors >> 32) * self.n_blocks >> 31
+        return ((anchors >> 32) * self.n_blocks >> 31).astype(np.int32)
 
     def _excerpts(self, shelf: _Shelf, runs: Runs) -> pa.Table:
         """``lane`` keeps a few more bits of the anchor, by which a block divides its work."""
@@ -175,7 +174,7 @@ class _Steps:
         columns = {
             "block": self._blocks(runs.anchors),
             "lane": runs.anchors.astype(np.int16),
-            "shelf": np.full(len(lengths), shelf.number),
+            "shelf": np.full(len(lengths), shelf.number, np.int32),
             "start": runs.starts.astype(np.int32),
             "end": (runs.starts + lengths).astype(np.int32),
             "holder": shelf.holders_at(runs.starts),

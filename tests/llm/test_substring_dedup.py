@@ -46,7 +46,7 @@ def test_common_prefixes_follow_from_the_transform(text, limit):
 
 @pytest.mark.parametrize(("length", "crowd"), [(50, 1000), (50, 3), (9, 20)])
 def test_removal_agrees_with_a_dictionary_of_all_windows(spark, monkeypatch, length, crowd):
-    monkeypatch.setattr(substring_dedup, "_CROWD_RANGE", (crowd, crowd))
+    monkeypatch.setattr(substring_dedup, "_CROWD", crowd)
     draw, source = random.Random(length), prose("source", 300).replace("a", "ä")
 
     def cutting():
