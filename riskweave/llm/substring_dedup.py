@@ -3,7 +3,8 @@
 One suffix array of a corpus would be many times its size. Instead the corpus is cut into excerpts such that all
 copies of a string meet in one small block, and each block gets its own Burrows-Wheeler transform:
 
-1. Documents are dealt to shelves of a few megabytes. This is the only shuffle of whole texts.
+1. Documents are dealt to shelves of a few megabytes. This is the only shuffle of whole texts. Equal texts share a
+   shelf, or as many as they fill, and only the earliest on each takes part in the next steps.
 2. Each shelf lists its anchors (see ``anchors``), and learns which of them occur more than once anywhere.
 3. The excerpts around those anchors go to the anchor's block. Copies within a shelf are settled there and sent
    once. An anchor too frequent for one block is given up, and its windows are dealt out by their own hash.
@@ -39,7 +40,10 @@ from riskweave.llm.arrays import (
     to_lists,
 )
 from riskweave.llm.bwt import earliest_holders
+from riskweave.llm.frames import document_key
+from riskweave.operators.skew import lookup
 from riskweave.session import shuffle_partitions
+from riskweave.sources.scratch import temporary_tables, write_scratch
 
 # Bytes that are transformed together, few enough for the processor's cache.
 _TRANSFORM_BYTES = 2**17
@@ -68,11 +72,8 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50, shelf_bytes
     """
     if min_bytes < WORD_BYTES:
         raise ValueError(f"min_bytes must be at least {WORD_BYTES}")
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    total = texts.agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + WORD_BYTES)).first()[0] or 0
-    n_shelves = max(2 * docs.sparkSession.sparkContext.defaultParallelism, math.ceil(total / shelf_bytes))
+    shelved, n_shelves = _shelve(docs, shelf_bytes)
     steps, partitions = _Steps(min_bytes, n_shelves, _CROWD), min(n_shelves, shuffle_partitions(docs.sparkSession))
-    shelved = texts.withColumn("shelf", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shelves)).cast("int"))
 
     def grouped(rows: DataFrame, key: str) -> GroupedData:
         # Groups are dealt out in turn. Hashed, some tasks would get several times the work of others.
@@ -85,28 +86,54 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50, shelf_bytes
         lambda shelf, found: steps.cut_excerpts(shelf, found), _EXCERPTS
     )
     removals = grouped(excerpts, "block").applyInArrow(lambda block: steps.compare(block), _REMOVALS)
-    return shelves.cogroup(grouped(removals, "shelf")).applyInArrow(_remove, _RESULT)
+    return shelves.cogroup(grouped(removals, "shelf")).applyInArrow(
+        lambda shelf, spans: _remove(_Shelf.of(shelf), spans, min_bytes), _RESULT
+    )
+
+
+def _shelve(docs: DataFrame, shelf_bytes: int) -> tuple[DataFrame, int]:
+    """``doc_id``, the bytes of ``text`` and their ``shelf``; and the number of shelves."""
+    spark = docs.sparkSession
+    texts = docs.select(*document_key(), F.col("text").cast("binary"))
+    size = F.coalesce(F.length("text"), F.lit(0)) + WORD_BYTES
+    with temporary_tables(spark) as keep:
+        copies = keep(texts.groupBy("text_hash").agg(F.sum(size).alias("bytes")))
+        total = copies.agg(F.sum("bytes")).first()[0] or 0
+        parts = F.ceil(F.col("bytes") / (shelf_bytes / 4)).alias("parts")
+        bulky = write_scratch(copies.select("text_hash", parts).where("parts > 1"))
+    n_shelves = max(2 * spark.sparkContext.defaultParallelism, math.ceil(total / shelf_bytes))
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
+    shelf = F.pmod(F.xxhash64("text_hash", part), F.lit(n_shelves)).cast("int")
+    return lookup(texts, bulky, ["text_hash"]).select("doc_id", "text", shelf.alias("shelf")), n_shelves
 
 
 @dataclass(frozen=True)
 class _Shelf:
-    """A shelf's texts end to end, in an order that every pass and every retried task agrees on."""
+    """A shelf's texts end to end, in an order that every pass and every retried task agrees on.
+
+    A text is ``copied`` if the shelf has the same bytes under a smaller id.
+    """
 
     number: int
     ids: pa.ChunkedArray
+    holders: np.ndarray
+    copied: np.ndarray
     data: np.ndarray
     bounds: np.ndarray
 
     @classmethod
     def of(cls, docs: pa.Table) -> _Shelf:
         docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        return cls(docs["shelf"][0].as_py(), docs["doc_id"], *byte_view(docs["text"]))
+        holders = docs["doc_id"].fill_null(_AFTER_ALL_IDS)
+        copied = _is_later_copy(pa.table({"holder": holders, "bytes": docs["text"].fill_null(b"")}))
+        return cls(docs["shelf"][0].as_py(), docs["doc_id"], holders.to_numpy(), copied, *byte_view(docs["text"]))
 
     def rows_at(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.bounds, positions, "right") - 1
 
-    def holders_at(self, positions: np.ndarray) -> np.ndarray:
-        return self.ids.fill_null(_AFTER_ALL_IDS).to_numpy()[self.rows_at(positions)]
+    def runs(self, window: int) -> Runs:
+        runs = Runs.of(self.data, self.bounds, window)
+        return runs[~self.copied[self.rows_at(runs.starts)]]
 
 
 @dataclass(frozen=True)
@@ -119,7 +146,7 @@ class _Steps:
 
     def count_anchors(self, docs: pa.Table) -> pa.Table:
         shelf = _Shelf.of(docs)
-        anchors = np.sort(Runs.of(shelf.data, shelf.bounds, self.window).anchors)
+        anchors = np.sort(shelf.runs(self.window).anchors)
         bounds = run_bounds(anchors)
         anchors, counts = anchors[bounds[:-1]], np.diff(bounds).astype(np.int32)
         messages = _messages("block", self._blocks(anchors), anchor=anchors, count=counts)
@@ -135,7 +162,7 @@ class _Steps:
     def cut_excerpts(self, docs: pa.Table, repeats: pa.Table) -> pa.Table:
         """The excerpts to compare, and rows without bytes for the spans that are already known to go."""
         shelf = _Shelf.of(docs)
-        runs = Runs.of(shelf.data, shelf.bounds, self.window)
+        runs = shelf.runs(self.window)
         (anchors, _), (crowded, _) = from_lists(repeats["anchor"]), from_lists(repeats["crowded"])
         places = pc.index_in(runs.anchors, pa.array(anchors)).fill_null(-1).to_numpy()
         runs, crowded = runs[places >= 0], crowded[places[places >= 0]]
@@ -177,7 +204,7 @@ class _Steps:
             "shelf": np.full(len(lengths), shelf.number, np.int32),
             "start": runs.starts.astype(np.int32),
             "end": (runs.starts + lengths).astype(np.int32),
-            "holder": shelf.holders_at(runs.starts),
+            "holder": shelf.holders[shelf.rows_at(runs.starts)],
             "bytes": substrings(shelf.data, runs.starts, lengths).cast(pa.binary()),
         }
         return pa.table(columns)
@@ -228,9 +255,11 @@ def _merge_within_documents(shelf: _Shelf, starts: np.ndarray, ends: np.ndarray)
     return starts - rows, ends - rows
 
 
-def _remove(docs: pa.Table, removals: pa.Table) -> pa.Table:
-    shelf = _Shelf.of(docs)
-    starts, ends = _merge_within_documents(shelf, from_lists(removals["start"])[0], from_lists(removals["end"])[0])
+def _remove(shelf: _Shelf, removals: pa.Table, window: int) -> pa.Table:
+    whole = np.flatnonzero(shelf.copied & (np.diff(shelf.bounds) >= window))
+    starts = np.append(from_lists(removals["start"])[0], shelf.bounds[whole])
+    ends = np.append(from_lists(removals["end"])[0], shelf.bounds[whole + 1])
+    starts, ends = _merge_within_documents(shelf, starts, ends)
     span_bounds, origins = np.searchsorted(starts, shelf.bounds), shelf.bounds[shelf.rows_at(starts)]
     spans = to_lists(pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"]), span_bounds)
 

@@ -56,10 +56,11 @@ def test_removal_agrees_with_a_dictionary_of_all_windows(spark, monkeypatch, len
     texts = [f"{cutting()}{prose(number, number % 9)}{cutting()}" for number in range(150)]
     texts += ["ab" * 300, "ba" * 25, "\0" * 49, "\0" * 50, "\0" * 51, "", None, prose("own", 20) * 3]
     texts += [prose("long", 20_000), prose("other", 5000) + prose("long", 20_000)[-70:]]
+    texts += [prose("copied", 500)] * 40 + ["short"] * 3
     rows = list(zip(draw.sample(range(-500, 500), len(texts)), texts))
     rows += [rows[0], (rows[1][0], texts[2]), (None, texts[3]), (None, prose("unnamed", 30)), (None, None)]
 
-    found = remove_repeated_substrings(documents(spark, rows, ["shelf", "kept"]), length).collect()
+    found = remove_repeated_substrings(documents(spark, rows, ["shelf", "kept"]), length, 50_000).collect()
     assert all(row.n_bytes - row.n_removed == len(row.kept) for row in found)
     found = Counter((row.doc_id, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in found)
     assert found == Counter(by_dictionary(rows, length))
