@@ -62,14 +62,15 @@ def plan_mix(
     ``doc_id``, the sizes and the seed, but not on partitioning.
 
     Null is a source like any other. Documents of size 0, such as null and empty texts, are never due, and long
-    ones only count for more. Repeated rows, and rows with a null id, each queue for themselves, smaller ones first.
+    ones only count for more. Repeated rows, and rows with a null id, each queue for themselves.
     Further columns pass through, unless a result has their name. An empty table gives an empty table.
     """
     if volume < 0 or max_epochs < 1:
         raise ValueError("volume must not be negative, and max_epochs must be at least 1")
     spark = docs.sparkSession
     size = word_count() if size is None else F.coalesce(size.cast("long"), F.lit(0))
-    queued = pack(spread_out(docs), "source", size.alias("size"), F.xxhash64(F.lit(seed), "doc_id").alias("order"))
+    queued = pack(spread_out(docs), "doc_id", "source", size.alias("size"))
+    queued = queued.withColumn("order", F.xxhash64(F.lit(seed), "doc_id", "size")).drop("doc_id")
     range_bits = (4 * shuffle_partitions(spark)).bit_length()
     queued = queued.withColumn("range", F.shiftright("order", 64 - range_bits))
 

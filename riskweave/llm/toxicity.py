@@ -42,13 +42,13 @@ _SCORES = pa.schema([("score", pa.float64()), *_EVIDENCE])
 class ToxicitySettings:
     """How to train. The first four settings bound the work and the model, whatever the corpus.
 
-    At most ``max_labels`` labelled rows are drawn, by a hash of their id. The machine is fitted ``rounds`` times,
+    At most ``max_labels`` labelled rows are drawn, by a hash of their id. The machine is fitted ``passes`` times,
     to ``max_examples`` witnesses and as many more clean words each time, over ``landmarks`` of those words.
     """
 
     max_labels: int = 20_000
     max_examples: int = 1500
-    rounds: int = 3
+    passes: int = 3
     landmarks: int = 768
     cost: float = 4.0
     kernel: SubsequenceKernel = SubsequenceKernel()
@@ -119,7 +119,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
 
 
 def _fit_machine(sentences: DataFrame, settings: ToxicitySettings) -> KernelMachine:
-    """Start with the commonest clean words, and add in each round those that the machine finds most toxic."""
+    """Start with the commonest clean words, and add in each pass those that the machine finds most toxic."""
     words = F.explode(F.array_distinct(F.split("sentence", " "))).alias("word")
     uses = sentences.select(F.xxhash64("sentence").alias("sentence"), "toxic", words)
     uses = uses.where(F.length("word").between(1, LONGEST_WORD))
@@ -128,12 +128,12 @@ def _fit_machine(sentences: DataFrame, settings: ToxicitySettings) -> KernelMach
         machine = KernelMachine(settings.kernel, np.empty(0, np.int64), np.empty(0), -1.0)
         witnesses = _witnesses(uses, vocabulary, settings.max_examples)
         landmarks, clean = list(witnesses)[: (settings.landmarks + 1) // 2], {}
-        per_round, urgency = (settings.landmarks - len(landmarks)) // max(1, settings.rounds - 1), F.col("n_clean")
-        for number in range(settings.rounds if witnesses else 0):
+        per_pass, urgency = (settings.landmarks - len(landmarks)) // max(1, settings.passes - 1), F.col("n_clean")
+        for number in range(settings.passes if witnesses else 0):
             ranked = vocabulary.where("n_clean > 0").select("word", "n_clean", urgency.alias("urgency"))
             rows = ranked.orderBy(F.desc("urgency"), "word").take(settings.max_examples)
             if number > 0:
-                landmarks += [row.word for row in rows if row.word not in landmarks][:per_round]
+                landmarks += [row.word for row in rows if row.word not in landmarks][:per_pass]
             clean.update((row.word, row.n_clean) for row in rows)
             signs = np.repeat([1.0, -1.0], [len(witnesses), len(clean)])
             costs = settings.cost * np.array([*witnesses.values(), *clean.values()])
