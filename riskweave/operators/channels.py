@@ -45,10 +45,9 @@ def count_channels(channels: Sequence[str]) -> Column:
 
 def channel_counts(transfers: DataFrame, channels: Sequence[str]) -> DataFrame:
     """One row per sender: ``channel_counts`` holds its transfers on each of any number of channels."""
-    listed = F.when(F.col("channel_type").isin(list(channels)), F.col("channel_type"))
-    used = transfers.groupBy(F.col("from_acct").alias("acct"), listed.alias("channel")).count()
+    used = transfers.groupBy(F.col("from_acct").alias("acct"), F.col("channel_type").alias("channel")).count()
     # At most one entry per listed channel is collected.
-    entry = F.when(F.col("channel").isNotNull(), F.struct("channel", "count"))
+    entry = F.when(F.array_contains(_listed(channels), F.col("channel")), F.struct("channel", "count"))
     tallies = used.groupBy("acct").agg(F.map_from_entries(F.collect_list(entry)).alias("tally"))
     counts = F.transform(_listed(channels), lambda channel: or_zero(F.try_element_at("tally", channel)))
     return tallies.select("acct", counts.alias("channel_counts"))

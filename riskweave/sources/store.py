@@ -29,7 +29,11 @@ COMPACT_EVERY = 16
 BUCKET_BYTES_SETTING = "spark.riskweave.bucketBytes"
 BUCKET_BYTES = 64 * 2**20
 
+# Markers lie in pages of this many, so that the newest are found without listing a long history.
+_MARKERS_PER_PAGE = 100
+
 _MARKERS = "_commits"
+_CHANGES = "changes.only"
 _DETAILS = "details.json"
 _VERSION = "_commit"
 _BUCKET_OF = "bucket_of_"
@@ -74,12 +78,16 @@ class Store:
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._versions())
+        return any(self._versions())
 
     def has(self, tag: str) -> bool:
-        """Whether a commit with this tag is complete. Jobs use it to skip a replayed batch."""
+        """Whether any commit with this tag is complete."""
         return any(version.tag == tag for version in self._versions())
 
+    def last_tag(self) -> str | None:
+        """The tag of the newest commit, if there is one."""
+        return next((version.tag for version in self._versions()), None)
+
     def read(self, table: str) -> DataFrame:
         """The current rows of a table."""
         rows = self._all_rows(table)
@@ -93,20 +101,29 @@ class Store:
 
     def path_of(self, table: str) -> str:
         """Where the newest commit put a table."""
-        return f"{self._folder.path}/{self._since(_REPLACE)[-1].name}/{table}"
+        return f"{self._folder.path}/{self._newest_version().name}/{table}"
 
     def details(self) -> dict[str, Any]:
         """The notes that the newest commit left."""
-        return json.loads(self._folder.read_text(f"{self._since(_REPLACE)[-1].name}/{_DETAILS}"))
+        return json.loads(self._folder.read_text(f"{self._newest_version().name}/{_DETAILS}"))
 
     def superseded(self) -> list[str]:
         """The folders that readers no longer need, for a retention job to remove."""
-        versions = self._versions()
+        versions = sorted(self._versions())
         current, compacted = self._since(_REPLACE), self._since(_REPLACE, _COMPACT)
         names = [version.name for version in versions if version not in current]
         names += [f"{version.name}/{table}" for version in current if version not in compacted for table in self.keys]
+        names += [f"{version.name}/{_CHANGES}" for version in current if version.kind == _COMPACT]
         return [f"{self._folder.path}/{name}" for name in names]
 
+    def consolidate(self) -> None:
+        """Rewrite all tables as one commit of full-sized files. It keeps long-appended tables quick to read."""
+        newest = self._newest_version()
+        with self.replace(newest.tag) as commit:
+            commit.details.update(self.details())
+            for table in set(self._folder.names(newest.name)) - {_DETAILS, _CHANGES}:
+                commit.write(table, self.read(table).hint("rebalance"))
+
     def replace(self, tag: str = "run") -> AbstractContextManager[Commit]:
         """Open a commit whose tables take the place of all earlier ones."""
         return self._commit(_REPLACE, tag)
@@ -120,24 +137,32 @@ class Store:
     def _commit(self, kind: str, tag: str) -> Iterator[Commit]:
         if not _TAG.fullmatch(tag):
             raise ValueError(f"a commit tag may hold only letters, digits, '_' and '-': {tag!r}")
-        number = max((version.number for version in self._versions()), default=0) + 1
+        number = next((version.number for version in self._versions()), 0) + 1
         name = f"{number:010d}.{kind}.{tag}.{uuid.uuid4().hex[:8]}"
         carried = {table: self._all_rows(table) for table in self.keys} if kind == _COMPACT else {}
         commit = Commit(f"{self._folder.path}/{name}", number, self.keys, carried)
         yield commit
         self._folder.write_text(f"{name}/{_DETAILS}", json.dumps(commit.details, indent=1))
-        self._folder.write_text(f"{_MARKERS}/{name}", "")
+        self._folder.write_text(f"{_MARKERS}/{number // _MARKERS_PER_PAGE:010d}/{name}", "")
 
-    def _versions(self) -> list[_Version]:
-        return [_Version.parse(name) for name in self._folder.names(_MARKERS)]
+    def _versions(self) -> Iterator[_Version]:
+        """The commits, newest first."""
+        for page in reversed(self._folder.names(_MARKERS)):
+            yield from map(_Version.parse, reversed(self._folder.names(f"{_MARKERS}/{page}")))
 
     def _since(self, *kinds: str) -> list[_Version]:
         """The commits from the newest one of the given kinds onward."""
-        versions = self._versions()
+        versions = []
+        for version in self._versions():
+            versions.append(version)
+            if version.kind in kinds:
+                break
         if not versions:
             raise FileNotFoundError(f"nothing has been stored in {self._folder.path}")
-        start = max((index for index, version in enumerate(versions) if version.kind in kinds), default=0)
-        return versions[start:]
+        return versions[::-1]
+
+    def _newest_version(self) -> _Version:
+        return self._since(_REPLACE, _UPDATE, _COMPACT)[0]
 
     def _all_rows(self, table: str, wanted: DataFrame | None = None) -> DataFrame:
         versions = self._since(_REPLACE, _COMPACT) if table in self.keys else self._since(_REPLACE)
@@ -171,7 +196,7 @@ class Commit:
         rows = rows.withColumn(_VERSION, F.lit(self.number).cast("bigint"))
         if table not in self.carried:
             return write_table(rows, path).drop(_VERSION)
-        rows = write_table(rows, f"{path}-changes")
+        rows = write_table(rows, f"{self.path}/{_CHANGES}/{table}")
         _write_buckets(rows.unionByName(self.carried[table]), self.keys[table], path)
         return rows.drop(_VERSION)
 

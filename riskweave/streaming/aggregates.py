@@ -1,7 +1,7 @@
 """Running aggregates. Spark's state holds the totals, and each batch upserts only the rows it changed.
 
 There is no watermark, because a transfer must count however late it arrives. The state is therefore as
-large as the stored table; on a cluster, use the RocksDB state store.
+large as the stored table, and ``build_session`` has Spark keep it in RocksDB instead of on the heap.
 """
 
 from __future__ import annotations

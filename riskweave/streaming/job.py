@@ -15,6 +15,8 @@ TRANSFER_SCHEMA = (
     " txn_date string, txn_time string, channel_type string"
 )
 
+_BATCH = "batch-"
+
 
 def read_transfer_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files of raw transfers that arrive under a path, oldest first."""
@@ -60,10 +62,10 @@ class StreamJob:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Commit a batch, unless an earlier attempt did."""
-        tag = f"batch-{batch_id}"
-        if self.store.has(tag):
+        last = self.store.last_tag()
+        if last is not None and batch_id <= int(last.removeprefix(_BATCH)):
             # A replayed batch must still run, so that Spark's own state moves on.
             batch.write.format("noop").mode("append").save()
             return
-        with self.store.update(tag) as commit:
+        with self.store.update(f"{_BATCH}{batch_id}") as commit:
             self.write(batch, commit)

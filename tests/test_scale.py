@@ -67,10 +67,10 @@ def test_rows_are_numbered_across_partitions(spark):
 
 
 def test_any_number_of_channels_is_encoded(spark):
-    rows = spark.range(10_001).selectExpr("'a' AS from_acct", "lpad(id, 5, '0') AS channel_type")
+    rows = spark.range(10_001).selectExpr("string(id % 10000) AS from_acct", "lpad(id, 5, '0') AS channel_type")
     channels = channel_vocabulary(rows)
     assert with_channel_flags(rows.where("channel_type = '10000'"), channels).first()[-1] == [0] * 10_000 + [1]
-    assert channel_counts(rows, channels).first().channel_counts == [1] * 10_001
+    assert channel_counts(rows, channels).where("acct = '0'").first().channel_counts == [1, *[0] * 9_999, 1]
 
 
 def test_hub_sketches_merged_in_two_levels_keep_their_error(spark, strained):

@@ -139,7 +139,8 @@ def test_small_lookup_reads_only_its_buckets(spark, tmp_path):
     assert found.collect() == [(7, "new")]
 
 
-def test_store_upserts_appends_and_compacts(spark, tmp_path):
+def test_store_upserts_appends_and_compacts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("riskweave.sources.store._MARKERS_PER_PAGE", 2)
     store = Store(spark, tmp_path, {"latest": ["id"]}, compact_every=2)
     for number in range(4):
         rows = spark.range(number, number + 2, numPartitions=1).selectExpr("id", f"{number} AS written")
@@ -150,9 +151,13 @@ def test_store_upserts_appends_and_compacts(spark, tmp_path):
     assert store.has("change-0") and not store.has("change-4")
 
     in_use = store.read("latest").inputFiles() + store.read("log").inputFiles()
-    assert [Path(path).name for path in store.superseded()] == ["latest", "latest"]
+    assert [Path(path).name for path in store.superseded()] == ["latest", "latest", "changes.only"]
     assert not any(path in file for path in store.superseded() for file in in_use)
 
+    store.consolidate()
+    assert (store.read("log").count(), len(store.read("log").inputFiles())) == (8, 1)
+    assert (store.read("latest").count(), store.last_tag()) == (5, "change-3")
+
 
 def test_unfinished_commit_changes_nothing(spark, tmp_path):
     store = Store(spark, tmp_path)

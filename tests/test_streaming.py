@@ -50,6 +50,7 @@ def feed(spark, tmp_path):
 def test_running_aggregate_equals_one_pass(spark, tables, halves, feed, tmp_path, kind):
     job = kind(spark, tmp_path / "job")
     assert_rows(feed(job, *reversed(halves)), job.plan(tables.transfers).toArrow())
+    assert any((tmp_path / "job" / "checkpoint" / "state").rglob("*.changelog"))
 
 
 @pytest.mark.parametrize("after_commit", [False, True])
