@@ -89,16 +89,16 @@ def chat_audit(conversations: DataFrame) -> DataFrame:
     return audit_windows(format_conversations(conversations, tokenizer), tokenizer)
 
 
-def toxicity_model(docs: DataFrame, folder: str) -> ToxicityModel:
-    """A model of the folder's labels for these documents, but for the held-out ones."""
-    return fit_toxicity(docs, Tables(docs.sparkSession, folder).read("labels").where(~held_out()))
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """A model of the folder's labelled documents, but for the held-out ones."""
+    return fit_toxicity(_documents(spark, folder, "text"), Tables(spark, folder).read("labels").where(~held_out()))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being toxic, and whether that is enough to reject it."""
     docs = _documents(spark, folder, "text")
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
-    return score_toxicity(docs, toxicity_model(docs, folder)).select(
+    return score_toxicity(docs, toxicity_model(spark, folder)).select(
         "doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"), "margin", "n_toxic_sentences"
     )
 

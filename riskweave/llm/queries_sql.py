@@ -25,10 +25,12 @@ items AS (SELECT item_id, {_WORDS} AS words, least(len(words), 13) AS size FROM
 windows AS (
     SELECT item_id, size, unnest([words[i : i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS phrase
     FROM items WHERE size > 0
+), places AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS start FROM docs),
+runs(doc_id, start, run) AS (
+    SELECT doc_id, start, list(word) OVER (PARTITION BY doc_id ORDER BY start ROWS BETWEEN 0 PRECEDING AND 12 FOLLOWING)
+    FROM places
 ), phrases AS (
-    SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS start,
-           unnest([words[i : i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS phrase
-    FROM docs, (SELECT DISTINCT size FROM windows)
+    SELECT doc_id, size, start, run[:size] AS phrase FROM runs, (SELECT DISTINCT size FROM windows)
 ), hits AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS items
     FROM (SELECT doc_id, item_id, unnest(range(start, start + size)) AS place
@@ -43,11 +45,14 @@ FROM docs LEFT JOIN hits USING (doc_id)
 
 NEAR_DUPLICATES = f"""
 WITH RECURSIVE docs AS (SELECT doc_id, {_TOKENS} AS words FROM documents),
-sets AS (
-    SELECT doc_id, list_distinct([
-        array_to_string(words[i : i + 2], ' ') FOR i IN range(1, greatest(len(words) - 2, least(len(words), 1)) + 1)
-    ]) AS shingles
-    FROM docs
+places AS (SELECT doc_id, len(words) AS length, unnest(words) AS word, unnest(range(len(words))) AS start FROM docs),
+runs AS (
+    SELECT doc_id, concat_ws(' ', word, lead(word) OVER onward, lead(word, 2) OVER onward) AS shingle
+    FROM places
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY start)
+    QUALIFY start = 0 OR start + 3 <= length
+), sets AS (
+    SELECT doc_id, list_distinct(list(shingle)) AS shingles FROM documents LEFT JOIN runs USING (doc_id) GROUP BY doc_id
 ), members AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
 links AS MATERIALIZED (
     SELECT one.doc_id AS src, other.doc_id AS dst

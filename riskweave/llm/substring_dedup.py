@@ -62,9 +62,9 @@ _RESULT = "doc_id long, n_bytes long, n_removed long, spans array<struct<start l
 def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50, shelf_bytes: int = 4 * 2**20) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` that also stands in a document with a smaller id.
 
-    Each row gives ``doc_id``, ``n_bytes``, ``n_removed``, the maximal removed ``spans`` (half-open, in bytes) and
-    the ``kept`` bytes, which may begin or end inside a character. Strings are judged on the input and never cross
-    documents. A task needs about forty times ``shelf_bytes``; larger shelves mean fewer, larger messages.
+    Each row gives ``doc_id``, ``n_bytes``, ``n_removed``, the maximal removed ``spans`` (half-open, in bytes), the
+    ``kept`` bytes, and those as ``text``, with U+FFFD where a cut split a character. Strings are judged on the input
+    and never cross documents. A task needs about forty times ``shelf_bytes``; larger shelves mean fewer messages.
 
     A null text is empty, and texts shorter than ``min_bytes`` stay. Long texts are handled whole. A null id comes
     after all others. Rows that share an id, repeated rows among them, take nothing from each other, and each gets
@@ -86,9 +86,10 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50, shelf_bytes
         lambda shelf, found: steps.cut_excerpts(shelf, found), _EXCERPTS
     )
     removals = grouped(excerpts, "block").applyInArrow(lambda block: steps.compare(block), _REMOVALS)
-    return shelves.cogroup(grouped(removals, "shelf")).applyInArrow(
+    result = shelves.cogroup(grouped(removals, "shelf")).applyInArrow(
         lambda shelf, spans: _remove(_Shelf.of(shelf), spans, min_bytes), _RESULT
     )
+    return result.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
 def _shelve(docs: DataFrame, shelf_bytes: int) -> tuple[DataFrame, int]:

@@ -62,6 +62,7 @@ def test_removal_agrees_with_a_dictionary_of_all_windows(spark, monkeypatch, len
 
     found = remove_repeated_substrings(documents(spark, rows, ["shelf", "kept"]), length, 50_000).collect()
     assert all(row.n_bytes - row.n_removed == len(row.kept) for row in found)
+    assert all(row.text == row.kept.decode(errors="replace") for row in found)
     found = Counter((row.doc_id, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in found)
     assert found == Counter(by_dictionary(rows, length))
 
