@@ -1,8 +1,8 @@
 """From raw documents to balanced training shards, in five stages.
 
-Each stage takes a session, the documents that the stage before it kept, and the folder with the ``labels`` and
-``benchmark`` tables. All but the last return the columns that they were given. The operators' docstrings say what
-becomes of nulls, repeated rows and other odd input.
+Each stage takes a session, the documents that the stage before it kept, and the folder with the tables
+``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were given. The operators'
+docstrings say what becomes of nulls, repeated rows and other odd input.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from riskweave.sources.tables import Tables
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the labelled ones rejects."""
-    return drop_toxic(docs, toxicity_model(docs, sf_dir), TOXIC_FROM)
+    """Drop the documents that a model of the folder's labelled ones rejects."""
+    return drop_toxic(docs, toxicity_model(spark, sf_dir), TOXIC_FROM)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deal_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its shard and its place there."""
+    """Give every row its shard and its place there. Places follow the virtual slots, not the curriculum."""
     return assign_shards(docs, SlotMaps(spark, scratch_path(spark, "slot-maps")), N_SHARDS)
 
 
