@@ -92,10 +92,13 @@ class _Search:
         """``component_id`` for each ``node`` that shares a bucket."""
         entries = nodes.select("node", "text_hash", "n_shingles", F.explode("bands").alias("bucket"))
         by_bucket = HotKeys.find(entries, ["bucket"])
-        entries = by_bucket.join(entries, entries.groupBy("bucket").count().where("count > 1"), "inner")
-        candidates = entries.groupBy("node", "text_hash", "n_shingles")
+        # Shared buckets and candidates grow with the corpus, so neither is ever broadcast. Hashing them spares
+        # the far larger sides a sort.
+        shared = entries.groupBy("bucket").count().where("count > 1").hint("shuffle_hash")
+        candidates = by_bucket.join(entries, shared, "inner").groupBy("node", "text_hash", "n_shingles")
         candidates = self.keep(candidates.agg(F.sum("count").alias("reach"), F.collect_list("bucket").alias("buckets")))
-        texts = texts.withColumnRenamed("doc_id", "node").join(candidates, ["node", "text_hash"], "left_semi")
+        texts = texts.withColumnRenamed("doc_id", "node")
+        texts = texts.join(candidates.hint("shuffle_hash"), ["node", "text_hash"], "left_semi")
         texts = self.keep(texts.dropDuplicates(["node", "text_hash"]).select("node", "text"))
 
         labelled = self.keep(self._follow_pivots(candidates, by_bucket, texts))
