@@ -137,10 +137,10 @@ class _Search:
     def _without_loners(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """Drop nodes that cannot be linked from pools whose probes would need several tiles.
 
-        Texts that merely share a passage make such pools. The rest of such a text occurs nowhere else in the pool,
-        which proves in linear time that it matches no other member.
+        Texts that merely share a passage, and copies that were edited too much, make such pools. Their own shingles
+        occur nowhere else in the pool, which proves in linear time that they match not even its smallest member.
         """
-        crowded = self._tile_counts(members).where("probe_tiles > 1").select("pool")
+        crowded = self._tile_counts(members).where("probe_tiles > 1").select("pool", "smallest")
         if crowded.isEmpty():
             return members
         shingle_words = self.similarity.shingle_words
@@ -149,20 +149,23 @@ class _Search:
             sets = ShingleSets.of(chunk, shingle_words)
             return (to_lists(sets.hashes.astype(np.int64), sets.bounds),)
 
-        listed = lookup(members, crowded, ["pool"], "left_semi").join(texts, "node")
+        members = lookup(members, crowded, ["pool"])
+        listed = members.where("smallest IS NOT NULL").join(texts, "node")
         shingles = F.explode_outer(per_text(list_shingles, _SHINGLES, F.col("text"))["shingles"])
         holders = listed.select("pool", "node", shingles.alias("shingle")).groupBy("pool", "shingle")
         alone = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders")).where("holders = 1")
         counted = members.join(alone.groupBy("pool", "node").count(), ["pool", "node"], "left").fillna({"count": 0})
-        size = F.col("n_shingles")
-        return self.keep(counted.where(self.similarity.holds(size - F.col("count"), size)).drop("count"))
+        shareable = F.col("n_shingles") - F.col("count")
+        linkable = self.similarity.holds(shareable, F.greatest(shareable, "smallest") + F.col("count"))
+        return self.keep(counted.where(linkable).drop("count", "smallest"))
 
     def _tile_counts(self, members: DataFrame) -> DataFrame:
-        """Per pool, the number of parts into which its probes and all its members are cut."""
+        """Per pool, the number of parts into which its probes and all its members are cut, and its smallest size."""
         size = F.least("n_shingles", F.lit(self.tile_shingles))
         counts = members.groupBy("pool").agg(
             F.ceil(F.sum(F.when(F.col("probe"), size)) / self.tile_shingles).cast("int").alias("probe_tiles"),
             F.ceil(F.sum(size) / self.tile_shingles).cast("int").alias("tiles"),
+            F.min("n_shingles").alias("smallest"),
         )
         return counts.where("probe_tiles > 0")
 
