@@ -31,7 +31,7 @@ from riskweave.operators import routing
 from riskweave.operators.graph import join_both_ends
 from riskweave.operators.routing import ANCHOR, LOOP, SPOKE
 from riskweave.operators.summaries import PARTS_SCHEMA, Summary, merge_summaries, pack, unpack
-from riskweave.session import in_session, loop_session, shuffle_partitions
+from riskweave.session import in_session, loop_session, planned_alone, shuffle_partitions
 from riskweave.sources.scratch import materialize, write_scratch
 
 # Blocks hold only standard, NumPy and Arrow types, so that executors can unpack them without this package.
@@ -131,7 +131,8 @@ class Blocks:
         if self.relayed:
             messages = _dealt(messages, count).groupBy("block").applyInArrow(relay, _MESSAGES)
         if restore is not None:
-            messages, own = messages.union(restore.table.selectExpr("block", str(_STORED_SELF), "content")), 2
+            stored = planned_alone(restore.table.selectExpr("block", str(_STORED_SELF), "content"))
+            messages, own = messages.union(stored), 2
         inboxes, pinned = _dealt(messages, count).groupBy("block"), self.pinned
 
         def apply(kernel: Kernel, schema: StructType) -> DataFrame:

@@ -94,3 +94,12 @@ def in_session(frame: DataFrame, spark: SparkSession) -> DataFrame:
         return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
         spark.catalog.dropGlobalTempView(view)
+
+
+def planned_alone(frame: DataFrame) -> DataFrame:
+    """The same rows with the same lineage, planned now and a mere leaf in later plans.
+
+    Spark may fail to recognise a cached plan the second time that it occurs in a query, and compute it again.
+    """
+    spark, rows = frame.sparkSession, frame._jdf.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, frame._jdf.schema(), False), spark)
