@@ -14,7 +14,7 @@ from riskweave.llm.decontamination import drop_contaminated
 from riskweave.llm.mixing import in_rotation, in_training_order, plan_mix, word_count
 from riskweave.llm.near_dedup import drop_near_duplicates
 from riskweave.llm.queries import MIX_SCHEDULES, MIX_VOLUME, N_SHARDS, TOXIC_FROM, toxicity_model
-from riskweave.llm.sharding import SlotMaps, assign_shards
+from riskweave.llm.sharding import Order, SlotMaps, assign_shards
 from riskweave.llm.toxicity import drop_toxic
 from riskweave.sources.scratch import scratch_path, temporary_tables, write_scratch
 from riskweave.sources.tables import Tables
@@ -43,8 +43,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deal_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its shard and its place there. Places follow the virtual slots, not the curriculum."""
-    return assign_shards(docs, SlotMaps(spark, scratch_path(spark, "slot-maps")), N_SHARDS)
+    """Give every row its shard and its place there. Places keep the order in which the mix was written."""
+    maps = SlotMaps(spark, scratch_path(spark, "slot-maps"))
+    return assign_shards(docs, maps, N_SHARDS, order=Order.as_stored(docs))
 
 
 STAGES = [

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import heapq
 import json
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,12 +25,40 @@ VIRTUAL_SLOTS = 8192
 # What a record takes in a shard beside its text: a 64-bit id.
 _RECORD_OVERHEAD = 8
 
+# A file is numbered in stretches of two to the power of this many rows.
+_STRETCH_BITS = 14
+
 
 def record_size(text: str = "text") -> Column:
     """The UTF-8 bytes of a text, none for null, plus the overhead of a record."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + _RECORD_OVERHEAD
 
 
+@dataclass(frozen=True)
+class Order:
+    """An order of records: by ``stretch``, which parts them into runs that fit a task, and then by ``place``."""
+
+    stretch: Column
+    place: Column
+
+    @classmethod
+    def by_position(cls, position: str = "position", stretches: int = 2**14) -> Order:
+        """By a column whose values spread from 0 to 1, such as the positions of a curriculum. Nulls come first."""
+        return cls(F.floor(F.col(position) * stretches), F.col(position))
+
+    @classmethod
+    def as_stored(cls, records: DataFrame) -> Order | None:
+        """The order in which a Parquet table was written, or None if ``records`` are not read straight from one."""
+        try:
+            file = records.metadataColumn("_metadata")
+            path, row = file["file_path"], file["row_index"]
+            records.select(path, row)
+        except AnalysisException:
+            return None
+        # Part numbers outgrow their five digits, so a longer name is a later one.
+        return cls(F.struct(F.length(path), path, F.shiftright(row, _STRETCH_BITS)), row)
+
+
 @dataclass(frozen=True)
 class SlotMap:
     """One version of the map: virtual slot i belongs to ``shards[i]``."""
@@ -70,22 +100,28 @@ def assign_shards(
     key: Column | None = None,
     n_slots: int = VIRTUAL_SLOTS,
     tolerance: float = 0.01,
+    order: Order | None = None,
 ) -> DataFrame:
     """Add ``virtual_slot``, ``shard``, ``shard_row`` (gapless from 0 in each shard) and ``map_version``.
 
     The stored map is used as it is while no shard exceeds the mean by more than ``tolerance``; otherwise an
     edited version is added. ``size`` defaults to ``record_size()``. ``key`` defaults to ``doc_id``, or the hash
-    of the text where the id is null, so copies of a text spread over all shards. A slot is sorted by one task:
-    choose ``n_slots``, once, for the largest size that the corpus will reach.
+    of the text where the id is null, so copies of a text spread over all shards.
+
+    Within each shard, ``shard_row`` follows ``order``, so shards that are read side by side replay a curriculum.
+    Without one it runs slot by slot, and a slot is sorted by one task: choose ``n_slots``, once, for the largest
+    size that the corpus will reach. Either way the records are shuffled once.
 
-    Null, empty and long texts count by their size. Repeated rows all stay, next to each other, since rows with
-    one key share a slot. Further columns pass through, unless a result has their name. An empty table gives an
-    empty table and an even map.
+    Null, empty and long texts count by their size. Repeated rows all stay, in one shard, since rows with one key
+    share a slot. Rows that tie in ``order`` take consecutive places. Further columns pass through, unless a result
+    has their name. An empty table gives an empty table and an even map.
     """
     if not 0 < n_shards <= n_slots:
         raise ValueError("n_shards must lie between 1 and n_slots")
     key = F.coalesce(F.col("doc_id"), F.xxhash64("text")) if key is None else key
-    slotted = pack(records, (record_size() if size is None else size).alias("bytes"), F.xxhash64(key).alias("hash"))
+    size = record_size() if size is None else size
+    ordering = [] if order is None else [order.stretch.alias("stretch"), order.place.alias("place")]
+    slotted = pack(records, size.alias("bytes"), F.xxhash64(key).alias("hash"), *ordering)
     slotted = slotted.withColumn("slot", F.pmod("hash", F.lit(n_slots)).cast("int"))
 
     slot_bytes, slot_rows = [0] * n_slots, [0] * n_slots
@@ -99,18 +135,15 @@ def assign_shards(
     if current is None or shards != current.shards:
         current = maps.add(shards)
 
-    filled, first_rows = [0] * n_shards, []
-    for shard, n_rows in zip(shards, slot_rows):
-        first_rows.append(filled[shard])
-        filled[shard] += n_rows
-    within_slot = F.row_number().over(Window.partitionBy("slot").orderBy("hash", "bytes")) - 1
+    dealt = slotted.withColumn("shard", _numbers(shards)[F.col("slot")].cast("int"))
+    numbered = _number_by_slot(dealt, shards, slot_rows) if order is None else _number_in_order(dealt)
     results = {
         "virtual_slot": F.col("slot"),
-        "shard": _numbers(shards)[F.col("slot")].cast("int"),
-        "shard_row": _numbers(first_rows)[F.col("slot")] + within_slot,
+        "shard": F.col("shard"),
+        "shard_row": F.col("shard_row"),
         "map_version": F.lit(current.version),
     }
-    return unpack(slotted, results)
+    return unpack(numbered, results)
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
@@ -153,6 +186,24 @@ def rebalance(
     return tuple(shards)
 
 
+def _number_by_slot(dealt: DataFrame, shards: Sequence[int], slot_rows: Sequence[int]) -> DataFrame:
+    filled, first_rows = Counter(), []
+    for shard, n_rows in zip(shards, slot_rows):
+        first_rows.append(filled[shard])
+        filled[shard] += n_rows
+    within_slot = F.row_number().over(Window.partitionBy("slot").orderBy("hash", "bytes")) - 1
+    return dealt.withColumn("shard_row", _numbers(first_rows)[F.col("slot")] + within_slot)
+
+
+def _number_in_order(dealt: DataFrame) -> DataFrame:
+    """Each stretch of a shard numbers its own rows, after those of the earlier ones. No task sorts a whole shard."""
+    dealt = dealt.withColumn("run", F.struct("shard", "stretch"))
+    through = F.sum("count").over(Window.partitionBy("run.shard").orderBy("run.stretch"))
+    starts = dealt.groupBy("run").count().select("run", (through - F.col("count")).alias("first_row"))
+    within_run = F.row_number().over(Window.partitionBy("run").orderBy("place", "hash", "bytes")) - 1
+    return dealt.join(starts.hint("shuffle_hash"), "run").withColumn("shard_row", F.col("first_row") + within_run)
+
+
 def _numbers(values: Sequence[int]) -> Column:
     """A constant array. As JSON it reaches the JVM in one call, not one per element."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<long>")

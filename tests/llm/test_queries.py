@@ -8,6 +8,8 @@ import pytest
 
 import corpus_pipeline
 from riskweave.llm import queries, queries_sql
+from riskweave.sources.scratch import write_scratch
+from riskweave.sources.tables import Tables
 from tests.llm.corpora import prose, table
 from tests.llm.test_substring_dedup import by_dictionary
 from tests.support.compare import assert_matches_sql, stated_queries
@@ -89,5 +91,14 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert len({(row.shard, row.shard_row) for row in rows}) == len(rows)
 
 
+def test_shards_replay_the_mix(spark, given):
+    folder = given("sf0.01").folder
+    mix = corpus_pipeline.mix_sources(spark, Tables(spark, folder).read("documents"), folder)
+    due = [row.doc_id for row in mix.collect()]
+    dealt = corpus_pipeline.deal_shards(spark, write_scratch(mix), folder).orderBy("shard", "shard_row").collect()
+    shards = {row.doc_id: row.shard for row in dealt}
+    assert [row.doc_id for row in dealt] == sorted(due, key=shards.get)
+
+
 def test_pipeline_on_empty_tables(spark, tmp_path):
     assert run_pipeline(spark, tmp_path, [], [], []) == []

@@ -4,11 +4,13 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from riskweave.llm.sharding import SlotMaps, assign_shards, rebalance, write_shards
-from tests.llm.corpora import documents, physical_plan
+from riskweave.llm.sharding import Order, SlotMaps, assign_shards, rebalance, write_shards
+from riskweave.session import sql_settings
+from tests.llm.corpora import documents, physical_plan, table
 
 ROWS = [(number, "é" * (number % 97) if number % 3 else "a copy") for number in range(3000)]
 ROWS += [(1, "repeated"), (1, "repeated"), (None, "no id"), (None, None), (-1, ""), (-2, "long " * 4000)]
@@ -39,6 +41,40 @@ def test_shards_are_even_and_numbered_without_gaps(spark, tmp_path):
         assert [n for file in files for n in pq.read_table(file)["shard_row"].to_pylist()] == list(range(len(rows)))
 
 
+def by_shard(assigned, column):
+    """A column's values in each shard, after checking that the places have no gaps."""
+    shards = defaultdict(list)
+    for shard, shard_row, value in sorted(assigned.select("shard", "shard_row", column).collect()):
+        assert shard_row == len(shards[shard])
+        shards[shard].append(value)
+    return list(shards.values())
+
+
+def test_shards_keep_the_order_of_a_stored_table(spark, tmp_path):
+    (tmp_path / "mix").mkdir()
+    for part, numbers in {99998: range(100), 99999: range(100, 40_000), 100000: range(40_000, 41_000)}.items():
+        own = dict.fromkeys(["text", "_metadata", "run", "stretch"], ["own"] * len(numbers))
+        rows = pa.table({"doc_id": [number % 9000 for number in numbers], "place": numbers, **own})
+        pq.write_table(rows, tmp_path / "mix" / f"part-{part}.parquet", row_group_size=5000)
+    with sql_settings(spark, {"spark.sql.files.maxPartitionBytes": "100000"}):
+        mix = spark.read.parquet(str(tmp_path / "mix"))
+        assigned = assign_shards(mix, SlotMaps(spark, str(tmp_path / "maps")), 5, order=Order.as_stored(mix))
+        assert not re.search("Python|Arrow|Pandas", physical_plan(assigned))
+        assert assigned.columns == [*mix.columns, "virtual_slot", "shard", "shard_row", "map_version"]
+        shards = by_shard(assigned, "place")
+    assert len(shards) == 5 and all(places == sorted(places) for places in shards)
+    assert sorted(place for places in shards for place in places) == list(range(41_000))
+
+
+def test_shards_follow_positions_with_ties_and_nulls(spark, tmp_path):
+    rows = [(number % 200, "text", number * 37 % 101 / 100 if number % 50 else None) for number in range(600)]
+    uses = table(spark, "doc_id long, text string, position double", rows)
+    assert Order.as_stored(uses) is None
+    assigned = assign_shards(uses, SlotMaps(spark, str(tmp_path)), 3, order=Order.by_position(stretches=8))
+    shards = by_shard(assigned.fillna({"position": -1}), "position")
+    assert sum(map(len, shards)) == len(rows) and all(positions == sorted(positions) for positions in shards)
+
+
 def test_a_map_is_edited_only_when_needed_and_old_versions_stay(spark, tmp_path):
     docs, maps = documents(spark, ROWS[:3000]), SlotMaps(spark, str(tmp_path))
     first, again, grown = (
