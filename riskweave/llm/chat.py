@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import hashlib
 from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, islice
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
 from typing import Any
 
@@ -39,11 +39,11 @@ _WINDOWS = pa.schema(
         "token_ids": pa.list_(pa.int32()),
         "loss_mask": pa.list_(pa.bool_()),
         "over_budget": pa.bool_(),
+        "completes": pa.bool_(),
     }
 )
-_DIGESTS = pa.schema(
+_DIGEST = pa.struct(
     {
-        "conv_id": pa.int64(),
         "n_turns": pa.int64(),
         "turns_sha256": pa.string(),
         "loss_chars": pa.int64(),
@@ -52,6 +52,16 @@ _DIGESTS = pa.schema(
         "n_windows": pa.int64(),
     }
 )
+_DIGESTS = pa.schema([_WINDOWS.field("conv_id"), *_DIGEST])
+
+# A row holds either the digest of a whole conversation or one window that still awaits the others.
+_READ_BACK = pa.schema(
+    [
+        *(_WINDOWS.field(name) for name in ("conv_id", "section", "window", "n_context_turns", "text")),
+        pa.field("loss", pa.string()),
+        pa.field("digest", _DIGEST),
+    ]
+)
 
 
 @dataclass(frozen=True)
@@ -79,7 +89,8 @@ def format_conversations(
     with that role and is always retained. History takes at most half of the budget and gives way to new turns.
 
     Conversations are shuffled once, in sections of ``section_turns`` turn numbers that each begin a window, so a
-    huge one spreads over many tasks. A task holds a few windows at a time.
+    huge one spreads over many tasks. A task holds a few windows at a time. If section 0 is a conversation's only
+    one, its last window is marked ``completes``, so a reader knows that there are no more.
 
     A null text or role is empty. A turn too long for the budget is never cut: it gets a window marked
     ``over_budget``. Repeated rows all stay, and ties on ``turn`` go by role, then text. Rows without a ``turn``
@@ -91,41 +102,57 @@ def format_conversations(
 
     def make_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
         for (conv_id, section), rows in groupby(_rows(batches), itemgetter("conv_id", "section")):
+            first = next(rows)
+            has_notice = first["role"] is None
+            rows = rows if has_notice else chain([first], rows)
             rendered = (_render(tokenizer, row["role"], row["text"], row["carried"]) for row in rows)
-            for number, (context, span) in enumerate(_spans(rendered, max_tokens, history_turns)):
-                yield {"conv_id": conv_id, "section": section, "window": number, **_window(context, span, max_tokens)}
+            windows = (_window(*parts, max_tokens) for parts in _spans(rendered, max_tokens, history_turns))
+            for number, (window, following) in enumerate(pairwise(chain(windows, [None]))):
+                completes = section == 0 and not has_notice and following is None
+                yield {"conv_id": conv_id, "section": section, "window": number, "completes": completes, **window}
 
     sections = _sections(turns, history_turns, section_turns)
     sections = sections.repartition(shuffle_partitions(turns.sparkSession), "conv_id", "section")
     ordered = sections.sortWithinPartitions("conv_id", "section", F.desc("carried"), "turn", "role", "text")
-    return ordered.mapInArrow(lambda batches: _batches(make_windows(batches), _WINDOWS), from_arrow_schema(_WINDOWS))
+    return _map_to_rows(ordered, make_windows, _WINDOWS)
 
 
 def audit_windows(windows: DataFrame, tokenizer: tiktoken.Encoding) -> DataFrame:
     """Read windows back, to show per conversation that no turn was lost and no target doubled.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each turn parsed from ``text``. ``loss_sha256``
-    and ``loss_chars`` cover the unescaped text of the tokens under the mask. A digest is sequential by nature, so
-    a conversation streams through one task, a window at a time.
+    and ``loss_chars`` cover the unescaped text of the tokens under the mask.
+
+    Windows may come in any order. A conversation that arrives complete and in order is digested on the spot, so its
+    text is not shuffled again. A digest is sequential by nature, so each of the others streams through one task.
     """
 
-    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
         for batch in batches:
             learned = (ids.values.filter(mask.values) for ids, mask in zip(batch["token_ids"], batch["loss_mask"]))
             losses = [unescape(tokenizer.decode(ids.to_numpy().tolist())) for ids in learned]
-            yield batch.drop_columns(["token_ids", "loss_mask"]).append_column("loss", pa.array(losses, pa.string()))
+            texts = batch.drop_columns(["token_ids", "loss_mask"]).append_column("loss", pa.array(losses, pa.string()))
+            for conv_id, rows in groupby(_rows([texts]), itemgetter("conv_id")):
+                run = list(rows)
+                if run[-1]["completes"] and all(row["window"] == number for number, row in enumerate(run)):
+                    yield {"conv_id": conv_id, "digest": _digest(run)}
+                else:
+                    yield from run
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversations = groupby(_rows(batches), itemgetter("conv_id"))
-        return _batches(({"conv_id": conv_id, **_digest(rows)} for conv_id, rows in conversations), _DIGESTS)
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
+        for (conv_id, waiting), rows in groupby(_rows(batches), lambda row: (row["conv_id"], row["digest"] is None)):
+            for digest in [_digest(rows)] if waiting else map(itemgetter("digest"), rows):
+                yield {"conv_id": conv_id, **digest}
 
-    schema = windows.drop("token_ids", "loss_mask").withColumn("loss", F.col("text")).schema
-    texts = windows.mapInArrow(read_back, schema).repartition("conv_id")
-    return texts.sortWithinPartitions("conv_id", "section", "window").mapInArrow(digest, from_arrow_schema(_DIGESTS))
+    read = _map_to_rows(windows.select(_WINDOWS.names), read_back, _READ_BACK).repartition("conv_id")
+    return _map_to_rows(read.sortWithinPartitions("conv_id", "section", "window"), finish, _DIGESTS)
 
 
 def _sections(turns: DataFrame, history_turns: int, section_turns: int) -> DataFrame:
-    """Each turn under its ``section``, plus ``carried`` copies of the turns that later sections need as context."""
+    """Each turn under its ``section``, plus ``carried`` copies of the turns that later sections need as context.
+
+    Section 0 also gets a notice, a row without a role that sorts first, if its conversation has other sections.
+    """
     turn = F.col("turn").cast("long")
     place = F.pmod(turn, F.lit(section_turns))
     section = F.call_function("div", turn, F.lit(section_turns)) - (turn % section_turns < 0).cast("long")
@@ -145,7 +172,9 @@ def _sections(turns: DataFrame, history_turns: int, section_turns: int) -> DataF
     systems = later.where(F.col("section") - in_history.cast("long") > F.col("system.section")).select(
         "conversation.conv_id", "section", "system.turn", "system.role", "system.text"
     )
-    return own.withColumn("carried", F.lit(False)).union(history.union(systems).withColumn("carried", F.lit(True)))
+    notices = own.where("section != 0").select("conv_id", F.lit(0).alias("section")).distinct()
+    carried = history.union(systems).unionByName(notices, allowMissingColumns=True)
+    return own.withColumn("carried", F.lit(False)).union(carried.withColumn("carried", F.lit(True)))
 
 
 def _render(tokenizer: tiktoken.Encoding, role: str, text: str, carried: bool) -> _Turn:
@@ -216,12 +245,18 @@ def _digest(windows: Iterable[dict[str, Any]]) -> dict[str, Any]:
     return {**counts, "turns_sha256": turns.hexdigest(), "loss_sha256": losses.hexdigest()}
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
     for batch in batches:
         for start in range(0, batch.num_rows, _ROWS_PER_BATCH):
             yield from batch.slice(start, _ROWS_PER_BATCH).to_pylist()
 
 
-def _batches(rows: Iterator[dict[str, Any]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    while part := list(islice(rows, _ROWS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(part, schema)
+def _map_to_rows(
+    frame: DataFrame, make_rows: Callable[[Iterator[pa.RecordBatch]], Iterator[dict[str, Any]]], schema: pa.Schema
+) -> DataFrame:
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = make_rows(batches)
+        while part := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(part, schema)
+
+    return frame.mapInArrow(in_batches, from_arrow_schema(schema))

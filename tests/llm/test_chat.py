@@ -72,5 +72,20 @@ def test_everything_can_be_read_back(spark, tokenizer):
         assert audited[conv_id][1:5] == expected
 
 
+def test_the_audit_does_not_depend_on_how_windows_arrive(spark, tokenizer):
+    numbers = {1: range(2), 2: range(8), 3: range(20), 4: [0, 1, 50], 5: [-1, 0], 6: [0, None], 7: [8, 9]}
+    rows = [(conv_id, turn, "assistant", prose(str(turn), 8)) for conv_id, turns in numbers.items() for turn in turns]
+    windows = format_conversations(table(spark, SCHEMA, rows), tokenizer, 100, section_turns=8).cache()
+    last_of_second = windows.where("conv_id = 2").count() - 1
+    assert last_of_second > 0
+    assert {(row.conv_id, row.window) for row in windows.where("completes").collect()} == {(1, 0), (2, last_of_second)}
+
+    in_order = sorted(audit_windows(windows, tokenizer).collect())
+    assert [row.n_turns for row in in_order] == [len(turns) for turns in numbers.values()]
+    assert sorted(audit_windows(windows.repartition(3, "text"), tokenizer).collect()) == in_order
+    doubled = audit_windows(windows.union(windows), tokenizer).collect()
+    assert sum(row.n_turns for row in doubled) == 2 * len(rows)
+
+
 def test_empty_table(spark, tokenizer):
     assert audit_windows(format_conversations(table(spark, SCHEMA, []), tokenizer), tokenizer).collect() == []
