@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
+from functools import cache
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,6 +25,7 @@ from riskweave.sources.files import Folder
 from riskweave.sources.scratch import write_table
 
 COMPACT_EVERY = 16
+MERGE_EVERY = 16
 
 # The session setting for the size of a bucket of a compacted table, and its default.
 BUCKET_BYTES_SETTING = "spark.riskweave.bucketBytes"
@@ -44,15 +46,18 @@ _REPLACE, _UPDATE, _COMPACT = "replace", "update", "compact"
 
 
 class _Version(NamedTuple):
+    """A commit. Its appended tables also hold the rows of the ``absorbs`` commits before it."""
+
     number: int
     kind: str
     tag: str
     name: str
+    absorbs: int = 0
 
     @classmethod
     def parse(cls, name: str) -> _Version:
-        number, kind, tag, _ = name.split(".")
-        return cls(int(number), kind, tag, name)
+        number, kind, tag, _, *absorbs = name.split(".")
+        return cls(int(number), kind, tag, name, *map(int, absorbs))
 
 
 class Store:
@@ -60,8 +65,10 @@ class Store:
 
     A table listed in ``keys`` is upserted by those columns: an update writes only the changed rows,
     readers take the newest row per key, and every ``compact_every`` commits the table is rewritten
-    whole, into buckets by its first key column. An update appends to any other table.
-    Every commit writes all of a store's tables.
+    whole, into buckets by its first key column. Every commit writes all of a store's tables.
+
+    An update appends to any other table. Appends smaller than a bucket are merged ``merge_every`` at a time, and
+    so are the merged ones in turn. The folders to read and the rewrites of a row thus grow only logarithmically.
     """
 
     def __init__(
@@ -70,11 +77,15 @@ class Store:
         path: str,
         keys: Mapping[str, Sequence[str]] | None = None,
         compact_every: int = COMPACT_EVERY,
+        merge_every: int = MERGE_EVERY,
     ) -> None:
+        if merge_every < 2:
+            raise ValueError("merge_every must be at least 2")
         self.spark = spark
         self.keys = dict(keys or {})
         self._folder = Folder(spark, path)
         self._compact_every = compact_every
+        self._merge_every = merge_every
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -113,11 +124,13 @@ class Store:
         current, compacted = self._since(_REPLACE), self._since(_REPLACE, _COMPACT)
         names = [version.name for version in versions if version not in current]
         names += [f"{version.name}/{table}" for version in current if version not in compacted for table in self.keys]
-        names += [f"{version.name}/{_CHANGES}" for version in current if version.kind == _COMPACT]
+        absorbed, appended = sorted(set(current) - set(self._unabsorbed())), self._appended_tables()
+        names += [f"{version.name}/{table}" for version in absorbed for table in appended]
+        names += [f"{version.name}/{_CHANGES}" for version in current if version.kind == _COMPACT or version.absorbs]
         return [f"{self._folder.path}/{name}" for name in names]
 
     def consolidate(self) -> None:
-        """Rewrite all tables as one commit of full-sized files. It keeps long-appended tables quick to read."""
+        """Rewrite all tables as one commit of full-sized files, which supersedes all earlier ones."""
         newest = self._newest_version()
         with self.replace(newest.tag) as commit:
             commit.details.update(self.details())
@@ -140,6 +153,11 @@ class Store:
         number = next((version.number for version in self._versions()), 0) + 1
         name = f"{number:010d}.{kind}.{tag}.{uuid.uuid4().hex[:8]}"
         carried = {table: self._all_rows(table) for table in self.keys} if kind == _COMPACT else {}
+        if kind != _REPLACE and (due := self._due_for_merging(number)):
+            earlier = {table: self.spark.read.parquet(*self._paths(due, table)) for table in self._appended_tables()}
+            if earlier and sum(map(estimated_bytes, earlier.values())) < len(due) * _bucket_bytes(self.spark):
+                carried |= earlier
+                name += f".{number - due[0].number + due[0].absorbs}"
         commit = Commit(f"{self._folder.path}/{name}", number, self.keys, carried)
         yield commit
         self._folder.write_text(f"{name}/{_DETAILS}", json.dumps(commit.details, indent=1))
@@ -164,9 +182,36 @@ class Store:
     def _newest_version(self) -> _Version:
         return self._since(_REPLACE, _UPDATE, _COMPACT)[0]
 
+    def _unabsorbed(self, after: int = 0) -> list[_Version]:
+        """The commits after a number that hold each appended row once. Only their pages of markers are listed."""
+
+        @cache
+        def page(number: int) -> dict[int, _Version]:
+            names = self._folder.names(f"{_MARKERS}/{number:010d}")
+            return {version.number: version for version in map(_Version.parse, names)}
+
+        versions = [self._newest_version()]
+        while versions[-1].kind != _REPLACE and (number := versions[-1].number - versions[-1].absorbs - 1) > after:
+            versions.append(page(number // _MARKERS_PER_PAGE)[number])
+        return versions[::-1]
+
+    def _due_for_merging(self, number: int) -> list[_Version]:
+        """The updates within the largest power of ``merge_every`` that divides a new commit's number."""
+        span = 1
+        while number % (span * self._merge_every) == 0:
+            span *= self._merge_every
+        return [version for version in self._unabsorbed(number - span) if version.kind != _REPLACE] if span > 1 else []
+
+    def _appended_tables(self) -> list[str]:
+        names = self._folder.names(self._newest_version().name)
+        return [name for name in names if name not in (_DETAILS, _CHANGES, *self.keys)]
+
+    def _paths(self, versions: Sequence[_Version], table: str) -> list[str]:
+        return [f"{self._folder.path}/{version.name}/{table}" for version in versions]
+
     def _all_rows(self, table: str, wanted: DataFrame | None = None) -> DataFrame:
-        versions = self._since(_REPLACE, _COMPACT) if table in self.keys else self._since(_REPLACE)
-        paths = [f"{self._folder.path}/{version.name}/{table}" for version in versions]
+        versions = self._since(_REPLACE, _COMPACT) if table in self.keys else self._unabsorbed()
+        paths = self._paths(versions, table)
         if table not in self.keys or versions[0].kind != _COMPACT:
             return self.spark.read.parquet(*paths)
         rows = self.spark.read.parquet(paths[0])
@@ -191,20 +236,22 @@ class Commit:
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Write a table's new rows and return them as read back, which cuts their lineage."""
         path = f"{self.path}/{table}"
-        if table not in self.keys:
-            return write_table(rows, path)
-        rows = rows.withColumn(_VERSION, F.lit(self.number).cast("bigint"))
+        if table in self.keys:
+            rows = rows.withColumn(_VERSION, F.lit(self.number).cast("bigint"))
         if table not in self.carried:
             return write_table(rows, path).drop(_VERSION)
         rows = write_table(rows, f"{self.path}/{_CHANGES}/{table}")
-        _write_buckets(rows.unionByName(self.carried[table]), self.keys[table], path)
+        whole = rows.unionByName(self.carried[table])
+        if table in self.keys:
+            _write_buckets(whole, self.keys[table], path)
+        else:
+            whole.hint("rebalance").write.parquet(path)
         return rows.drop(_VERSION)
 
 
 def _write_buckets(versions: DataFrame, key: Sequence[str], path: str) -> None:
     """Write the newest row per key, with a folder per bucket. The folders' names tell how many buckets there are."""
-    bucket_bytes = int(versions.sparkSession.conf.get(BUCKET_BYTES_SETTING, str(BUCKET_BYTES)))
-    buckets, rows = math.ceil(estimated_bytes(versions) / bucket_bytes), _newest(versions, key)
+    buckets, rows = math.ceil(estimated_bytes(versions) / _bucket_bytes(versions.sparkSession)), _newest(versions, key)
     if buckets < 2 or versions.isEmpty():
         rows.write.parquet(path)
     else:
@@ -212,6 +259,10 @@ def _write_buckets(versions: DataFrame, key: Sequence[str], path: str) -> None:
         rows.withColumn(name, _bucket(key[0], buckets)).hint("rebalance", name).write.partitionBy(name).parquet(path)
 
 
+def _bucket_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BUCKET_BYTES_SETTING, str(BUCKET_BYTES)))
+
+
 def _bucket(column: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(buckets))
 

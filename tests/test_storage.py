@@ -159,6 +159,42 @@ def test_store_upserts_appends_and_compacts(spark, tmp_path, monkeypatch):
     assert (store.read("latest").count(), store.last_tag()) == (5, "change-3")
 
 
+def append(store, number):
+    with store.update() as commit:
+        assert commit.write("log", store.spark.range(number, number + 1, numPartitions=1)).collect() == [(number,)]
+
+
+def test_small_appends_merge_in_tiers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("riskweave.sources.store._MARKERS_PER_PAGE", 2)
+    store, reader, folders = Store(spark, tmp_path, merge_every=3), Store(spark, tmp_path), []
+    for number in range(10):
+        if number == 8:
+            with pytest.raises(InterruptedError), store.update() as commit:
+                commit.write("log", spark.range(1))
+                raise InterruptedError
+        append(store, number)
+        folders.append(len({Path(file).parent for file in reader.read("log").inputFiles()}))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert sorted(reader.read("log").collect()) == [(number,) for number in range(10)]
+    assert sorted(Path(path).name for path in reader.superseded()) == ["changes.only"] * 3 + ["log"] * 8
+    assert not any(path in file for file in reader.read("log").inputFiles() for path in reader.superseded())
+
+
+def test_merging_rewrites_neither_a_replacement_nor_large_appends(spark, tmp_path):
+    store = Store(spark, tmp_path, merge_every=2)
+    append(store, -1)
+    with store.replace() as commit:
+        base = commit.write("log", spark.range(1)).inputFiles()
+    for number in (1, 2):
+        append(store, number)
+    with sql_settings(spark, {BUCKET_BYTES_SETTING: "1"}):
+        for number in (3, 4):
+            append(store, number)
+    files = store.read("log").inputFiles()
+    assert set(base) < set(files) and len({Path(file).parent for file in files}) == 4
+    assert sorted(store.read("log").collect()) == [(number,) for number in range(5)]
+
+
 def test_unfinished_commit_changes_nothing(spark, tmp_path):
     store = Store(spark, tmp_path)
     with pytest.raises(FileNotFoundError, match="nothing has been stored"):
