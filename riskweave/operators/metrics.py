@@ -128,3 +128,20 @@ def sweep_thresholds(scored: DataFrame) -> DataFrame:
     )
     place = F.row_number().over(Window.orderBy(F.desc("f1"), "threshold_pct"))
     return with_rates(swept.where("threshold_pct > 0")).withColumn("is_best", place == 1)
+
+
+def calibration(scored: DataFrame, positive_weight: float, bands: int = 10) -> DataFrame:
+    """Per split and equal ``band`` of probability, from 0: the share of alerts beside the share that was predicted.
+
+    Training with a class weight multiplies the odds by that weight. ``mean_unweighted`` divides it out again, and
+    is what ``alert_share`` should be near. Empty bands are left out, and a probability of 1 is in the last one.
+    """
+    probability = F.col("probability")
+    band = F.least(F.floor(probability * bands), F.lit(bands - 1)).cast("int")
+    return scored.groupBy("split", band.alias("band")).agg(
+        F.count("*").alias("accounts"),
+        F.count_if(F.col("label") == 1).alias("alerted"),
+        F.avg("label").alias("alert_share"),
+        F.avg(probability).alias("mean_probability"),
+        F.avg(F.try_divide(probability, probability + positive_weight * (1 - probability))).alias("mean_unweighted"),
+    )

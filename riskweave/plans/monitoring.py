@@ -15,6 +15,7 @@ from riskweave.operators.monitoring import (
     rule_metrics,
     weekly_snapshots,
 )
+from riskweave.operators.patterns import reactivations, split_payments
 from riskweave.operators.registrations import flag_registered, window_usage
 from riskweave.operators.sketches import estimate_amount_quantiles, estimate_counterparties, estimate_hubs
 from riskweave.operators.summaries import correlations
@@ -49,6 +50,16 @@ def pass_through_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return pass_throughs(Tables(spark, folder).transfers)
 
 
+def structured_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """The pairs that move 10,000 or more within three days, in transfers that each stay below that amount."""
+    return split_payments(Tables(spark, folder).transfers)
+
+
+def dormant_reactivations(spark: SparkSession, folder: str) -> DataFrame:
+    """The accounts that return after 60 or more silent days, and the money that they move in the first week."""
+    return reactivations(Tables(spark, folder).transfers)
+
+
 def registration_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Per registered pair: the days its windows cover, and its transfers inside and outside them."""
     tables = Tables(spark, folder)

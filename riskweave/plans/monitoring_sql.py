@@ -61,6 +61,27 @@ daily AS (
 SELECT acct, count(passed) AS pass_days, sum(passed) AS passed_amount, sum(passed) / sum(received) AS passed_share
 FROM daily GROUP BY acct HAVING count(passed) > 0"""
 
+STRUCTURED_PAYMENTS = f"""
+WITH {TRANSFERS},
+small AS (SELECT * FROM kept WHERE from_acct != to_acct AND amount > 0 AND amount < 10000),
+ends AS (SELECT DISTINCT from_acct, to_acct, transfer_date AS last_date FROM small)
+SELECT from_acct, to_acct, min(transfer_date) AS first_date, last_date, count(*) AS txns,
+       sum(floor(amount * 100 + 0.5)) / 100 AS total_amount
+FROM ends JOIN small USING (from_acct, to_acct) WHERE transfer_date BETWEEN last_date - 2 AND last_date
+GROUP BY from_acct, to_acct, last_date HAVING txns > 1 AND total_amount >= 10000"""
+
+DORMANT_REACTIVATIONS = f"""
+WITH {TRANSFERS},
+moved AS (SELECT * FROM sides WHERE acct != other AND transfer_date IS NOT NULL),
+active AS (SELECT DISTINCT acct, transfer_date AS return_date FROM moved),
+around AS (SELECT *, transfer_date - return_date AS later FROM active JOIN moved USING (acct))
+SELECT acct, return_date, (-1 - max(later) FILTER (later < 0))::INT AS silent_days,
+       count(*) FILTER (later >= 0) AS txns,
+       coalesce(sum(amount) FILTER (later >= 0 AND NOT sent), 0) AS received,
+       coalesce(sum(amount) FILTER (later >= 0 AND sent), 0) AS paid,
+       coalesce(sum(amount) FILTER (later < 0), 0) AS earlier_turnover
+FROM around WHERE later < 7 GROUP BY acct, return_date HAVING silent_days >= 60"""
+
 REGISTRATION_USAGE = f"""
 WITH {REGISTRATIONS},
 registered AS (SELECT from_acct, to_acct, count(*) AS registration_rows FROM windows GROUP BY from_acct, to_acct),

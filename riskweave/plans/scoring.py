@@ -22,7 +22,7 @@ from riskweave.operators.labels import (
     with_label,
     with_split,
 )
-from riskweave.operators.metrics import evaluate, log_loss, sweep_thresholds
+from riskweave.operators.metrics import calibration, evaluate, log_loss, sweep_thresholds
 from riskweave.operators.profiles import pair_totals
 from riskweave.operators.rings import find_rings
 from riskweave.operators.scoring import classify, label_counts, label_targets
@@ -107,6 +107,13 @@ def weighted_log_loss(spark: SparkSession, folder: str) -> DataFrame:
     return log_loss(_labelled_scores(tables), weight)
 
 
+def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Per split and tenth of probability, how the saved model's scores compare with the share of alerts."""
+    tables = Tables(spark, folder)
+    weight = positive_weight(*training_counts(with_label(tables.saved_features, tables.alerts)))
+    return calibration(_labelled_scores(tables), weight)
+
+
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """The saved model's validation F1 at each threshold from 1% to 99%, with the best one marked."""
     return sweep_thresholds(_labelled_scores(Tables(spark, folder)).where(f"split = '{VALIDATION}'"))

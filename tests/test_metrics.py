@@ -8,7 +8,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from riskweave.operators.labels import positive_weight, with_split
-from riskweave.operators.metrics import classification_metrics, evaluate, log_loss, roc_auc, sweep_thresholds
+from riskweave.operators.metrics import (
+    calibration,
+    classification_metrics,
+    evaluate,
+    log_loss,
+    roc_auc,
+    sweep_thresholds,
+)
 from riskweave.operators.scoring import label_targets, with_probability
 from riskweave.session import small_table
 from tests.support.brute_force import pairwise_auc
@@ -78,3 +85,12 @@ def test_class_weight():
     assert positive_weight(90, 10) == 3
     with pytest.raises(ValueError, match="no alerted account"):
         positive_weight(90, 0)
+
+
+def test_calibration_divides_the_class_weight_out_of_the_odds(spark):
+    bands = calibration(scored(spark, [-1000.0, 0.0, 0.0, 0.0, 0.0, 1000.0], [0, 1, 0, 0, 0, 1]), positive_weight=3)
+    assert sorted(bands.collect()) == [
+        ("all", 0, 1, 0, 0.0, 0.0, 0.0),
+        ("all", 5, 4, 1, 0.25, 0.5, 0.25),
+        ("all", 9, 1, 1, 1.0, 1.0, 1.0),
+    ]
