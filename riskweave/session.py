@@ -80,7 +80,8 @@ def loop_session(spark: SparkSession) -> SparkSession:
     inherited = twin.conf.getAll
     for name, value in {**spark.conf.getAll, **_LOOP_SETTINGS}.items():
         if inherited.get(name) != value:
-            twin.conf.set(name, value)
+            # A builder can put core settings on a running session, and ``conf.set`` refuses those.
+            twin._jconf.setConfString(name, value)
     return twin
 
 
