@@ -24,6 +24,7 @@ from riskweave.operators.labels import (
 )
 from riskweave.operators.metrics import calibration, evaluate, log_loss, sweep_thresholds
 from riskweave.operators.profiles import pair_totals
+from riskweave.operators.ring_history import WINDOW_MONTHS, follow_rings
 from riskweave.operators.rings import find_rings
 from riskweave.operators.scoring import classify, label_counts, label_targets
 from riskweave.sources.scratch import materialize, scratch_path, write_scratch
@@ -142,12 +143,23 @@ def model_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 def suspect_rings(spark: SparkSession, folder: str) -> DataFrame:
     """The rings of alerted or flagged accounts that pass money round, and what enters and leaves at each member."""
     tables = Tables(spark, folder)
-    suspects = _scores(tables).where(classify() == 1).select("acct").union(tables.alerts.select("acct"))
-    members = find_rings(pair_totals(tables.transfers), write_scratch(suspects.dropna().distinct()))
+    members = find_rings(pair_totals(tables.transfers), _suspects(tables))
     flows = ("sent_inside", "sent_outside", "received_outside")
     return with_alerted(members, tables.alerts).select("acct", "ring", "ring_size", "alerted", *flows)
 
 
+def ring_history(spark: SparkSession, folder: str, months: int = WINDOW_MONTHS) -> DataFrame:
+    """How the rings of today's suspects formed, grew, merged, split and dissolved from month end to month end."""
+    tables = Tables(spark, folder)
+    return follow_rings(tables.transfers, _suspects(tables), months)
+
+
+def _suspects(tables: Tables) -> DataFrame:
+    """Every account that is alerted or that the saved model flags, once."""
+    flagged = _scores(tables).where(classify() == 1).select("acct")
+    return write_scratch(flagged.union(tables.alerts.select("acct")).dropna().distinct())
+
+
 def _scores(tables: Tables) -> DataFrame:
     return score(tables.saved_features, tables.links, tables.model).drop("degree")
 
