@@ -1,7 +1,8 @@
 """Remove blocks of lines that repeat in a corpus, such as menus, footers and licence headers.
 
-Texts are cut into chunks of lines by their content alone, so a block is cut alike wherever it stands.
-Everything here is a DataFrame expression; no Python runs on the executors.
+Texts are cut into chunks of lines by their content. Such cuts seldom fall on the edges of a repeated block, so
+every pair of adjacent lines is also counted over the corpus, and cuts are set where a run of repeated pairs starts
+and ends. Everything here is a DataFrame expression; no Python runs on the executors.
 """
 
 from __future__ import annotations
@@ -19,13 +20,15 @@ _MODULUS = 2**31 - 1
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
-    """Remove from ``text`` each chunk of two or more lines whose bytes occur earlier in the corpus.
+    """Remove from ``text`` each block of two or more lines whose bytes occur earlier in the corpus.
 
-    Earlier means a smaller ``doc_id``, or higher up in the same text. ``line_chunks`` explains the settings.
-    Every row comes back, with ``n_chunks``, ``n_removed_chunks`` and ``n_removed_lines`` added.
+    Earlier means a smaller ``doc_id``, or wholly higher up in the same text. A block repeats only if all its pairs
+    of adjacent lines do, so the pairs find it from edge to edge, whatever its length and its surroundings.
+    Every row comes back, with ``n_chunks``, ``n_removed_chunks`` and ``n_removed_lines`` added. The chunks counted
+    are those of ``line_chunks``, cut again at the edges of what goes; the settings change only these counts.
 
-    Only fingerprints are shuffled to find suspects. These are then grouped by their bytes, each task
-    sending a chunk once, so neither a collision nor a chunk that most documents share does harm.
+    Only fingerprints of pairs are shuffled to find suspects. These are then grouped by their bytes, each task
+    sending a pair once, so neither a collision nor a pair that most documents share does harm.
 
     A null text stays null and has no chunks. An empty text, a text of one line and chunks of white space
     stay. Long texts are handled whole. A null id comes after all others. Rows with the same id and text are
@@ -33,23 +36,20 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) ->
     pass through, unless a result has their name. An empty table gives an empty table.
     """
     keyed = pack(spread_out(docs), *document_key())
-    text = F.col("row.text")
-    suspects = _suspects(line_chunks(keyed, text, window, radius))
+    lines = F.split("row.text", "\n")
+    suspects = _suspects(keyed.withColumn("lines", lines))
     marked = join_null_safe(keyed, suspects.hint("shuffle_hash"), DOCUMENT_KEY, "left")
-    originals = _originals(line_chunks(marked, F.when(F.col("suspects").isNotNull(), text), window, radius))
+    originals = _originals(marked.withColumn("lines", F.when(F.col("suspects").isNotNull(), lines)))
 
     judged = join_null_safe(marked, originals.hint("shuffle_hash"), DOCUMENT_KEY, "left")
-    nothing = F.array().cast("array<int>")
-    judged = line_chunks(judged, text, window, radius).withColumn(
-        "removed", F.array_except(F.coalesce("suspects", nothing), F.coalesce("originals", nothing))
-    )
-    kept = F.array_except(F.sequence(F.lit(0), F.array_size("chunks") - 1), "removed")
-    lines = F.transform(_chunks_at(F.col("removed")), lambda chunk: F.size(F.split(chunk, "\n")))
+    judged = _with_starts(judged.withColumn("lines", lines), window, radius).withColumn("removed", _repeated_lines())
+    judged = judged.withColumn("cuts", _cuts())
+    kept = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed")
     results = {
-        "text": F.array_join(_chunks_at(kept), "\n"),
-        "n_chunks": F.coalesce(F.array_size("chunks"), F.lit(0)),
-        "n_removed_chunks": F.size("removed"),
-        "n_removed_lines": F.aggregate(lines, F.lit(0), lambda total, count: total + count),
+        "text": F.array_join(F.transform(kept, _line), "\n"),
+        "n_chunks": F.coalesce(F.array_size("cuts"), F.lit(0)),
+        "n_removed_chunks": F.coalesce(F.array_size(F.array_intersect("cuts", "removed")), F.lit(0)),
+        "n_removed_lines": F.size("removed"),
     }
     return unpack(judged, results)
 
@@ -61,9 +61,17 @@ def line_chunks(rows: DataFrame, text: Column, window: int = 2, radius: int = 1)
     hash is lower than at the ``radius`` lines on either side, so an edit moves only the cuts next to it.
     A chunk has more than ``radius`` lines if the text does, and ``2 * radius + 1`` on average.
     """
+    work = _with_starts(pack(rows, F.split(text, "\n").alias("lines")), window, radius)
+    # One mark in front of every line lets a single split cut the chunks, in time linear in the text.
+    marked = F.zip_with("starts", "lines", lambda start, line: F.concat(F.when(start, "S").otherwise("C"), line))
+    parts = F.split(F.substr(F.array_join(marked, "\n"), F.lit(2)), "\nS")
+    return unpack(work, {"chunks": F.transform(parts, lambda part: F.replace(part, F.lit("\nC"), F.lit("\n")))})
+
+
+def _with_starts(work: DataFrame, window: int, radius: int) -> DataFrame:
+    """Add ``starts``: for each of the ``lines``, whether its rolling hash sets a cut before it."""
     if window < 1 or radius < 1:
         raise ValueError("window and radius must be at least 1")
-    work = pack(rows, F.split(text, "\n").alias("lines"))
     work = work.withColumn("hashes", F.transform("lines", lambda line: F.pmod(F.xxhash64(line), F.lit(_MODULUS))))
 
     rolling = F.col("hashes")
@@ -77,11 +85,7 @@ def line_chunks(rows: DataFrame, text: Column, window: int = 2, radius: int = 1)
         lowest = F.zip_with(lowest, neighbours, lambda one, other: F.least(one, other))
     dips = F.zip_with("rolling", lowest, lambda own, other: own < other)
     starts = F.transform(dips, lambda dip, line: dip & (line > radius) & (line < F.size("lines") - radius))
-
-    # One mark in front of every line lets a single split cut the chunks, in time linear in the text.
-    marked = F.zip_with(starts, "lines", lambda start, line: F.concat(F.when(start, "S").otherwise("C"), line))
-    parts = F.split(F.substr(F.array_join(marked, "\n"), F.lit(2)), "\nS")
-    return unpack(work, {"chunks": F.transform(parts, lambda part: F.replace(part, F.lit("\nC"), F.lit("\n")))})
+    return work.withColumn("starts", starts)
 
 
 def _shifted(name: str, step: int) -> Column:
@@ -90,28 +94,56 @@ def _shifted(name: str, step: int) -> Column:
     return F.slice(F.concat(padding, name, padding), abs(step) + step + 1, F.array_size(name))
 
 
-def _chunks_at(places: Column) -> Column:
-    return F.transform(places, lambda place: F.get("chunks", place))
+def _line(place: Column) -> Column:
+    return F.get("lines", place)
+
+
+def _pair(place: Column) -> Column:
+    """A line and the next one; null for the last line."""
+    return F.concat(_line(place), F.lit("\n"), _line(place + 1))
+
+
+def _moved(places: Column, step: int) -> Column:
+    return F.transform(places, lambda place: place + step)
+
+
+def _repeated_lines() -> Column:
+    """The places of both lines of every suspect that is a later copy."""
+    suspects, originals = (F.coalesce(name, F.array().cast("array<int>")) for name in ("suspects", "originals"))
+    # Among three equal lines, the second pair overlaps the first, and would take half of the original with it.
+    overlapping = F.filter(_moved(originals, 1), lambda place: _pair(place) == _pair(place - 1))
+    copies = F.array_except(suspects, F.concat(originals, overlapping))
+    return F.array_distinct(F.flatten(F.transform(copies, lambda place: F.array(place, place + 1))))
+
+
+def _cuts() -> Column:
+    """The places of the chunks' first lines. One of the ``starts`` gives way to an edge of ``removed`` beside it."""
+    removed = F.col("removed")
+    edges = F.concat(F.array_except(removed, _moved(removed, 1)), F.array_except(_moved(removed, 1), removed))
+    starts = F.array_compact(F.transform("starts", lambda start, place: F.when(start, place)))
+    starts = F.array_except(starts, F.concat(_moved(edges, -1), _moved(edges, 1)))
+    return F.array_except(F.concat(F.array(F.lit(0)), starts, edges), F.array(F.array_size("lines")))
 
 
-def _suspects(chunked: DataFrame) -> DataFrame:
-    """Per document, the places of the multi-line chunks whose fingerprint occurs more than once."""
-    chunks = chunked.select(*DOCUMENT_KEY, F.posexplode_outer("chunks").alias("place", "chunk"))
-    chunks = chunks.where(F.col("chunk").contains("\n") & F.col("chunk").rlike(r"\S"))
-    with temporary_tables(chunked.sparkSession) as keep:
-        prints = keep(chunks.select(*DOCUMENT_KEY, "place", _fingerprint(F.col("chunk")).alias("fingerprint")))
+def _suspects(lined: DataFrame) -> DataFrame:
+    """Per document, the places of the pairs of lines whose fingerprint occurs more than once."""
+    pairs = F.transform("lines", lambda _, place: _pair(place))
+    pairs = lined.select(*DOCUMENT_KEY, F.posexplode_outer(pairs).alias("place", "pair"))
+    pairs = pairs.where(F.col("pair").rlike(r"\S"))
+    with temporary_tables(lined.sparkSession) as keep:
+        prints = keep(pairs.select(*DOCUMENT_KEY, "place", _fingerprint(F.col("pair")).alias("fingerprint")))
         repeated = prints.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
         suspects = lookup(prints, repeated, ["fingerprint"], "left_semi")
         return write_scratch(suspects.groupBy(*DOCUMENT_KEY).agg(F.collect_set("place").alias("suspects")))
 
 
-def _fingerprint(chunk: Column) -> Column:
-    return F.xxhash64(chunk)
+def _fingerprint(pair: Column) -> Column:
+    return F.xxhash64(pair)
 
 
-def _originals(chunked: DataFrame) -> DataFrame:
+def _originals(lined: DataFrame) -> DataFrame:
     """Per document, the places of the suspects that are the first with their bytes."""
-    found = F.transform("suspects", lambda place: F.struct(place.alias("place"), F.get("chunks", place).alias("chunk")))
+    found = F.transform("suspects", lambda place: F.struct(place.alias("place"), _pair(place).alias("pair")))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), *DOCUMENT_KEY, "place")).alias("first")
-    firsts = chunked.select(*DOCUMENT_KEY, F.inline_outer(found)).where("chunk IS NOT NULL").groupBy("chunk").agg(first)
+    firsts = lined.select(*DOCUMENT_KEY, F.inline_outer(found)).where("pair IS NOT NULL").groupBy("pair").agg(first)
     return firsts.select("first.*").groupBy(*DOCUMENT_KEY).agg(F.collect_list("place").alias("originals"))

@@ -38,15 +38,15 @@ def chunks(spark):
     return {row.text: row.chunks for row in line_chunks(documents(spark, ROWS), F.col("text")).collect()}
 
 
-def by_hand(chunks):
-    seen, kept = set(), {}
+def by_hand():
+    first, kept = {}, {}
     for doc_id, text in sorted(set(ROWS), key=lambda row: (row[0] is None, row[0])):
-        parts = []
-        for chunk in chunks[text] or []:
-            if chunk not in seen or "\n" not in chunk or not chunk.strip():
-                parts.append(chunk)
-            seen.add(chunk)
-        kept[doc_id] = None if text is None else "\n".join(parts)
+        parts, gone = (text or "").split("\n"), set()
+        for place, pair in enumerate(zip(parts, parts[1:])):
+            first_id, first_place = first.setdefault(pair, (doc_id, place))
+            if "".join(pair).strip() and (first_id != doc_id or first_place + 2 <= place):
+                gone |= {place, place + 1}
+        kept[doc_id] = text and "\n".join(part for place, part in enumerate(parts) if place not in gone)
     return kept
 
 
@@ -63,9 +63,9 @@ def test_a_block_is_cut_alike_wherever_it_stands(chunks):
     assert sum(chunk.count("\n") + 1 for chunk in common) >= len(FOOTER) - 10
 
 
-def test_only_later_copies_go(spark, strained, chunks):
+def test_only_later_copies_go(spark, strained):
     cleaned = remove_repeated_chunks(documents(spark, ROWS, ["chunks", "row", "text_hash", "n_chunks"]))
-    rows, expected = cleaned.collect(), by_hand(chunks)
+    rows, expected = cleaned.collect(), by_hand()
     assert len(rows) == len(ROWS)
     assert all(row.text == expected[row.doc_id] for row in rows)
     assert all(row.chunks == row.row == row.text_hash == "own" for row in rows)
@@ -75,9 +75,36 @@ def test_only_later_copies_go(spark, strained, chunks):
     assert not re.search("Python|Arrow|Pandas", physical_plan(cleaned))
 
 
-def test_colliding_fingerprints_remove_nothing_more(spark, chunks, monkeypatch):
+def test_short_blocks_and_the_edges_of_long_ones_go(spark):
+    rows, expected = [], {}
+    for size in (2, 3, 4, 5, 24):
+        for copy in range(12):
+            before, after = lines(f"before {size} {copy}", copy % 4), lines(f"after {size} {copy}", copy % 3)
+            text = "\n".join(before + lines(f"block {size}", size) + after)
+            expected[len(rows)] = ("\n".join(before + after), size) if copy else (text, 0)
+            rows.append((len(rows), text))
+    cleaned = remove_repeated_chunks(documents(spark, rows)).collect()
+    assert {row.doc_id: (row.text, row.n_removed_lines) for row in cleaned} == expected
+
+
+def test_parts_of_blocks_go_and_a_first_copy_stays_whole(spark):
+    cases = [
+        ("a\nb\nc\nd", ("a\nb\nc\nd", 1, 0, 0)),
+        ("a\nb\nc\nd", ("", 1, 1, 4)),
+        ("e\nb\nc\nf", ("e\nf", 3, 1, 2)),
+        ("c\nb\ng\na", ("c\nb\ng\na", 1, 0, 0)),
+        ("x\nx\nx", ("x\nx\nx", 1, 0, 0)),
+        ("y\ny\ny\ny", ("y\ny", 2, 1, 2)),
+        ("", ("", 1, 0, 0)),
+        (None, (None, 0, 0, 0)),
+    ]
+    cleaned = remove_repeated_chunks(documents(spark, [(number, text) for number, (text, _) in enumerate(cases)]))
+    assert [row[1:] for row in sorted(cleaned.collect())] == [result for _, result in cases]
+
+
+def test_colliding_fingerprints_remove_nothing_more(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_fingerprint", lambda chunk: F.length(chunk) % 2)
-    assert {row.doc_id: row.text for row in remove_repeated_chunks(documents(spark, ROWS)).collect()} == by_hand(chunks)
+    assert {row.doc_id: row.text for row in remove_repeated_chunks(documents(spark, ROWS)).collect()} == by_hand()
 
 
 def test_empty_table(spark):
