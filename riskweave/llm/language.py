@@ -38,15 +38,15 @@ def fit_language_table(
 ) -> DataFrame:
     """Learn a table of ``gram_size``, ``feature``, ``lang`` and ``cost`` from ``text`` and ``lang``.
 
-    Two settings bound the model, whatever the corpus. A language with more than ``texts_per_language`` rows is
-    thinned to about that many by a hash of the text. It keeps its ``max_features`` most frequent words, and as
-    many n-grams of each size; features that tie for the last places are left out together.
+    Two settings bound the model, whatever the corpus. A language with more than ``texts_per_language`` distinct
+    texts is thinned to about that many by a hash of the text. It keeps its ``max_features`` most frequent words, and
+    as many n-grams of each size; features that tie for the last places are left out together.
 
     Rows with a null text or language teach nothing, and copies of a text count once.
     """
     spark = labelled.sparkSession
     labelled = labelled.select(F.col("lang").cast("string"), "text").dropna()
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n_texts"))
+    sizes = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n_texts"))
     drawn = F.pmod(F.xxhash64("text"), F.col("n_texts")) < texts_per_language
     sample = labelled.join(F.broadcast(sizes), "lang").where(drawn).select("lang", "text").distinct()
     sample = sample.repartition(shuffle_partitions(spark)).withColumn("text", F.make_valid_utf8("text"))

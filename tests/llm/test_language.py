@@ -22,6 +22,16 @@ def test_costs_are_log_frequencies(spark):
     assert costs[3, " öl", "aa"] == pytest.approx(math.log10(8 / 3))
 
 
+@pytest.mark.parametrize("n_texts", [30, 200])
+def test_copies_do_not_shrink_the_sample(spark, n_texts):
+    rows = [("aa", prose(number, 8)) for number in range(n_texts)]
+    plain, copied = (
+        sorted(fit_language_table(table(spark, LABELLED, given), texts_per_language=40, longest_gram=1).collect())
+        for given in (rows, rows + rows[:1] * 5000)
+    )
+    assert plain and copied == plain
+
+
 def test_a_word_is_judged_at_the_first_level_that_knows_it():
     entries = [(WHOLE_WORD, "abc", "word"), (3, "abc", "long"), (1, "a", "short")]
     rows = [{"gram_size": size, "feature": feature, "lang": lang, "cost": 1.0} for size, feature, lang in entries]
