@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.network.inference import input_blocks, per_neighbor, relu
+from riskweave.functions.vectors import row_batches
+from riskweave.network.inference import input_blocks, per_neighbor, relu, with_neighbor_inputs
 from riskweave.network.model import RiskModel
-from riskweave.operators.blocks import Block, Blocks
+from riskweave.operators.blocks import Block
 from riskweave.operators.labels import VALIDATION
 from riskweave.operators.metrics import evaluate
+from riskweave.operators.neighborhoods import Neighborhoods, neighbor_sums
 from riskweave.operators.scoring import with_probability
 from riskweave.sources.scratch import GrowingTable, scratch_path
 
@@ -20,6 +22,9 @@ from riskweave.sources.scratch import GrowingTable, scratch_path
 _BASELINE = -1
 _FEATURES_PER_PASS = 11
 
+# How many variants' hidden vectors a block holds at once.
+_VARIANTS_IN_MEMORY = 3
+
 
 def feature_importance(nodes: DataFrame, linked: DataFrame, model: RiskModel, positive_weight: float) -> DataFrame:
     """Per ``feature_pos``, what changes when that feature is 0, its mean, for every account.
@@ -28,8 +33,7 @@ def feature_importance(nodes: DataFrame, linked: DataFrame, model: RiskModel, po
     and ``flags_gained`` count the accounts of all splits whose predicted class changes.
     """
     nodes = nodes.select("acct", "features", "label", "split")
-    blocks = input_blocks(nodes, linked, model.input_width, copies=_FEATURES_PER_PASS + 1)
-    blocks = blocks.drop("acct").pin(lambda block: None).blocks
+    blocks = with_neighbor_inputs(input_blocks(nodes, linked, model.input_width))
     scores = GrowingTable(scratch_path(nodes.sparkSession, "ablations"))
     for first in range(0, model.input_width, _FEATURES_PER_PASS):
         positions = range(first, min(first + _FEATURES_PER_PASS, model.input_width))
@@ -50,33 +54,51 @@ def feature_importance(nodes: DataFrame, linked: DataFrame, model: RiskModel, po
     )
 
 
-def _scores_without(blocks: Blocks, model: RiskModel, positions: Sequence[int]) -> DataFrame:
-    """Each account's scores under the baseline and without each feature. The variants share their exchanges."""
-    (first, second, third), width, variants = model.scoring_layers(), model.input_width, [_BASELINE, *positions]
+def _scores_without(blocks: Neighborhoods, model: RiskModel, positions: Sequence[int]) -> DataFrame:
+    """Each account's scores under the baseline and without each feature."""
+    variants = [_BASELINE, *positions]
+    rows = _margins(blocks, model, variants).withColumn("feature_pos", F.lit(variants))
+    flagged = "int(nanvl(logit_1[0], 0d) > 0) AS flagged"
+    rows = rows.selectExpr("label", "split", flagged, "arrays_zip(feature_pos, logit_1) AS variants")
+    return with_probability(rows.selectExpr("label", "split", "flagged", "0d AS logit_0", "inline(variants)"))
+
+
+def _margins(blocks: Neighborhoods, model: RiskModel, variants: Sequence[int]) -> DataFrame:
+    """Each account's log-odds in every variant, as ``logit_1``. An ordinary link carries one number for each."""
+    (first, second, third), width = model.scoring_layers(), model.input_width
+    weights, last = first.stacked_with_bias, third.margin
 
-    def share_hidden(block: Block) -> np.ndarray:
-        full, hidden = first.apply(block.inputs), []
-        for position in variants:
+    def hidden(inputs: np.ndarray, positions: Sequence[int]) -> Iterator[np.ndarray]:
+        full = inputs @ weights
+        for position in positions:
             removed = [] if position == _BASELINE else [position, width + position]
-            hidden.append(relu(full - block.inputs[:, removed] @ first.stacked[removed]))
-        block.outputs = [values @ second.own + second.bias for values in hidden]
-        return np.hstack(hidden)
+            lost = inputs[:, removed] @ weights[removed]
+            yield relu(np.subtract(full, lost, out=lost))
+
+    def own_inputs(block: Block) -> np.ndarray:
+        return np.column_stack([block.inputs, np.ones(len(block.inputs))])
+
+    def hidden_sums(block: Block, some: slice) -> list[np.ndarray]:
+        def of_copies(copies: np.ndarray) -> np.ndarray:
+            return np.hstack(list(hidden(block.neighbor_inputs[copies], variants[some])))
 
-    def means(block: Block) -> list[np.ndarray]:
-        return np.hsplit(per_neighbor(block, block.received), len(variants))
+        slots = np.hstack(np.hsplit(block.hub_slots, len(variants))[some])
+        return np.hsplit(neighbor_sums(block, slots, of_copies), len(variants[some]))
 
     def share_votes(block: Block) -> np.ndarray:
-        hidden = [relu(own + mean @ second.neigh) for own, mean in zip(block.outputs, means(block))]
-        block.outputs = [values @ third.own + third.bias for values in hidden]
-        return np.hstack([values @ third.neigh for values in hidden])
-
-    def logits(block: Block) -> dict[str, np.ndarray]:
-        stacked = np.hstack(block.outputs) + per_neighbor(block, block.received)
-        return {"logit_0": stacked[:, 0::2].copy(), "logit_1": stacked[:, 1::2].copy()}
-
-    blocks = blocks.exchange(share_hidden).exchange(share_votes)
-    rows = blocks.rows(logits, "logit_0 array<double>, logit_1 array<double>")
-    rows = rows.withColumn("feature_pos", F.lit(variants))
-    flagged = "int(nanvl(logit_1[0] - logit_0[0], 0d) > 0) AS flagged"
-    rows = rows.selectExpr("label", "split", flagged, "arrays_zip(feature_pos, logit_0, logit_1) AS variants")
-    return with_probability(rows.selectExpr("label", "split", "flagged", "inline(variants)"))
+        inputs = own_inputs(block)
+        block.margins, votes = np.empty((2, len(inputs), len(variants)))
+        for start in range(0, len(variants), _VARIANTS_IN_MEMORY):
+            some = slice(start, start + _VARIANTS_IN_MEMORY)
+            sums = hidden_sums(block, some)
+            for rows in row_batches(len(inputs)):
+                for column, (own, summed) in enumerate(zip(hidden(inputs[rows], variants[some]), sums), start):
+                    top = relu(own @ second.own + per_neighbor(block, summed[rows], rows) @ second.neigh + second.bias)
+                    block.margins[rows, column], votes[rows, column] = top @ last.own[:, 0], top @ last.neigh[:, 0]
+        return votes
+
+    def margins(block: Block) -> dict[str, np.ndarray]:
+        return {"logit_1": block.margins + per_neighbor(block, block.received) + last.bias}
+
+    ready = blocks.send(summed=lambda block: hidden(own_inputs(block), variants))
+    return ready.exchange(share_votes, ["margins", "degree"], onto=blocks.bare).rows(margins, "logit_1 array<double>")

@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskweave.network.inference import convolve, forward, input_blocks, per_neighbor, relu, score_rows
-from riskweave.network.model import RiskModel
+from riskweave.network.inference import forward, input_blocks, last_layer, per_neighbor, relu, score_rows, second_layer
+from riskweave.network.model import MARGIN, RiskModel
 from riskweave.operators.blocks import Block
 from riskweave.operators.graph import both_directions, join_both_ends
 from riskweave.operators.labels import with_label
@@ -83,32 +83,28 @@ def _trace(nodes: DataFrame, linked: DataFrame, model: RiskModel) -> DataFrame:
     and the account's ``sensitivity`` to that.
     """
     first, second, third = model.scoring_layers()
-    margin = np.array([-1.0, 1.0])
 
-    def first_hidden(block: Block) -> np.ndarray:
-        return relu(first.apply(block.inputs))
-
-    def second_hidden(block: Block) -> np.ndarray:
+    def note_active(block: Block) -> None:
         hidden = relu(block.output)
-        block.active, block.vote = hidden > 0, hidden @ (third.neigh @ margin)
-        return hidden
+        block.active, block.vote = hidden > 0, hidden @ (third.neigh @ MARGIN)
 
     def terms(block: Block) -> dict[str, np.ndarray]:
-        features, hidden = np.hsplit(block.inputs, 2)[1], first_hidden(block)
-        by_second = block.active * (third.own @ margin)
+        features, hidden = np.hsplit(block.inputs, 2)[1], relu(first.apply(block.inputs))
+        by_second = block.active * (third.own @ MARGIN)
         by_first = (hidden > 0) * (by_second @ second.own.T)
         by_signal = np.column_stack([by_first @ first.neigh.T, by_second @ second.neigh.T, np.ones(len(hidden))])
         return {
             "logit_0": block.output[:, 0],
             "logit_1": block.output[:, 1],
-            "baseline": by_first @ first.bias + by_second @ second.bias + third.bias @ margin,
+            "baseline": by_first @ first.bias + by_second @ second.bias + third.bias @ MARGIN,
             "own": features * (by_first @ first.own.T),
             "signal": np.column_stack([features, hidden, block.vote]),
             "sensitivity": per_neighbor(block, by_signal),
         }
 
     blocks = input_blocks(nodes.select("acct", "features"), linked, model.input_width)
-    blocks = convolve(convolve(blocks, second, first_hidden), third, second_hidden)
+    hidden = second_layer(blocks, [first, second]).then(note_active)
+    blocks = last_layer(hidden, third, ["active", "vote"]).send(carry=["output", "active", "vote"], onto=blocks)
     vectors = ", ".join(f"{name} array<double>" for name in ("own", "signal", "sensitivity"))
     return with_probability(blocks.rows(terms, f"logit_0 double, logit_1 double, baseline double, {vectors}"))
 
