@@ -18,11 +18,11 @@ from riskweave.operators.neighborhoods import Neighborhoods, neighbor_sums
 from riskweave.operators.scoring import with_probability
 from riskweave.sources.scratch import GrowingTable, scratch_path
 
-# The position that stands for removing nothing, and how many features one pass removes, each on its own.
+# The position that stands for removing nothing.
 _BASELINE = -1
-_FEATURES_PER_PASS = 11
 
-# How many variants' hidden vectors a block holds at once.
+# How many features one pass removes, each on its own, and for how many a block holds hidden vectors at once.
+_FEATURES_PER_PASS = 47
 _VARIANTS_IN_MEMORY = 3
 
 
@@ -34,12 +34,12 @@ def feature_importance(nodes: DataFrame, linked: DataFrame, model: RiskModel, po
     """
     nodes = nodes.select("acct", "features", "label", "split")
     blocks = with_neighbor_inputs(input_blocks(nodes, linked, model.input_width))
-    scores = GrowingTable(scratch_path(nodes.sparkSession, "ablations"))
+    margins = GrowingTable(scratch_path(nodes.sparkSession, "ablations"))
     for first in range(0, model.input_width, _FEATURES_PER_PASS):
-        positions = range(first, min(first + _FEATURES_PER_PASS, model.input_width))
-        scores.add(_scores_without(blocks, model, positions).where(f"feature_pos != {_BASELINE} OR {first} = 0"))
+        variants = [_BASELINE, *range(first, min(first + _FEATURES_PER_PASS, model.input_width))]
+        margins.add(_margins(blocks, model, variants).drop("acct").withColumn("first", F.lit(first)))
 
-    scored = scores.read()
+    scored = _scores(margins.read())
     measures = evaluate(scored.where(F.col("split") == VALIDATION), ["feature_pos"], positive_weight)
     baseline = measures.where(F.col("feature_pos") == _BASELINE).select(F.struct("loss", "auc")).scalar()
     flags = scored.where(F.col("feature_pos") != _BASELINE).groupBy("feature_pos").agg(
@@ -54,17 +54,16 @@ def feature_importance(nodes: DataFrame, linked: DataFrame, model: RiskModel, po
     )
 
 
-def _scores_without(blocks: Neighborhoods, model: RiskModel, positions: Sequence[int]) -> DataFrame:
-    """Each account's scores under the baseline and without each feature."""
-    variants = [_BASELINE, *positions]
-    rows = _margins(blocks, model, variants).withColumn("feature_pos", F.lit(variants))
-    flagged = "int(nanvl(logit_1[0], 0d) > 0) AS flagged"
-    rows = rows.selectExpr("label", "split", flagged, "arrays_zip(feature_pos, logit_1) AS variants")
-    return with_probability(rows.selectExpr("label", "split", "flagged", "0d AS logit_0", "inline(variants)"))
+def _scores(margins: DataFrame) -> DataFrame:
+    """One row per account and ``feature_pos``. Every pass starts with the baseline, which is taken from the first."""
+    flagged = "int(nanvl(margins[0], 0d) > 0) AS flagged"
+    rows = margins.selectExpr("label", "split", "first", flagged, "posexplode(margins) AS (variant, logit_1)")
+    position = f"if(variant = 0, {_BASELINE}, first + variant - 1) AS feature_pos"
+    return with_probability(rows.where("variant > 0 OR first = 0").selectExpr("*", position, "0d AS logit_0"))
 
 
 def _margins(blocks: Neighborhoods, model: RiskModel, variants: Sequence[int]) -> DataFrame:
-    """Each account's log-odds in every variant, as ``logit_1``. An ordinary link carries one number for each."""
+    """Each account's log-odds in every variant, as ``margins``. An ordinary link carries one number for each."""
     (first, second, third), width = model.scoring_layers(), model.input_width
     weights, last = first.stacked_with_bias, third.margin
 
@@ -98,7 +97,7 @@ def _margins(blocks: Neighborhoods, model: RiskModel, variants: Sequence[int]) -
         return votes
 
     def margins(block: Block) -> dict[str, np.ndarray]:
-        return {"logit_1": block.margins + per_neighbor(block, block.received) + last.bias}
+        return {"margins": block.margins + per_neighbor(block, block.received) + last.bias}
 
     ready = blocks.send(summed=lambda block: hidden(own_inputs(block), variants))
-    return ready.exchange(share_votes, ["margins", "degree"], onto=blocks.bare).rows(margins, "logit_1 array<double>")
+    return ready.exchange(share_votes, ["margins", "degree"], onto=blocks.bare).rows(margins, "margins array<double>")

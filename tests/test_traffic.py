@@ -12,9 +12,11 @@ from riskweave.network.gradients import prepare_graph, run_pass
 from riskweave.network.model import HIDDEN_WIDTH, RiskModel
 from riskweave.operators.blocks import BLOCK_BYTES_SETTING, HUB_SLOTS_SETTING
 from riskweave.operators.labels import with_label, with_split
+from riskweave.plans import scoring
 from riskweave.session import sql_settings
 from riskweave.sources.tables import Tables
 from tests.support.brute_force import saved_tensors, stored_graph
+from tests.support.compare import assert_rows
 from tests.support.datasets import write_tables
 
 ACCOUNTS, FEATURES = 3000, 12
@@ -80,3 +82,12 @@ def test_gradients_are_exact_through_relays(spark, sparse, tables):
     assert result.loss == pytest.approx(loss, abs=1e-10)
     for name, gradient in gradients.items():
         assert result.gradients[name] == pytest.approx(gradient, abs=1e-10), name
+
+
+def test_feature_importance_shuffles_no_hidden_vectors_per_feature(spark, sparse, monkeypatch):
+    with traffic(spark) as moved:
+        in_one_pass = scoring.model_feature_importance(spark, sparse.folder).toArrow()
+    assert len(in_one_pass) == FEATURES
+    assert 0 < moved.shuffled < 2 * HIDDEN_BYTES
+    monkeypatch.setattr("riskweave.network.importance._FEATURES_PER_PASS", 7)
+    assert_rows(scoring.model_feature_importance(spark, sparse.folder), in_one_pass)
