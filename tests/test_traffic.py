@@ -91,3 +91,10 @@ def test_feature_importance_shuffles_no_hidden_vectors_per_feature(spark, sparse
     assert 0 < moved.shuffled < 2 * HIDDEN_BYTES
     monkeypatch.setattr("riskweave.network.importance._FEATURES_PER_PASS", 7)
     assert_rows(scoring.model_feature_importance(spark, sparse.folder), in_one_pass)
+
+
+def test_cached_blocks_meet_their_messages_in_one_python_pass(tables):
+    with prepared(tables) as graph:
+        cached, messages = graph.blocks.exchange(lambda block: block.degree[:, None]).parts
+        assert cached._jrdd_deserializer == messages._jrdd_deserializer
+        assert cached.union(messages).getNumPartitions() == cached.getNumPartitions()
