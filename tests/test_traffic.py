@@ -1,7 +1,9 @@
 """How much data the network's jobs move. The graph and its features are made up for the tests."""
 
+import time
 import uuid
 from contextlib import contextmanager
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -9,6 +11,7 @@ import pytest
 
 from riskweave.network.activation import Dropout
 from riskweave.network.gradients import prepare_graph, run_pass
+from riskweave.network.investigation import explain_scores
 from riskweave.network.model import HIDDEN_WIDTH, RiskModel
 from riskweave.operators.blocks import BLOCK_BYTES_SETTING, HUB_SLOTS_SETTING
 from riskweave.operators.labels import with_label, with_split
@@ -98,3 +101,29 @@ def test_cached_blocks_meet_their_messages_in_one_python_pass(tables):
         cached, messages = graph.blocks.exchange(lambda block: block.degree[:, None]).parts
         assert cached._jrdd_deserializer == messages._jrdd_deserializer
         assert cached.union(messages).getNumPartitions() == cached.getNumPartitions()
+
+
+def test_explanations_store_vectors_only_around_flagged_accounts(spark, sparse, tables):
+    scores = stored_graph(sparse).probabilities(saved_tensors(sparse))
+    threshold = float(np.mean(sorted(scores.values())[-21:-19]))
+    with traffic(spark) as moved:
+        rows = explain_scores(tables.saved_features, tables.links, tables.model, tables.scaler, threshold=threshold)
+        explained = {row.acct for row in rows.collect()}
+    assert explained == {acct for acct, value in scores.items() if value > threshold}
+    assert 0 < moved.written < HIDDEN_BYTES / 5
+
+
+def test_epoch_leaves_no_shuffle_files_behind(spark, tables):
+    manager = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def files():
+        return {path for folder in manager.localDirsString() for path in Path(folder).rglob("shuffle_*.data")}
+
+    with prepared(tables) as graph:
+        run_pass(graph, tables.model)
+        earlier = files()
+        run_pass(graph, tables.model, Dropout())
+        deadline = time.monotonic() + 10
+        while files() - earlier and time.monotonic() < deadline:
+            time.sleep(0.1)
+        assert earlier and not files() - earlier
