@@ -15,7 +15,7 @@ from riskweave.network.investigation import explain_scores
 from riskweave.network.model import HIDDEN_WIDTH, RiskModel
 from riskweave.operators.blocks import BLOCK_BYTES_SETTING, HUB_SLOTS_SETTING
 from riskweave.operators.labels import with_label, with_split
-from riskweave.plans import scoring
+from riskweave.plans import scoring, training
 from riskweave.session import sql_settings
 from riskweave.sources.tables import Tables
 from tests.support.brute_force import saved_tensors, stored_graph
@@ -127,3 +127,9 @@ def test_epoch_leaves_no_shuffle_files_behind(spark, tables):
         while files() - earlier and time.monotonic() < deadline:
             time.sleep(0.1)
         assert earlier and not files() - earlier
+
+
+def test_single_training_step_shuffles_little_with_its_preparation(spark, sparse):
+    with traffic(spark) as moved:
+        training.train_step(spark, sparse.folder)
+    assert 0 < moved.shuffled < HIDDEN_BYTES
