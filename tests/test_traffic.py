@@ -13,6 +13,7 @@ from riskweave.network.activation import Dropout
 from riskweave.network.gradients import prepare_graph, run_pass
 from riskweave.network.investigation import explain_scores
 from riskweave.network.model import HIDDEN_WIDTH, RiskModel
+from riskweave.network.rescoring import ScoreTable
 from riskweave.operators.blocks import BLOCK_BYTES_SETTING, HUB_SLOTS_SETTING
 from riskweave.operators.labels import with_label, with_split
 from riskweave.plans import scoring, training
@@ -133,3 +134,12 @@ def test_single_training_step_shuffles_little_with_its_preparation(spark, sparse
     with traffic(spark) as moved:
         training.train_step(spark, sparse.folder)
     assert 0 < moved.shuffled < HIDDEN_BYTES
+
+
+def test_rescoring_shuffles_no_hidden_vectors(spark, tables, tmp_path):
+    scores = ScoreTable(spark, tmp_path)
+    with traffic(spark) as moved:
+        scores.score_all(tables.saved_features, tables.links.where("dst != '998'"), tables.model)
+        changes = scores.follow_new_links(tables.saved_features, tables.links, tables.model)
+    assert changes.count() > ACCOUNTS / 2
+    assert 0 < moved.shuffled < 2 * HIDDEN_BYTES
