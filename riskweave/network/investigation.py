@@ -15,6 +15,9 @@ from riskweave.operators.scaling import Scaler
 from riskweave.operators.scoring import THRESHOLD, with_probability
 from riskweave.sources.scratch import materialize, write_scratch
 
+# More than NumPy and Spark can differ by in a probability.
+_ROUNDING = 1e-12
+
 
 def riskiest_unalerted(
     nodes: DataFrame, linked: DataFrame, model: RiskModel, alerts: DataFrame, size: int
@@ -52,7 +55,7 @@ def explain_scores(
         raise ValueError(f"the model takes {model.input_width} features, but {len(scaler.names)} are named")
     linked, flagged = materialize(linked), F.col("probability") > threshold
     per_flagged = {name: F.when(flagged, F.col(name)) for name in ("own", "sensitivity")}
-    traced = write_scratch(_trace(nodes, linked, model).withColumns(per_flagged))
+    traced = write_scratch(_trace(nodes, linked, model, threshold).withColumns(per_flagged))
     suspects = traced.where(flagged)
 
     features = (
@@ -76,8 +79,8 @@ def explain_scores(
     )
 
 
-def _trace(nodes: DataFrame, linked: DataFrame, model: RiskModel) -> DataFrame:
-    """Score all nodes, and give each the terms of its log-odds.
+def _trace(nodes: DataFrame, linked: DataFrame, model: RiskModel, threshold: float) -> DataFrame:
+    """Score all nodes, and return the flagged ones and their neighbours, each with the terms of its log-odds.
 
     A neighbour adds the dot product of its ``signal``, which is what it feeds into the three layers,
     and the account's ``sensitivity`` to that.
@@ -86,11 +89,21 @@ def _trace(nodes: DataFrame, linked: DataFrame, model: RiskModel) -> DataFrame:
 
     def note_active(block: Block) -> None:
         hidden = relu(block.output)
-        block.active, block.vote = hidden > 0, hidden @ (third.neigh @ MARGIN)
+        block.active, block.vote = np.packbits(hidden > 0, axis=1), hidden @ (third.neigh @ MARGIN)
+
+    def flags(block: Block) -> np.ndarray:
+        probability = np.nan_to_num(np.exp(-np.logaddexp(0, -block.output @ MARGIN)))
+        return (probability > threshold - _ROUNDING).astype(np.int64)[:, None]
+
+    def keep_involved(block: Block) -> None:
+        involved = (flags(block) + block.received)[:, 0] > 0
+        block.accounts = block.accounts.filter(involved)
+        for name in ("inputs", "degree", "output", "active", "vote"):
+            setattr(block, name, getattr(block, name)[involved])
 
     def terms(block: Block) -> dict[str, np.ndarray]:
         features, hidden = np.hsplit(block.inputs, 2)[1], relu(first.apply(block.inputs))
-        by_second = block.active * (third.own @ MARGIN)
+        by_second = np.unpackbits(block.active, axis=1, count=len(third.own)) * (third.own @ MARGIN)
         by_first = (hidden > 0) * (by_second @ second.own.T)
         by_signal = np.column_stack([by_first @ first.neigh.T, by_second @ second.neigh.T, np.ones(len(hidden))])
         return {
@@ -104,7 +117,8 @@ def _trace(nodes: DataFrame, linked: DataFrame, model: RiskModel) -> DataFrame:
 
     blocks = input_blocks(nodes.select("acct", "features"), linked, model.input_width)
     hidden = second_layer(blocks, [first, second]).then(note_active)
-    blocks = last_layer(hidden, third, ["active", "vote"]).send(carry=["output", "active", "vote"], onto=blocks)
+    scored = last_layer(hidden, third, ["active", "vote"])
+    blocks = scored.exchange(flags, ["output", "active", "vote"], onto=blocks).then(keep_involved)
     vectors = ", ".join(f"{name} array<double>" for name in ("own", "signal", "sensitivity"))
     return with_probability(blocks.rows(terms, f"logit_0 double, logit_1 double, baseline double, {vectors}"))
 
