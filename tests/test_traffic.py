@@ -1,12 +1,14 @@
 """How much data the network's jobs move. The graph and its features are made up for the tests."""
 
 import time
+import tracemalloc
 import uuid
 from contextlib import contextmanager
 from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskweave.network.activation import Dropout
@@ -14,7 +16,8 @@ from riskweave.network.gradients import prepare_graph, run_pass
 from riskweave.network.investigation import explain_scores
 from riskweave.network.model import HIDDEN_WIDTH, RiskModel
 from riskweave.network.rescoring import ScoreTable
-from riskweave.operators.blocks import BLOCK_BYTES_SETTING, HUB_SLOTS_SETTING
+from riskweave.operators import pagerank, routing
+from riskweave.operators.blocks import BLOCK_BYTES_SETTING, HUB_SLOTS_SETTING, cut_into_blocks
 from riskweave.operators.labels import with_label, with_split
 from riskweave.plans import scoring, training
 from riskweave.session import sql_settings
@@ -143,3 +146,15 @@ def test_rescoring_shuffles_no_hidden_vectors(spark, tables, tmp_path):
         changes = scores.follow_new_links(tables.saved_features, tables.links, tables.model)
     assert changes.count() > ACCOUNTS / 2
     assert 0 < moved.shuffled < 2 * HIDDEN_BYTES
+
+
+def test_summing_neighbors_never_holds_a_row_per_link():
+    ids, rows = pa.array(map(str, range(200))), np.ones((200, HIDDEN_WIDTH))
+    anchors, spokes = np.divmod(np.arange(200 * 200), 200)
+    ends = {"peer": [1] * len(spokes), "role": [routing.SPOKE] * len(spokes)}
+    routes = routing.plan_routes(0, 2, ids, pa.table(ends | {"anchor": ids.take(anchors), "spoke": ids.take(spokes)}))
+    tracemalloc.start()
+    sums = routing.combine_rows(routes.send, rows, np.add)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (sums == 200).all() and peak < 10 * rows.nbytes
