@@ -28,6 +28,9 @@ from riskweave.sources.scratch import materialize
 # The most iterations between two checkpoints.
 _LONGEST_STRIDE = 10
 
+# A rank is one number, so a block's memory goes to laying out its edges: two ends each, with ids, weights and orders.
+_EDGE_BYTES = 384
+
 
 @dataclass(frozen=True)
 class PageRankSettings:
@@ -67,7 +70,7 @@ def _rank(nodes: DataFrame, pairs: DataFrame, settings: PageRankSettings) -> Dat
         return blocks
 
     edges = pairs.selectExpr("from_acct AS src", "to_acct AS dst", "txns AS weight")
-    blocks = cut_into_blocks(nodes, edges, edges.count(), row_bytes=8).pin(lambda block: None).blocks.then(_start)
+    blocks = cut_into_blocks(nodes, edges, edges.count(), _EDGE_BYTES).pin(lambda block: None).blocks.then(_start)
     moves: list[float] = []
     while True:
         earlier, done = blocks, len(moves)

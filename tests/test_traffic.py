@@ -158,3 +158,19 @@ def test_summing_neighbors_never_holds_a_row_per_link():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert (sums == 200).all() and peak < 10 * rows.nbytes
+
+
+def test_pagerank_blocks_are_sized_for_laying_out_their_edges(spark, monkeypatch):
+    counts, edges = [], 2000 * spark.sparkContext.defaultParallelism
+
+    def watched_cut(*arguments, **options):
+        blocks = cut_into_blocks(*arguments, **options)
+        counts.append(blocks.count)
+        return blocks
+
+    monkeypatch.setattr(pagerank, "cut_into_blocks", watched_cut)
+    cycle = spark.range(edges).selectExpr("string(id)", f"string((id + 1) % {edges})", "1L")
+    with sql_settings(spark, {BLOCK_BYTES_SETTING: "512000"}):
+        ranks = pagerank.pagerank(cycle.toDF("from_acct", "to_acct", "txns")).toArrow()["pagerank"].to_numpy()
+    assert ranks == pytest.approx(np.full(edges, 1 / edges))
+    assert edges / counts[0] <= 1000
