@@ -174,3 +174,10 @@ def test_pagerank_blocks_are_sized_for_laying_out_their_edges(spark, monkeypatch
         ranks = pagerank.pagerank(cycle.toDF("from_acct", "to_acct", "txns")).toArrow()["pagerank"].to_numpy()
     assert ranks == pytest.approx(np.full(edges, 1 / edges))
     assert edges / counts[0] <= 1000
+
+
+@pytest.mark.parametrize("query", [scoring.graph_inference, scoring.account_embeddings])
+def test_scoring_shuffles_less_than_one_hidden_vector_per_account(spark, sparse, query):
+    with traffic(spark) as moved:
+        assert len(query(spark, sparse.folder).collect()) == ACCOUNTS
+    assert 0 < moved.shuffled < HIDDEN_BYTES
