@@ -13,6 +13,7 @@ import pytest
 
 from riskweave.network.activation import Dropout
 from riskweave.network.gradients import prepare_graph, run_pass
+from riskweave.network.inference import LowerLayers
 from riskweave.network.investigation import explain_scores
 from riskweave.network.model import HIDDEN_WIDTH, RiskModel
 from riskweave.network.rescoring import ScoreTable
@@ -181,3 +182,14 @@ def test_scoring_shuffles_less_than_one_hidden_vector_per_account(spark, sparse,
     with traffic(spark) as moved:
         assert len(query(spark, sparse.folder).collect()) == ACCOUNTS
     assert 0 < moved.shuffled < HIDDEN_BYTES
+
+
+def test_dropout_is_seeded_once_per_block_and_keeps_its_masks(monkeypatch):
+    model, dropout, seeded, sequence = RiskModel.random(FEATURES), Dropout(seed=1, epoch=2), [], np.random.SeedSequence
+    inputs, keys = np.random.default_rng(0).normal(size=(ACCOUNTS, 2 * FEATURES)), np.arange(ACCOUNTS)
+    values = model.layer(1).apply(inputs)
+    expected = values * dropout.gate(values, keys, layer=1)
+    monkeypatch.setattr(np.random, "SeedSequence", lambda entropy: seeded.append(entropy) or sequence(entropy))
+    hidden = LowerLayers(model.layer(1), model.layer(2), dropout).hidden(SimpleNamespace(inputs=inputs, keys=keys))
+    assert np.abs(hidden - expected).max() < 1e-12
+    assert seeded == [[1, 2, 1]]
