@@ -193,3 +193,14 @@ def test_dropout_is_seeded_once_per_block_and_keeps_its_masks(monkeypatch):
     hidden = LowerLayers(model.layer(1), model.layer(2), dropout).hidden(SimpleNamespace(inputs=inputs, keys=keys))
     assert np.abs(hidden - expected).max() < 1e-12
     assert seeded == [[1, 2, 1]]
+
+
+@pytest.mark.parametrize("spokes", [[], ["a", "c", "a", "unknown", "d"]])
+def test_products_per_slot_equal_products_per_account(spokes):
+    anchors = pa.array(["x", "x", "y", "z", "x"][: len(spokes)], pa.string())
+    numbers = {"peer": np.ones(len(spokes), int), "role": np.full(len(spokes), routing.SPOKE)}
+    ends = pa.table(numbers | {"anchor": anchors, "spoke": pa.array(spokes, pa.string())})
+    route, generator = routing.plan_routes(0, 2, pa.array(list("abcd")), ends).receive, np.random.default_rng(0)
+    hidden, slots = generator.normal(size=(4, 3)), generator.normal(size=(len(anchors.unique()), 3))
+    per_slot = routing.combine_rows(routing.transposed(route, len(slots)), hidden, np.add).T @ slots
+    assert per_slot == pytest.approx(hidden.T @ routing.combine_rows(route, slots, np.add), abs=1e-12)
