@@ -17,6 +17,7 @@ from riskweave.network.inference import LowerLayers
 from riskweave.network.investigation import explain_scores
 from riskweave.network.model import HIDDEN_WIDTH, RiskModel
 from riskweave.network.rescoring import ScoreTable
+from riskweave.network.training import TrainingFolder, TrainingSettings, fit
 from riskweave.operators import pagerank, routing
 from riskweave.operators.blocks import BLOCK_BYTES_SETTING, HUB_SLOTS_SETTING, cut_into_blocks
 from riskweave.operators.labels import with_label, with_split
@@ -204,3 +205,19 @@ def test_products_per_slot_equal_products_per_account(spokes):
     hidden, slots = generator.normal(size=(4, 3)), generator.normal(size=(len(anchors.unique()), 3))
     per_slot = routing.combine_rows(routing.transposed(route, len(slots)), hidden, np.add).T @ slots
     assert per_slot == pytest.approx(hidden.T @ routing.combine_rows(route, slots, np.add), abs=1e-12)
+
+
+def test_evaluations_leave_no_shuffle_files_behind(spark, tables, tmp_path):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def files():
+        return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+    with prepared(tables) as graph:
+        run_pass(graph, tables.model)
+        earlier = files()
+        fit(graph, TrainingSettings(epoch_limit=2, evaluate_every=1), TrainingFolder(spark, tmp_path))
+        deadline = time.monotonic() + 10
+        while files() - earlier and time.monotonic() < deadline:
+            time.sleep(0.1)
+        assert earlier and not files() - earlier
