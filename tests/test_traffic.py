@@ -20,8 +20,9 @@ from riskweave.network.rescoring import ScoreTable
 from riskweave.network.training import TrainingFolder, TrainingSettings, fit
 from riskweave.operators import pagerank, routing
 from riskweave.operators.blocks import BLOCK_BYTES_SETTING, HUB_SLOTS_SETTING, cut_into_blocks
+from riskweave.operators.graph import links
 from riskweave.operators.labels import with_label, with_split
-from riskweave.plans import scoring, training
+from riskweave.plans import backtests, scoring, training
 from riskweave.session import sql_settings
 from riskweave.sources.tables import Tables
 from tests.support.brute_force import saved_tensors, stored_graph
@@ -221,3 +222,35 @@ def test_evaluations_leave_no_shuffle_files_behind(spark, tables, tmp_path):
         while files() - earlier and time.monotonic() < deadline:
             time.sleep(0.1)
         assert earlier and not files() - earlier
+
+
+def repeats_behind_links(module, monkeypatch):
+    """For each time that a module derives links, how many of the rows given repeat a pair."""
+    repeats = []
+
+    def watched(rows):
+        repeats.append(rows.count() - rows.select("from_acct", "to_acct").distinct().count())
+        return links(rows)
+
+    monkeypatch.setattr(module, "links", watched)
+    return repeats
+
+
+@pytest.fixture(scope="module")
+def repetitive(tmp_path_factory):
+    """One month in which five pairs each have many transfers."""
+    tensors = RiskModel.random(1).tensors
+    tables = {
+        "transfers": [(n, str(n % 5), str((n + 1) % 5), 1.0, "2024-01-05", "12:00:00", "web") for n in range(100)],
+        "registrations": [],
+        "dated_alerts": [],
+        "saved_scaler": [("net_flow", 0, 0.0, 1.0)],
+        "saved_model": [(name, tensor.shape, tensor.ravel().tolist()) for name, tensor in tensors.items()],
+    }
+    return write_tables(tmp_path_factory.mktemp("repetitive"), tables)
+
+
+def test_backfill_takes_its_links_from_the_pair_totals(spark, repetitive, monkeypatch):
+    repeats = repeats_behind_links(backtests, monkeypatch)
+    backtests.alert_lead_times(spark, repetitive.folder)
+    assert repeats == [0]
