@@ -20,7 +20,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from riskweave.operators import routing
 from riskweave.operators.blocks import STORED_SCHEMA, Block, Blocks, Step, StoredBlocks, cut_into_blocks
@@ -172,13 +172,20 @@ class Neighborhoods:
 def cut_into_neighborhoods(nodes: DataFrame, linked: DataFrame, size: int, row_bytes: int, width: int) -> Neighborhoods:
     """Partition a graph of plain links as ``cut_into_blocks`` does, with one block in each partition."""
     cut, tag = cut_into_blocks(nodes, linked, size, row_bytes, width, copying=True), next(_tags)
-    table = cut.store(lambda block: None, lambda table: table).table
-    records = table.rdd.map(lambda row: (row.block, (tag, "content", row.content)))
+    table = cut.store(_order_by_feature, lambda table: table).table
+
+    def to_record(row: Row) -> tuple:
+        return row.block, (tag, "content", (pa.compress(row.content, "zstd", asbytes=True), len(row.content)))
 
     def unpack(block: Block) -> None:
-        vars(block).update(pickle.loads(block.mail.pop(tag)["content"]))
+        vars(block).update(pickle.loads(pa.decompress(*block.mail.pop(tag)["content"], "zstd")))
+
+    return Neighborhoods(cut, (_by_block(table.rdd.map(to_record), cut.count),), (unpack,))
+
 
-    return Neighborhoods(cut, (_by_block(records, cut.count),), (unpack,))
+def _order_by_feature(block: Block) -> None:
+    """A feature repeats its values among accounts, so a block compresses best with those side by side."""
+    block.features = np.asfortranarray(block.features)
 
 
 def neighbor_sums(block: Block, hub_slots: np.ndarray, values: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:

@@ -1,5 +1,6 @@
 """How much data the network's jobs move. The graph and its features are made up for the tests."""
 
+import pickle
 import time
 import tracemalloc
 import uuid
@@ -13,7 +14,7 @@ import pytest
 
 from riskweave.network.activation import Dropout
 from riskweave.network.gradients import prepare_graph, run_pass
-from riskweave.network.inference import LowerLayers
+from riskweave.network.inference import LowerLayers, input_blocks
 from riskweave.network.investigation import explain_scores
 from riskweave.network.model import HIDDEN_WIDTH, RiskModel
 from riskweave.network.rescoring import ScoreTable
@@ -254,3 +255,12 @@ def test_backfill_takes_its_links_from_the_pair_totals(spark, repetitive, monkey
     repeats = repeats_behind_links(backtests, monkeypatch)
     backtests.alert_lead_times(spark, repetitive.folder)
     assert repeats == [0]
+
+
+def test_blocks_are_shuffled_compressed_and_without_loss(spark):
+    values = f"transform(sequence(1, {FEATURES}), n -> sqrt(n + pmod(hash(id, n), 4))) AS features"
+    nodes = spark.range(ACCOUNTS).selectExpr("string(id) AS acct", values)
+    blocks = input_blocks(nodes, spark.sql("SELECT '0' AS src, '1' AS dst")).bare
+    assert blocks.parts[0].map(lambda record: len(pickle.dumps(record))).sum() < ACCOUNTS * FEATURES * 8 / 3
+    arrived = blocks.rows(lambda block: {"features": block.features}, "features array<double>")
+    assert sorted(arrived.collect()) == sorted(nodes.collect())
