@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.operators.graph import both_directions, join_both_ends
+from riskweave.operators.key_filter import KeyFilter
 from riskweave.operators.labels import with_alerted
 from riskweave.operators.skew import lookup
 from riskweave.sources.scratch import GrowingTable, Keep, temporary_folder, temporary_tables, write_scratch
@@ -112,7 +113,10 @@ def surroundings(edges: DataFrame, seeds: DataFrame, radius: int, keep: Keep) ->
     """Each ``acct`` within ``radius`` edges of the distinct ``seeds``, with its ``hops`` from the nearest one."""
     reached = ring = keep(seeds.selectExpr("acct", "0 AS hops"))
     for hops in range(1, radius + 1):
-        onward = lookup(edges, ring.selectExpr("acct AS src"), ["src"], "left_semi").selectExpr("dst AS acct")
+        nearby = KeyFilter.of(ring).in_any(edges, "src")
+        # Spark would move a semi join ahead of the filter. A ring has no repeats, so an inner one does as well.
+        onward = lookup(nearby, ring.selectExpr("acct AS src"), ["src"], "inner", keys_like=edges)
+        onward = onward.selectExpr("dst AS acct")
         ring = keep(onward.distinct().join(reached, "acct", "left_anti").withColumn("hops", F.lit(hops)))
         reached = reached.union(ring)
     return reached

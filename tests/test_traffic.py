@@ -21,10 +21,13 @@ from riskweave.network.rescoring import ScoreTable
 from riskweave.network.training import TrainingFolder, TrainingSettings, fit
 from riskweave.operators import pagerank, routing
 from riskweave.operators.blocks import BLOCK_BYTES_SETTING, HUB_SLOTS_SETTING, cut_into_blocks
+from riskweave.operators.connectivity import surroundings
 from riskweave.operators.graph import links
+from riskweave.operators.key_filter import KeyFilter
 from riskweave.operators.labels import with_label, with_split
 from riskweave.plans import backtests, scoring, training
 from riskweave.session import sql_settings
+from riskweave.sources.scratch import write_scratch
 from riskweave.sources.tables import Tables
 from tests.support.brute_force import saved_tensors, stored_graph
 from tests.support.compare import assert_rows
@@ -264,3 +267,38 @@ def test_blocks_are_shuffled_compressed_and_without_loss(spark):
     assert blocks.parts[0].map(lambda record: len(pickle.dumps(record))).sum() < ACCOUNTS * FEATURES * 8 / 3
     arrived = blocks.rows(lambda block: {"features": block.features}, "features array<double>")
     assert sorted(arrived.collect()) == sorted(nodes.collect())
+
+
+@pytest.mark.parametrize(("words", "most_passing"), [(1, 5000), (1000, 600)])
+def test_key_filter_loses_no_match_however_full_it_is(spark, words, most_passing):
+    keys = KeyFilter.of(spark.range(500).selectExpr("string(id) AS acct"), words=words)
+    rows = spark.range(5000).selectExpr("id", "string(id) AS src", "if(id % 2 = 0, string(id), NULL) AS dst")
+    either = {row.id for row in keys.in_any(rows, "src", "dst").collect()}
+    both = {row.id for row in keys.in_all(rows, "src", "dst").collect()}
+    assert set(range(500)) <= either and set(range(0, 500, 2)) <= both <= either
+    assert len(either) <= most_passing and keys.bitmap.count() <= words
+
+
+BYSTANDERS = 100_000
+
+
+@pytest.fixture
+def crowd(spark):
+    """Transfers from a to b and back, among many that concern neither. No table is small enough to broadcast."""
+    rows = spark.range(BYSTANDERS + 2, numPartitions=2).selectExpr(
+        "id AS txn_id",
+        "CASE id WHEN 0 THEN 'a' WHEN 1 THEN 'b' ELSE md5(string(id)) END AS from_acct",
+        "CASE id WHEN 0 THEN 'b' WHEN 1 THEN 'a' ELSE md5(string(-id)) END AS to_acct",
+        "1d AS amount",
+        "date '2024-01-05' AS transfer_date",
+    )
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield rows
+
+
+def test_search_around_few_accounts_shuffles_only_their_edges(spark, crowd):
+    edges = crowd.selectExpr("from_acct AS src", "to_acct AS dst")
+    with traffic(spark) as moved:
+        found = dict(surroundings(edges, spark.sql("SELECT 'a' AS acct"), 2, write_scratch).collect())
+    assert found == {"a": 0, "b": 1}
+    assert 0 < moved.shuffled < BYSTANDERS
