@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +16,11 @@ from pyspark.sql import DataFrame
 
 from riskweave.functions.vectors import row_batches
 from riskweave.network.activation import NO_DROPOUT, Dropout
-from riskweave.network.model import HIDDEN_WIDTH, Layer, RiskModel
+from riskweave.network.model import HIDDEN_WIDTH, Layer, Norm, RiskModel
 from riskweave.operators.blocks import Block
 from riskweave.operators.neighborhoods import Neighborhoods, cut_into_neighborhoods, neighbor_sums
 from riskweave.operators.scoring import with_probability
-from riskweave.operators.summaries import describe, merge_descriptions
+from riskweave.operators.summaries import Description, describe, merge_descriptions
 from riskweave.sources.scratch import materialize_counted
 
 
@@ -45,14 +46,14 @@ def normalize_first_layer(nodes: DataFrame, linked: DataFrame, model: RiskModel)
     with the range of its normalised values.
     """
     layer = model.layer(1)
-    blocks = input_blocks(nodes, linked, model.input_width)
-    description = blocks.summary(lambda block: describe(layer.apply(block.inputs)), merge_descriptions)
+    blocks = input_blocks(nodes, linked, model.input_width).then(_drop_messages)
+    description = blocks.summary(lambda block: describe_outputs(block.inputs, layer), merge_descriptions)
     (count, mean, scatter), *extremes = description or describe(np.empty((0, 1)))
     batch = model.norm(1)._replace(mean=mean, var=scatter / max(count, 1))
     running = model.running_statistics(1, batch, count)
 
     normalized = blocks.rows(
-        lambda block: {"features": batch.apply(layer.apply(block.inputs))}, "features array<double>"
+        lambda block: {"features": normalized_outputs(block.inputs, layer, batch)}, "features array<double>"
     )
     statistics = {
         "unit": np.arange(len(mean), dtype=np.int32),
@@ -66,6 +67,19 @@ def normalize_first_layer(nodes: DataFrame, linked: DataFrame, model: RiskModel)
     return normalized, nodes.sparkSession.createDataFrame(pa.table(statistics))
 
 
+def describe_outputs(inputs: np.ndarray, layer: Layer) -> Description:
+    """The description of a layer's outputs, of which only a few rows are held at a time."""
+    return reduce(merge_descriptions, (describe(layer.apply(inputs[rows])) for rows in row_batches(len(inputs))))
+
+
+def normalized_outputs(inputs: np.ndarray, layer: Layer, norm: Norm) -> np.ndarray:
+    """A layer's outputs, normalised in place."""
+    outputs = layer.apply(inputs)
+    for rows in row_batches(len(outputs)):
+        outputs[rows] = norm.apply(outputs[rows])
+    return outputs
+
+
 def embed(nodes: DataFrame, linked: DataFrame, model: RiskModel) -> DataFrame:
     """Per node, the ``embedding`` that enters the last layer."""
     return second_layer(input_blocks(nodes, linked, model.input_width), model.scoring_layers()).rows(
@@ -102,6 +116,10 @@ def _set_inputs(block: Block) -> None:
     del block.features
 
 
+def _drop_messages(block: Block) -> None:
+    del block.copies, block.hub_slots, block.received
+
+
 def with_neighbor_inputs(
     blocks: Neighborhoods, summed: Callable[[Block], Iterable[np.ndarray]] | None = None
 ) -> Neighborhoods:

@@ -14,7 +14,7 @@ import pytest
 
 from riskweave.network.activation import Dropout
 from riskweave.network.gradients import prepare_graph, run_pass
-from riskweave.network.inference import LowerLayers, input_blocks
+from riskweave.network.inference import LowerLayers, describe_outputs, input_blocks, normalized_outputs
 from riskweave.network.investigation import explain_scores
 from riskweave.network.model import HIDDEN_WIDTH, RiskModel
 from riskweave.network.rescoring import ScoreTable
@@ -302,3 +302,16 @@ def test_search_around_few_accounts_shuffles_only_their_edges(spark, crowd):
         found = dict(surroundings(edges, spark.sql("SELECT 'a' AS acct"), 2, write_scratch).collect())
     assert found == {"a": 0, "b": 1}
     assert 0 < moved.shuffled < BYSTANDERS
+
+
+def test_normalisation_holds_the_outputs_of_a_block_only_once():
+    model, inputs = RiskModel.random(FEATURES), np.random.default_rng(0).normal(size=(10 * ACCOUNTS, 2 * FEATURES))
+    layer, norm = model.layer(1), model.norm(1)
+    tracemalloc.start()
+    (count, _, scatter), lowest, _ = describe_outputs(inputs, layer)
+    normalized = normalized_outputs(inputs, layer, norm)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    outputs = layer.apply(inputs)
+    assert scatter / count == pytest.approx(outputs.var(axis=0)) and lowest == pytest.approx(outputs.min(axis=0))
+    assert np.array_equal(normalized, norm.apply(outputs)) and peak < 1.1 * outputs.nbytes
