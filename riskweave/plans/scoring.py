@@ -12,7 +12,8 @@ from riskweave.network.importance import feature_importance
 from riskweave.network.inference import apply_layer, embed, neighbor_means, normalize_first_layer, score
 from riskweave.network.investigation import explain_scores, riskiest_unalerted
 from riskweave.operators.channels import compare_channels
-from riskweave.operators.features import standardized_features
+from riskweave.operators.features import flagged_pairs, standardized_features
+from riskweave.operators.graph import links
 from riskweave.operators.labels import (
     SEED,
     VALIDATION,
@@ -85,8 +86,9 @@ def score_fresh_transfers(spark: SparkSession, folder: str, output: str | None =
     unsaved = materialize(compare_channels(tables.transfers, tables.saved_scaler).where("status = 'new'"))
     if busiest := [row.channel for row in unsaved.orderBy(F.desc("txns"), "channel").take(_CHANNELS_IN_WARNING)]:
         logger.warning("the saved feature list lacks %d channels, the busiest being %s", unsaved.count(), busiest)
-    nodes = materialize(standardized_features(tables.transfers, tables.registrations, tables.scaler))
-    scores = score(nodes, tables.links, tables.model).select("acct", "probability", classify().alias("label"))
+    pairs = flagged_pairs(tables.transfers, tables.registrations)
+    nodes = materialize(standardized_features(tables.transfers, tables.registrations, tables.scaler, pairs))
+    scores = score(nodes, links(pairs), tables.model).select("acct", "probability", classify().alias("label"))
     return _save(scores, "scores", output)
 
 

@@ -315,3 +315,9 @@ def test_normalisation_holds_the_outputs_of_a_block_only_once():
     outputs = layer.apply(inputs)
     assert scatter / count == pytest.approx(outputs.var(axis=0)) and lowest == pytest.approx(outputs.min(axis=0))
     assert np.array_equal(normalized, norm.apply(outputs)) and peak < 1.1 * outputs.nbytes
+
+
+def test_fresh_scoring_takes_its_links_from_the_pair_totals(spark, repetitive, monkeypatch):
+    repeats = repeats_behind_links(scoring, monkeypatch)
+    assert scoring.score_fresh_transfers(spark, repetitive.folder).count() == 5
+    assert repeats == [0]
