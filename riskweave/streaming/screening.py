@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.operators.graph import join_both_ends
+from riskweave.operators.key_filter import KeyFilter
 from riskweave.operators.registrations import covered_spans, registered_pairs, unregistered_transfers
 from riskweave.operators.scoring import THRESHOLD
 from riskweave.operators.transfers import PAIR, Period
@@ -44,9 +45,10 @@ class WatchlistTransfers(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, watchlist: DataFrame) -> None:
         super().__init__(spark, folder)
         self._watchlist = materialize(watchlist)
+        self._watched = KeyFilter.of(self._watchlist)
 
     def write(self, batch: DataFrame, commit: Commit) -> None:
         ends = (self._watchlist.toDF(f"{end}_acct", f"{end}_status") for end in ("from", "to"))
-        marked = join_both_ends(batch.select("txn_id", *PAIR), *ends, "left")
+        marked = join_both_ends(self._watched.in_any(batch.select("txn_id", *PAIR), *PAIR), *ends, "left")
         statuses = ["from_status", "to_status"]
         commit.write("result", marked.dropna("all", subset=statuses).fillna("clear", statuses))

@@ -29,6 +29,7 @@ from riskweave.plans import backtests, scoring, training
 from riskweave.session import sql_settings
 from riskweave.sources.scratch import write_scratch
 from riskweave.sources.tables import Tables
+from riskweave.streaming.screening import WatchlistTransfers
 from tests.support.brute_force import saved_tensors, stored_graph
 from tests.support.compare import assert_rows
 from tests.support.datasets import write_tables
@@ -321,3 +322,11 @@ def test_fresh_scoring_takes_its_links_from_the_pair_totals(spark, repetitive, m
     repeats = repeats_behind_links(scoring, monkeypatch)
     assert scoring.score_fresh_transfers(spark, repetitive.folder).count() == 5
     assert repeats == [0]
+
+
+def test_watchlist_shuffles_only_transfers_that_may_touch_it(spark, crowd, tmp_path):
+    job, found = WatchlistTransfers(spark, str(tmp_path), spark.sql("SELECT 'a' AS acct, 'alerted' AS status")), []
+    with traffic(spark) as moved:
+        job.write(crowd, SimpleNamespace(write=lambda name, rows: found.extend(rows.collect())))
+    assert sorted(found) == [(0, "a", "b", "alerted", "clear"), (1, "b", "a", "clear", "alerted")]
+    assert 0 < moved.shuffled < BYSTANDERS
