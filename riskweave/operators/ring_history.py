@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.operators.graph import join_both_ends
+from riskweave.operators.key_filter import KeyFilter
 from riskweave.operators.rings import strong_components
 from riskweave.operators.skew import lookup
 from riskweave.sources.scratch import Keep, temporary_tables, write_scratch
@@ -40,10 +41,10 @@ def follow_rings(transfers: DataFrame, suspects: DataFrame, months: int = WINDOW
         raise ValueError("months must be at least 1")
     with temporary_tables(transfers.sparkSession) as keep:
         links = transfers.selectExpr("from_acct AS src", "to_acct AS dst", "last_day(transfer_date) AS month_end")
-        links = keep(links.where("month_end IS NOT NULL").distinct())
-        (last_day,) = links.agg(F.max(F.unix_date("month_end"))).first()
+        (last_day,) = transfers.agg(F.unix_date(F.last_day(F.max("transfer_date")))).first()
         observed = F.unix_date("month_end") <= F.lit(last_day)
 
+        links = keep(KeyFilter.of(suspects).in_all(links, "src", "dst").distinct()).where("month_end IS NOT NULL")
         ends = (suspects.select(F.col("acct").alias(end)) for end in ("src", "dst"))
         links = join_both_ends(links.where("src != dst"), *ends, "semi")
         links = links.withColumn("month_end", F.explode(F.array(*map(_months_later, range(months))))).where(observed)

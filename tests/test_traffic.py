@@ -25,6 +25,7 @@ from riskweave.operators.connectivity import surroundings
 from riskweave.operators.graph import links
 from riskweave.operators.key_filter import KeyFilter
 from riskweave.operators.labels import with_label, with_split
+from riskweave.operators.ring_history import follow_rings
 from riskweave.plans import backtests, scoring, training
 from riskweave.session import sql_settings
 from riskweave.sources.scratch import write_scratch
@@ -330,3 +331,11 @@ def test_watchlist_shuffles_only_transfers_that_may_touch_it(spark, crowd, tmp_p
         job.write(crowd, SimpleNamespace(write=lambda name, rows: found.extend(rows.collect())))
     assert sorted(found) == [(0, "a", "b", "alerted", "clear"), (1, "b", "a", "clear", "alerted")]
     assert 0 < moved.shuffled < BYSTANDERS
+
+
+def test_ring_history_moves_only_links_between_suspects(spark, crowd):
+    later = spark.sql("SELECT -1, 'x', 'y', 1d, date '2024-02-01'")
+    with traffic(spark) as moved:
+        history = follow_rings(crowd.union(later), spark.sql("SELECT explode(array('a', 'b')) AS acct"), 1).collect()
+    assert [(row.ring, row.event) for row in sorted(history)] == [("a", "formed"), ("a", "dissolved")]
+    assert 0 < moved.shuffled + moved.written < 5 * BYSTANDERS
