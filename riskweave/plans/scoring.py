@@ -14,6 +14,7 @@ from riskweave.network.investigation import explain_scores, riskiest_unalerted
 from riskweave.operators.channels import compare_channels
 from riskweave.operators.features import flagged_pairs, standardized_features
 from riskweave.operators.graph import links
+from riskweave.operators.key_filter import KeyFilter
 from riskweave.operators.labels import (
     SEED,
     VALIDATION,
@@ -28,6 +29,7 @@ from riskweave.operators.profiles import pair_totals
 from riskweave.operators.ring_history import WINDOW_MONTHS, follow_rings
 from riskweave.operators.rings import find_rings
 from riskweave.operators.scoring import classify, label_counts, label_targets
+from riskweave.operators.transfers import PAIR
 from riskweave.sources.scratch import materialize, scratch_path, write_scratch
 from riskweave.sources.store import Store
 from riskweave.sources.tables import Tables
@@ -145,7 +147,8 @@ def model_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 def suspect_rings(spark: SparkSession, folder: str) -> DataFrame:
     """The rings of alerted or flagged accounts that pass money round, and what enters and leaves at each member."""
     tables = Tables(spark, folder)
-    members = find_rings(pair_totals(tables.transfers), _suspects(tables))
+    suspects = _suspects(tables)
+    members = find_rings(pair_totals(KeyFilter.of(suspects).in_any(tables.transfers, *PAIR)), suspects)
     flows = ("sent_inside", "sent_outside", "received_outside")
     return with_alerted(members, tables.alerts).select("acct", "ring", "ring_size", "alerted", *flows)
 

@@ -339,3 +339,14 @@ def test_ring_history_moves_only_links_between_suspects(spark, crowd):
         history = follow_rings(crowd.union(later), spark.sql("SELECT explode(array('a', 'b')) AS acct"), 1).collect()
     assert [(row.ring, row.event) for row in sorted(history)] == [("a", "formed"), ("a", "dissolved")]
     assert 0 < moved.shuffled + moved.written < 5 * BYSTANDERS
+
+
+def test_rings_move_only_transfers_that_touch_a_suspect(spark, crowd, monkeypatch):
+    suspects = spark.sql("SELECT explode(array('a', 'b')) AS acct")
+    transfers = crowd.union(spark.sql("VALUES (-1, 'x', 'a', 5d, NULL), (-2, 'b', 'y', 7d, NULL)"))
+    monkeypatch.setattr(scoring, "Tables", lambda spark, folder: SimpleNamespace(transfers=transfers, alerts=suspects))
+    monkeypatch.setattr(scoring, "_suspects", lambda tables: suspects)
+    with traffic(spark) as moved:
+        members = scoring.suspect_rings(spark, "unused").collect()
+    assert sorted(members) == [("a", "a", 2, True, 1, 0, 5), ("b", "a", 2, True, 1, 7, 0)]
+    assert 0 < moved.shuffled + moved.written < 5 * BYSTANDERS
