@@ -350,3 +350,25 @@ def test_rings_move_only_transfers_that_touch_a_suspect(spark, crowd, monkeypatc
         members = scoring.suspect_rings(spark, "unused").collect()
     assert sorted(members) == [("a", "a", 2, True, 1, 0, 5), ("b", "a", 2, True, 1, 7, 0)]
     assert 0 < moved.shuffled + moved.written < 5 * BYSTANDERS
+
+
+def masks_drawn(spark, tables):
+    """How many rows of dropout masks one epoch draws, and how many ends of ordinary and of hub links there are."""
+    drawn = spark.sparkContext.accumulator(0)
+
+    class CountedDropout(Dropout):
+        def passing(self, values, seeds):
+            drawn.add(len(values))
+            return Dropout.passing(self, values, seeds)
+
+    def ends(block):
+        return np.array([len(block.copy_routes.receive.members), len(block.routes.send.members)])
+
+    with prepared(tables) as graph:
+        run_pass(graph, tables.model, CountedDropout())
+        return drawn.value, *graph.blocks.summary(ends, np.add)
+
+
+def test_backward_pass_reuses_the_gates_of_the_links(spark, tables):
+    drawn, ordinary_ends, _ = masks_drawn(spark, tables)
+    assert ordinary_ends < drawn <= ordinary_ends + 7 * ACCOUNTS
