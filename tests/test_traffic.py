@@ -372,3 +372,9 @@ def masks_drawn(spark, tables):
 def test_backward_pass_reuses_the_gates_of_the_links(spark, tables):
     drawn, ordinary_ends, _ = masks_drawn(spark, tables)
     assert ordinary_ends < drawn <= ordinary_ends + 7 * ACCOUNTS
+
+
+def test_messages_for_hubs_are_computed_only_at_their_links(spark, tables):
+    drawn, ordinary_ends, hub_ends = masks_drawn(spark, tables)
+    assert 0 < hub_ends < ACCOUNTS
+    assert drawn <= ordinary_ends + 5 * ACCOUNTS + 2 * hub_ends
