@@ -1,12 +1,14 @@
 """Gradients, the update rule, the schedule, and training runs."""
 
 from dataclasses import replace
+from threading import Event
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
 from riskweave.network.activation import Dropout, account_key
-from riskweave.network.gradients import prepare_graph, run_pass
+from riskweave.network.gradients import Pass, prepare_graph, run_pass
 from riskweave.network.model import RiskModel
 from riskweave.network.training import TrainingFolder, TrainingSettings, TrainingState, fit
 from riskweave.operators.blocks import StoredBlocks
@@ -177,3 +179,34 @@ def test_baseline_separates_held_out_accounts(spark, given):
     assert len(scored) == len(data.rows("saved_features")) and held_out.label.sum() >= 100
     assert pairwise_auc(held_out.probability, held_out.label) >= 0.8
     assert (scored.predicted == (scored.probability > 0.5)).all()
+
+
+def test_evaluation_overlaps_the_next_pass_and_still_sets_its_rate(spark, monkeypatch):
+    settings = TrainingSettings(hidden_width=2, weight_decay=0, evaluate_every=1, plateau=1, patience=2)
+    scores, begun, overlapped, saved = [0.1, 0.1, 0.2, 0.2, 0.2], {epoch: Event() for epoch in range(1, 7)}, [], []
+
+    def one_pass(graph, model, dropout):
+        begun[dropout.epoch].set()
+        return Pass(1.0, {"bn1.beta": np.ones(2)}, {})
+
+    def measure(graph, model):
+        overlapped.append(begun[len(saved) + 2].wait(2))
+        return {"val_f1": scores[len(saved)]}
+
+    monkeypatch.setattr("riskweave.network.training.run_pass", one_pass)
+    monkeypatch.setattr("riskweave.network.training._measure", measure)
+    folder = SimpleNamespace(save=lambda state, settings: saved.append(state.epoch))
+    state = fit(SimpleNamespace(spark=spark, width=2), settings, folder)
+    assert overlapped == [True, True, False, True, False]
+    assert saved == [evaluation["epoch"] for evaluation in state.history] == [1, 2, 3, 4, 5]
+    assert state.model.tensors["bn1.beta"] == pytest.approx(-0.001 * (1 + 1 + 0.5 + 0.5 + 0.25))
+
+
+def test_failure_to_save_an_evaluation_fails_the_run(spark, monkeypatch):
+    def save(state, settings):
+        raise OSError(f"no space at epoch {state.epoch}")
+
+    monkeypatch.setattr("riskweave.network.training.run_pass", lambda *arguments: Pass(1.0, {}, {}))
+    monkeypatch.setattr("riskweave.network.training._measure", lambda *arguments: {"val_f1": 0.0})
+    with pytest.raises(OSError, match="at epoch 10$"):
+        fit(SimpleNamespace(spark=spark, width=2), TrainingSettings(), SimpleNamespace(save=save))
