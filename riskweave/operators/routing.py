@@ -30,6 +30,9 @@ from riskweave.operators.summaries import pack, unpack
 # The part that a block plays in a slot. An account's link to itself is a slot of its own.
 SPOKE, ANCHOR, LOOP, COPY = 0, 1, 2, 3
 
+# Compressing each byte of the values apart takes more calls, so it must save at least this share.
+_LEAST_SAVING = 0.05
+
 
 def plan_routes(number: int, first_relay: int, accounts: pa.Array, ends: pa.Table) -> SimpleNamespace:
     """The routes of block ``number``, from its link ends ``(peer, role, anchor, spoke)``.
@@ -85,25 +88,41 @@ def plan_copies(accounts: pa.Array, ends: pa.Table) -> SimpleNamespace:
     return SimpleNamespace(peers=peers, firsts=firsts, sent=row[outgoing], receive=receive)
 
 
-def split_copies(routes: SimpleNamespace, rows: np.ndarray) -> Iterator[tuple[int, tuple[int, bytes]]]:
+def split_copies(routes: SimpleNamespace, rows: np.ndarray) -> Iterator[tuple[int, tuple[int, list[bytes]]]]:
     """Each peer with the number of its copies and their bytes. An unknown account's copy is all zeros.
 
     They are compressed column by column, without loss, since a feature repeats its values among accounts.
+    Messages get shorter as blocks multiply, and hold fewer repeats. Values with few binary digits do without
+    repeats if each of their bytes is compressed apart, so a block tries both ways on its first message.
     """
     padded = np.vstack([rows, np.zeros((1, rows.shape[1]), rows.dtype)])
-    for peer, sent in zip(routes.peers.tolist(), np.split(routes.sent, routes.firsts[1:])):
-        yield peer, (len(sent), pa.compress(padded[sent].tobytes("F"), "zstd", asbytes=True))
+    messages = np.split(routes.sent, routes.firsts[1:])
+    whole, by_byte = (sum(map(len, _compress(padded[messages[0]], planes))) for planes in (1, rows.itemsize))
+    planes = rows.itemsize if by_byte < whole * (1 - _LEAST_SAVING) else 1
+    for peer, sent in zip(routes.peers.tolist(), messages):
+        yield peer, (len(sent), _compress(padded[sent], planes))
 
 
-def join_copies(messages: Sequence[tuple[int, bytes]], like: np.ndarray) -> np.ndarray:
+def join_copies(messages: Sequence[tuple[int, list[bytes]]], like: np.ndarray) -> np.ndarray:
     """A block's copies, from its incoming messages in peer order, with the type and width of ``like``."""
     copies, first = np.empty((sum(count for count, _ in messages), like.shape[1]), like.dtype), 0
-    for count, data in messages:
+    for count, planes in messages:
         part, first = copies[first : first + count], first + count
-        part[:] = np.frombuffer(pa.decompress(data, part.nbytes, "zstd"), like.dtype).reshape(part.shape, order="F")
+        part[:] = _decompress(planes, part.nbytes).view(like.dtype).reshape(part.shape, order="F")
     return copies
 
 
+def _compress(rows: np.ndarray, planes: int) -> list[bytes]:
+    """Deal the bytes of a matrix's columns out to some planes in turn, and compress each plane."""
+    dealt = np.frombuffer(rows.tobytes("F"), np.uint8).reshape(-1, planes)
+    return [pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in dealt.T]
+
+
+def _decompress(planes: Sequence[bytes], size: int) -> np.ndarray:
+    dealt = [np.frombuffer(pa.decompress(plane, size // len(planes), "zstd"), np.uint8) for plane in planes]
+    return np.column_stack(dealt).ravel()
+
+
 def _group(groups: np.ndarray, members: np.ndarray, count: int, factors: np.ndarray | None = None) -> SimpleNamespace:
     """Arrange the members of ``count`` groups by group size, so that equal sizes combine in one step."""
     sizes = np.bincount(groups, minlength=count)

@@ -177,4 +177,4 @@ def _labelled_scores(tables: Tables) -> DataFrame:
 def _save(rows: DataFrame, table: str, output: str | None) -> DataFrame:
     spark = rows.sparkSession
     with Store(spark, output or scratch_path(spark, table)).replace() as commit:
-        return commit.write(table, rows)
+        return commit.write(table, rows, compression="zstd")

@@ -58,9 +58,9 @@ def write_scratch(frame: DataFrame) -> DataFrame:
     return write_table(frame, scratch_path(frame.sparkSession, "table"))
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and return it as read back."""
-    frame.write.parquet(path)
+def write_table(frame: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    """Write a new Parquet table, by default with the session's codec, and return it as read back."""
+    frame.write.parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

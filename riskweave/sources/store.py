@@ -233,14 +233,14 @@ class Commit:
     carried: Mapping[str, DataFrame]
     details: dict[str, Any] = field(default_factory=dict)
 
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
+    def write(self, table: str, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Write a table's new rows and return them as read back, which cuts their lineage."""
         path = f"{self.path}/{table}"
         if table in self.keys:
             rows = rows.withColumn(_VERSION, F.lit(self.number).cast("bigint"))
         if table not in self.carried:
-            return write_table(rows, path).drop(_VERSION)
-        rows = write_table(rows, f"{self.path}/{_CHANGES}/{table}")
+            return write_table(rows, path, compression).drop(_VERSION)
+        rows = write_table(rows, f"{self.path}/{_CHANGES}/{table}", compression)
         whole = rows.unionByName(self.carried[table])
         if table in self.keys:
             _write_buckets(whole, self.keys[table], path)

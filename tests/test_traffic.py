@@ -378,3 +378,35 @@ def test_messages_for_hubs_are_computed_only_at_their_links(spark, tables):
     drawn, ordinary_ends, hub_ends = masks_drawn(spark, tables)
     assert 0 < hub_ends < ACCOUNTS
     assert drawn <= ordinary_ends + 5 * ACCOUNTS + 2 * hub_ends
+
+
+def copied(rows, peers):
+    """Rows as they arrive when they are copied to some peers in equal parts, and the bytes that travel."""
+    firsts = np.arange(peers) * len(rows) // peers
+    routes = SimpleNamespace(peers=np.arange(peers), firsts=firsts, sent=np.arange(len(rows)))
+    messages = [message for _, message in routing.split_copies(routes, rows)]
+    return routing.join_copies(messages, rows[:0]), len(pickle.dumps(messages))
+
+
+@pytest.mark.parametrize("peers", [1, 20])
+def test_copies_of_single_precision_features_take_under_four_bytes_a_value(peers):
+    rows = np.random.default_rng(0).normal(size=(ACCOUNTS, 40)).astype(np.float32).astype(np.float64)
+    arrived, size = copied(rows, peers)
+    assert np.array_equal(arrived, rows) and size < 4 * rows.size
+
+
+@pytest.mark.parametrize("dtype", [np.float64, np.float32, np.int64])
+@pytest.mark.parametrize("distinct", [4, 10**5])
+def test_copies_keep_every_bit_and_the_gain_from_repeats(dtype, distinct):
+    generator = np.random.default_rng(0)
+    rows = generator.choice(np.frombuffer(generator.bytes(8 * distinct), dtype)[:distinct], (ACCOUNTS, FEATURES))
+    arrived, size = copied(rows, 3)
+    assert arrived.tobytes() == rows.tobytes()
+    assert size < rows.nbytes * (0.25 if distinct == 4 else 1.01)
+
+
+def test_embeddings_are_stored_tightly(spark, sparse, tmp_path):
+    embeddings = scoring.account_embeddings(spark, sparse.folder, str(tmp_path / "stored"))
+    embeddings.coalesce(1).write.parquet(str(tmp_path / "plain"), compression="snappy")
+    sizes = {path.name: sum(part.stat().st_size for part in path.rglob("*.parquet")) for path in tmp_path.iterdir()}
+    assert 0 < sizes["stored"] < 0.95 * sizes["plain"]
