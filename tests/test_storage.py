@@ -248,3 +248,18 @@ def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_compressed_csv_gives_the_same_rows_in_less_space_and_one_scan(spark, tmp_path, monkeypatch):
+    awkward_ids = ["007", " padded ", 'say "hi", twice', "two\nlines", "錢包", None]
+    targets, reader = frame(spark, "targets", list(enumerate(awkward_ids * 500))).coalesce(2), CsvReader(spark)
+    write_csv(targets, str(tmp_path / "plain"))
+    write_csv(targets, str(tmp_path / "packed"), compressed=True)
+    sizes = {path.name: sum(part.stat().st_size for part in path.glob("part-*")) for path in tmp_path.iterdir()}
+    assert 0 < sizes["packed"] < sizes["plain"] / 2
+
+    searched = []
+    monkeypatch.setattr(CsvReader, "_with_open_quotes", lambda self, files: searched.extend(files) or set())
+    with sql_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        assert sorted(reader.targets(str(tmp_path / "packed")).collect()) == sorted(targets.collect())
+    assert not searched
