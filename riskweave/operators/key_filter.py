@@ -12,6 +12,9 @@ from riskweave.sources.scratch import materialize
 # The most 64-bit words in a filter, which bounds its broadcast however many keys there are.
 FILTER_WORDS = 2**18
 
+# How many bits of its word a key sets. Another key passes only if all of its own are set.
+_BITS_PER_KEY = 3
+
 
 @dataclass(frozen=True)
 class KeyFilter:
@@ -26,7 +29,7 @@ class KeyFilter:
     @classmethod
     def of(cls, table: DataFrame, key: str = "acct", words: int = FILTER_WORDS) -> KeyFilter:
         """The filter of a table's keys. The columns that it is used on must have their type."""
-        bits = F.expr(f"bit_or({_bit(key)})").alias("bits")
+        bits = F.expr(f"bit_or({_mask(key)})").alias("bits")
         return cls(materialize(table.groupBy(F.expr(_word(key, words)).alias("word")).agg(bits)), words)
 
     def in_any(self, rows: DataFrame, *columns: str) -> DataFrame:
@@ -42,13 +45,14 @@ class KeyFilter:
         for name in columns:
             bitmap = F.broadcast(self.bitmap.toDF(f"_word_{name}", f"_bits_{name}"))
             marked = marked.join(bitmap, F.expr(f"{_word(name, self.words)} = _word_{name}"), "left")
-        tests = (f"(_bits_{name} & {_bit(name)}) != 0" for name in columns)
+        tests = (f"(~_bits_{name} & {_mask(name)}) = 0" for name in columns)
         return marked.where(connective.join(tests)).select(*rows.columns)
 
 
 def _word(column: str, words: int) -> str:
-    return f"pmod(shiftright(xxhash64({column}), 6), {words})"
+    return f"pmod(shiftright(xxhash64({column}), {6 * _BITS_PER_KEY}), {words})"
 
 
-def _bit(column: str) -> str:
-    return f"shiftleft(1L, int(xxhash64({column}) & 63))"
+def _mask(column: str) -> str:
+    positions = (f"int(shiftright(xxhash64({column}), {6 * bit}) & 63)" for bit in range(_BITS_PER_KEY))
+    return "(" + " | ".join(f"shiftleft(1L, {position})" for position in positions) + ")"

@@ -410,3 +410,10 @@ def test_embeddings_are_stored_tightly(spark, sparse, tmp_path):
     embeddings.coalesce(1).write.parquet(str(tmp_path / "plain"), compression="snappy")
     sizes = {path.name: sum(part.stat().st_size for part in path.rglob("*.parquet")) for path in tmp_path.iterdir()}
     assert 0 < sizes["stored"] < 0.95 * sizes["plain"]
+
+
+def test_key_filter_stays_selective_with_several_keys_per_word(spark):
+    keys = KeyFilter.of(spark.range(5000).selectExpr("string(id) AS acct"), words=1000)
+    passing = keys.in_any(spark.range(5000 + BYSTANDERS).selectExpr("id", "string(id) AS src"), "src")
+    matches, others = passing.selectExpr("count_if(id < 5000)", "count_if(id >= 5000)").first()
+    assert matches == 5000 and others < 0.02 * BYSTANDERS
