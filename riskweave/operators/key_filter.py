@@ -40,13 +40,18 @@ class KeyFilter:
         """The rows that may hold a key in each of the columns."""
         return self._passing(rows, columns, " AND ")
 
-    def _passing(self, rows: DataFrame, columns: tuple[str, ...], connective: str) -> DataFrame:
+    def marked(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """All rows, with ``maybe_<column>`` for each of the columns: whether it may hold a key."""
         marked = rows
         for name in columns:
             bitmap = F.broadcast(self.bitmap.toDF(f"_word_{name}", f"_bits_{name}"))
             marked = marked.join(bitmap, F.expr(f"{_word(name, self.words)} = _word_{name}"), "left")
-        tests = (f"(~_bits_{name} & {_mask(name)}) = 0" for name in columns)
-        return marked.where(connective.join(tests)).select(*rows.columns)
+        marks = (F.expr(f"(~_bits_{name} & {_mask(name)}) <=> 0 AS maybe_{name}") for name in columns)
+        return marked.select(*rows.columns, *marks)
+
+    def _passing(self, rows: DataFrame, columns: tuple[str, ...], connective: str) -> DataFrame:
+        passes = connective.join(f"maybe_{name}" for name in columns)
+        return self.marked(rows, *columns).where(passes).select(*rows.columns)
 
 
 def _word(column: str, words: int) -> str:

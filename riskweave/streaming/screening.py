@@ -1,6 +1,6 @@
 """Findings on arriving transfers, from tables that are fixed when a job is created.
 
-Those tables are checkpointed once and joined batch by batch, where hub accounts can be salted.
+Those tables are stored once and joined batch by batch, where hub accounts can be salted.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from riskweave.operators.graph import join_both_ends
 from riskweave.operators.key_filter import KeyFilter
 from riskweave.operators.registrations import covered_spans, registered_pairs, unregistered_transfers
 from riskweave.operators.scoring import THRESHOLD
+from riskweave.operators.skew import lookup
 from riskweave.operators.transfers import PAIR, Period
-from riskweave.sources.scratch import materialize
+from riskweave.sources.scratch import cached, materialize, write_scratch
 from riskweave.sources.store import Commit
 from riskweave.streaming.job import StreamJob
 
@@ -40,15 +41,38 @@ def build_watchlist(alerts: DataFrame, scores: DataFrame, threshold: float = THR
 
 
 class WatchlistTransfers(StreamJob):
-    """The transfers that have an account of ``build_watchlist`` at either end."""
+    """The transfers that have an account of ``build_watchlist`` at either end.
+
+    A watchlist within the broadcast threshold costs no shuffle. With a longer one, a transfer is shuffled
+    once for each of its ends that may be watched.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, watchlist: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._watchlist = materialize(watchlist)
+        self._watchlist = write_scratch(watchlist)
         self._watched = KeyFilter.of(self._watchlist)
 
+    def plan(self, transfers: DataFrame) -> DataFrame:
+        return transfers.select("txn_id", *PAIR)
+
     def write(self, batch: DataFrame, commit: Commit) -> None:
+        statuses, twice = ["from_status", "to_status"], F.expr("maybe_from_acct AND maybe_to_acct")
+        with cached(self._watched.marked(batch, *PAIR).where("maybe_from_acct OR maybe_to_acct")) as candidates:
+            marked = self._at_one_end(candidates.where(~twice)).union(self._at_both_ends(candidates.where(twice)))
+            commit.write("result", marked.dropna("all", subset=statuses).fillna("clear", statuses))
+
+    def _at_one_end(self, candidates: DataFrame) -> DataFrame:
+        sides = candidates.withColumnRenamed("maybe_from_acct", "sent").selectExpr(
+            "txn_id", "sent", "if(sent, from_acct, to_acct) AS acct", "if(sent, to_acct, from_acct) AS other"
+        )
+        return lookup(sides, self._watchlist.toDF("acct", "status"), ["acct"]).selectExpr(
+            "txn_id",
+            "if(sent, acct, other) AS from_acct",
+            "if(sent, other, acct) AS to_acct",
+            "if(sent, status, NULL) AS from_status",
+            "if(sent, NULL, status) AS to_status",
+        )
+
+    def _at_both_ends(self, candidates: DataFrame) -> DataFrame:
         ends = (self._watchlist.toDF(f"{end}_acct", f"{end}_status") for end in ("from", "to"))
-        marked = join_both_ends(self._watched.in_any(batch.select("txn_id", *PAIR), *PAIR), *ends, "left")
-        statuses = ["from_status", "to_status"]
-        commit.write("result", marked.dropna("all", subset=statuses).fillna("clear", statuses))
+        return join_both_ends(candidates.select("txn_id", *PAIR), *ends, "left")

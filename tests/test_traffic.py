@@ -5,6 +5,7 @@ import time
 import tracemalloc
 import uuid
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -27,7 +28,7 @@ from riskweave.operators.key_filter import KeyFilter
 from riskweave.operators.labels import with_label, with_split
 from riskweave.operators.ring_history import follow_rings
 from riskweave.plans import backtests, scoring, training
-from riskweave.session import sql_settings
+from riskweave.session import planned_alone, sql_settings
 from riskweave.sources.scratch import write_scratch
 from riskweave.sources.tables import Tables
 from riskweave.streaming.screening import WatchlistTransfers
@@ -64,7 +65,7 @@ def tables(spark, sparse):
 
 @contextmanager
 def traffic(spark):
-    """After the ``with`` block, the bytes that its jobs ``shuffled`` and the bytes of the files ``written``."""
+    """After the ``with`` block, its jobs' ``stages``, the bytes ``shuffled`` and those of the files ``written``."""
     context, group, moved = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -77,6 +78,7 @@ def traffic(spark):
     stages = [core.statusStore().lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
     moved.shuffled = sum(stage.shuffleWriteBytes() for stage in stages)
     moved.written = sum(stage.outputBytes() for stage in stages)
+    moved.stages = stages
 
 
 def prepared(tables):
@@ -417,3 +419,32 @@ def test_key_filter_stays_selective_with_several_keys_per_word(spark):
     passing = keys.in_any(spark.range(5000 + BYSTANDERS).selectExpr("id", "string(id) AS src"), "src")
     matches, others = passing.selectExpr("count_if(id < 5000)", "count_if(id >= 5000)").first()
     assert matches == 5000 and others < 0.02 * BYSTANDERS
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "shuffles"), [("10m", 0), ("-1", 1)])
+def test_transfer_with_one_watched_end_is_shuffled_at_most_once(spark, tmp_path, broadcast_bytes, shuffles):
+    pairs = [(str(n % 100), f"other-{n}")[:: 1 if n % 2 else -1] for n in range(10_000)]
+    rows = [(n, *pair) for n, pair in enumerate(pairs)]
+    transfers = spark.createDataFrame(rows, "txn_id bigint, from_acct string, to_acct string")
+    # Like a watchlist made from scores, this one has no size that the planner knows.
+    watchlist = planned_alone(spark.range(100).selectExpr("string(id) AS acct", "'alerted' AS status"))
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        job, found = WatchlistTransfers(spark, str(tmp_path), watchlist), []
+        with traffic(spark) as moved:
+            job.write(transfers, SimpleNamespace(write=lambda name, rows: found.extend(rows.collect())))
+    assert sorted(found) == [(*row, *("alerted" if acct.isdigit() else "clear" for acct in row[1:])) for row in rows]
+    assert sum(stage.shuffleWriteRecords() for stage in moved.stages) <= 1.1 * shuffles * len(rows)
+
+
+@pytest.mark.parametrize("words", [1, 4, 1000])
+def test_watchlist_is_exact_at_hubs_however_full_its_filter_is(spark, strained, tmp_path, monkeypatch, words):
+    monkeypatch.setattr(KeyFilter, "of", partial(KeyFilter.of, words=words))
+    watched = {str(n): "alerted" if n % 2 else "suspected" for n in range(100)}
+    pairs = [pair for n in range(300) for pair in [(n, n), (n, 7 * n % 300), (0, n), (n, 0), (n, 299)]]
+    rows = [(n, str(a), str(b)) for n, (a, b) in enumerate(pairs)] * 2
+    watchlist = spark.createDataFrame(list(watched.items()), ["acct", "status"])
+    job, found = WatchlistTransfers(spark, str(tmp_path), watchlist), []
+    transfers = spark.createDataFrame(rows, "txn_id bigint, from_acct string, to_acct string")
+    job.write(transfers, SimpleNamespace(write=lambda name, rows: found.extend(rows.collect())))
+    marked = [(n, a, b, watched.get(a, "clear"), watched.get(b, "clear")) for n, a, b in rows]
+    assert sorted(found) == sorted(row for row in marked if row[3:] != ("clear", "clear"))
